@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
-from ..operators import accounts, marts, quality, staging
+from datetime import date
+
+from ..operators import accounts, calendar, features, insights, macro, marts, measures, periods, quality, risk, staging
+from ..sources.macro import rate_observations
 from ..sources.landing import RECORD_TABLES, records_path
 from .ledger import Ledger
 
@@ -148,5 +151,209 @@ def landing_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return quality.landing_duplicate_report(_landed(spark, root))
 
 
-def _keep(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])
+# -- features --------------------------------------------------------------
+
+
+def payment_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    return features.customer_history(led.invoices, led.payments, led.as_of, mode="reference")
+
+
+def payment_history_corrected(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    return features.customer_history(led.invoices, led.payments, led.as_of, mode="corrected")
+
+
+def model_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    return features.invoice_features(led.invoices, led.payments, led.macro, led.as_of)
+
+
+def monthly_revenue_series(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    return features.revenue_series(led.invoices, led.customers, led.macro)
+
+
+def classifier_readiness(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return features.training_readiness(model_features(spark, root, as_of), as_of)
+
+
+def labelled_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return features.training_rows(model_features(spark, root, as_of), as_of)
+
+
+def invoices_to_score(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return features.scoring_rows(model_features(spark, root, as_of))
+
+
+def validated_classifier_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return features.feature_matrix(model_features(spark, root, as_of), mode="drop")
+
+
+def recent_anomaly_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return features.anomaly_rows(features.recent_rows(model_features(spark, root, as_of), as_of))
+
+
+def train_test_split(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return features.stratified_split(labelled_invoices(spark, root, as_of))
+
+
+# -- calendar and measures -------------------------------------------------
+
+
+def report_calendar(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    inv = Ledger(spark, root, as_of).invoices
+    start = inv.agg(F.min("invoice_date")).scalar()
+    end = inv.agg(F.max("invoice_date")).scalar()
+    return calendar.date_dimension(spark, start, end, as_of)
+
+
+def headline_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return measures.kpis(invoice_report(spark, root, as_of), measures.LEDGER_KPIS)
+
+
+def kpis_per_country_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    detail = invoice_report(spark, root, as_of)
+    return measures.kpis(detail, measures.LEDGER_KPIS, by=(F.col("country"), F.trunc("invoice_date", "month").alias("month")))
+
+
+def kpis_per_customer(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    detail = invoice_report(spark, root, as_of)
+    return measures.kpis(
+        detail,
+        ["total_revenue", "outstanding_ar", "overdue_amount", "invoice_count", "overdue_rate", "dso", "collection_rate"],
+        by=("customer_id", "customer_name"),
+    )
+
+
+REPORT_SLICERS = measures.Slicers(start=date(2024, 1, 1), end=date(2024, 12, 31), statuses=("Paid",))
+
+
+def kpis_under_slicers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, slicers: measures.Slicers = REPORT_SLICERS) -> DataFrame:
+    return measures.kpis(
+        invoice_report(spark, root, as_of),
+        ["total_revenue", "outstanding_ar", "overdue_amount", "paid_invoice_count", "overdue_invoice_count", "overdue_rate"],
+        slicers=slicers,
+    )
+
+
+def kpi_verdicts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return insights.kpi_insights(headline_kpis(spark, root, as_of))
+
+
+def distinct_customers_per_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Approximate distinct invoiced customers per month from mergeable HLL sketches."""
+    detail = invoice_report(spark, root, as_of)
+    return detail.groupBy(F.trunc("invoice_date", "month").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).alias("active_customers_approx")
+    )
+
+
+# -- time intelligence -----------------------------------------------------
+
+
+def revenue_by_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return periods.revenue_month_trends(invoice_report(spark, root, as_of))
+
+
+def revenue_by_quarter(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return periods.revenue_quarter_trends(invoice_report(spark, root, as_of))
+
+
+def revenue_to_date_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return periods.revenue_daily_to_date(invoice_report(spark, root, as_of))
+
+
+def revenue_vs_prior_year_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return periods.revenue_prior_year_daily(invoice_report(spark, root, as_of))
+
+
+def receivables_by_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return periods.ar_month_trends(invoice_report(spark, root, as_of))
+
+
+def revenue_by_country_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return periods.revenue_trends_by(invoice_report(spark, root, as_of), ("country",))
+
+
+def revenue_trend_sentences(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = revenue_by_month(spark, root, as_of)
+    return t.select("month", "revenue_mom_pct", insights.revenue_trend_insight().alias("insight"))
+
+
+# -- macro -----------------------------------------------------------------
+
+
+def current_macro(spark: SparkSession, root: str) -> DataFrame:
+    return macro.latest_macro(Ledger(spark, root).macro)
+
+
+def shocked_macro_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    return macro.macro_scenarios(current_macro(spark, root))
+
+
+def parsed_rate_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return rate_observations(Ledger(spark, root).rate_payloads).drop("fetched_at")
+
+
+def merged_macro_table(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly macro table with the latest policy rate of each month upserted (not written)."""
+    led = Ledger(spark, root)
+    source = macro.latest_rate_per_month(rate_observations(led.rate_payloads))
+    return macro.merge_keep_existing(led.macro, source).drop("loaded_at")
+
+
+# -- risk on stand-in scores -----------------------------------------------
+
+
+def _current_rate(led: Ledger):
+    return macro.latest_macro(led.macro).select("bank_rate").scalar()
+
+
+def stand_in_predictions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    cand = features.scoring_rows(features.invoice_features(led.invoices, led.payments, led.macro, led.as_of))
+    scored = cand.select("invoice_id", "customer_id", "balance", risk.stand_in_probability(F.col("invoice_id")).alias("p"))
+    return risk.predictions(scored, _current_rate(led))
+
+
+def stand_in_invoice_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return risk.invoice_facts(invoice_report(spark, root, as_of), stand_in_predictions(spark, root, as_of))
+
+
+REPORT_RISK_SLICERS = measures.Slicers(
+    start=date(2024, 7, 1), end=date(2025, 6, 30), statuses=("Open", "Overdue"), tiers=("High", "Medium")
+)
+
+
+def sliced_stand_in_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, slicers: measures.Slicers = REPORT_RISK_SLICERS) -> DataFrame:
+    facts = risk.apply_slicers(stand_in_invoice_facts(spark, root, as_of), slicers)
+    return facts.select("invoice_id", "status", "balance", "risk_tier", "overdue_probability")
+
+
+def stand_in_risk_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return measures.kpis(
+        stand_in_invoice_facts(spark, root, as_of),
+        [
+            "high_risk_invoice_count",
+            "medium_risk_invoice_count",
+            "value_at_risk",
+            "daily_financing_cost",
+            "value_at_risk_pct",
+            "high_risk_customer_count",
+        ],
+    )
+
+
+def stand_in_risk_sentences(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return insights.risk_insights(stand_in_risk_kpis(spark, root, as_of))
+
+
+def stand_in_collections_list(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return risk.collections_priority(stand_in_invoice_facts(spark, root, as_of))
+
+
+def stand_in_classifier_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    rows = labelled_invoices(spark, root, as_of)
+    scored = rows.select("label", risk.stand_in_probability(F.col("invoice_id")).alias("p"))
+    return risk.threshold_metrics(scored, "p", "label")

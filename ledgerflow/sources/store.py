@@ -15,24 +15,34 @@ The store lives under a shared folder (on a cluster, the one
 from __future__ import annotations
 
 import json
+import logging
+import tempfile
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's checkpoint directory.
 
-    Written tables, saved models and streaming checkpoints all go under it,
-    so they survive the loss of any executor.
+    Written tables, saved models, streaming checkpoints and ``checkpoint()``
+    data all go under ``spark.checkpoint.dir``, so they survive the loss of
+    any executor. On a cluster that setting names a shared folder. Only when
+    it is unset (a local session) is a fresh local folder created and
+    registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        if not path:
+            path = tempfile.mkdtemp(prefix="ledgerflow-")
+            log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 
