@@ -35,14 +35,17 @@ def work_root(spark: SparkSession) -> str:
     registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if not path:
-            path = tempfile.mkdtemp(prefix="ledgerflow-")
-            log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
+        current = sc.getCheckpointDir()
+        # Spark adds a per-context folder below the configured one; state must
+        # outlive the context, so keep the folder above it.
+        path = current.rstrip("/").rsplit("/", 1)[0] if current else None
+    if not path:
+        path = tempfile.mkdtemp(prefix="ledgerflow-")
+        log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
-        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 
