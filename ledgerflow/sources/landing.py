@@ -89,6 +89,24 @@ def read_records(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[entity]).parquet(records_path(root, entity))
 
 
+def read_record_stream(spark: SparkSession, root: str, entity: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The entity's landed records as a streaming source, oldest files first.
+
+    A record set is either a folder of files or a single file; a single file
+    is read through its folder with a file-name filter, since a file stream
+    source watches folders.
+    """
+    path = records_path(root, entity)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[entity]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def sync_version(col: str = "SyncToken") -> Column:
     """Edit counter as an integer; text that is not a number ranks lowest."""
     return F.coalesce(F.col(col).try_cast("bigint"), F.lit(-1).cast("bigint"))
