@@ -3,8 +3,8 @@
 Training data stays on the executors: MLlib grows each tree from
 partition-level histograms, and only the trees reach the driver. The input is
 persisted for the boosting iterations, and lineage is cut at the session's
-checkpoint folder every few iterations so a lost executor costs a few
-iterations, not the whole fit.
+checkpoint folder every 25 trees so a lost executor costs at most those
+trees, not the whole fit.
 """
 
 from __future__ import annotations
@@ -94,8 +94,10 @@ def fit_overdue_classifier(labelled: DataFrame, params: BoostingParams = Boostin
             subsamplingRate=params.row_sample,
             featureSubsetStrategy=str(params.feature_sample),
             seed=params.seed,
-            checkpointInterval=10,
-            cacheNodeIds=True,
+            # Depth-4 trees gain nothing from cached node ids; boosting lineage
+            # is still cut at the shared checkpoint folder every 25 trees.
+            checkpointInterval=25,
+            cacheNodeIds=False,
         )
         model = gbt.fit(data.filter(~F.col("is_test")).withColumn("label", F.col("label").cast("double")))
         auc, acc = holdout_metrics(model, data.filter(F.col("is_test")))

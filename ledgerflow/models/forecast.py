@@ -231,7 +231,7 @@ def fit_macro_adjustment(resid: DataFrame, params: MacroBoostParams = MacroBoost
         maxDepth=params.depth,
         stepSize=params.learning_rate,
         seed=params.seed,
-        checkpointInterval=10,
+        checkpointInterval=25,
     )
     return gbt.fit(data), n
 

@@ -164,11 +164,23 @@ def path_lengths(x: np.ndarray, forest: list[dict]) -> np.ndarray:
     return total / max(len(forest), 1)
 
 
-def anomaly_scores(rows: DataFrame, forest: list[dict], features: list[str], key: str = "invoice_id", sample_rows: int = 256) -> DataFrame:
-    """Score every row: -2^(-E[h]/c(psi)), lower is stranger."""
+def anomaly_scores(
+    rows: DataFrame,
+    forest: list[dict],
+    features: list[str],
+    key: str = "invoice_id",
+    sample_rows: int = 256,
+    keep_features: bool = False,
+) -> DataFrame:
+    """Score every row: -2^(-E[h]/c(psi)), lower is stranger.
+
+    With ``keep_features`` the feature columns pass through, so callers need
+    no join back to the scored rows.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(forest)
     norm = float(average_path(np.array([sample_rows]))[0])
-    schema = T.StructType([rows.schema[key], T.StructField("score", T.DoubleType())])
+    kept = [rows.schema[c] for c in features] if keep_features else []
+    schema = T.StructType([rows.schema[key], *kept, T.StructField("score", T.DoubleType())])
 
     def score(batches):
         trees = shared.value
@@ -176,8 +188,9 @@ def anomaly_scores(rows: DataFrame, forest: list[dict], features: list[str], key
             if pdf.empty:
                 continue
             x = pdf[features].to_numpy(dtype=float)
-            s = -np.power(2.0, -path_lengths(x, trees) / norm)
-            yield pd.DataFrame({key: pdf[key].to_numpy(), "score": s})
+            out = pdf[[key, *features]] if keep_features else pdf[[key]]
+            out = out.assign(score=-np.power(2.0, -path_lengths(x, trees) / norm))
+            yield out
 
     return rows.select(key, *features).mapInPandas(score, schema)
 

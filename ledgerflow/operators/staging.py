@@ -61,6 +61,28 @@ class Staged:
     quarantine: DataFrame
 
 
+def _needed(records: DataFrame, entity: str) -> DataFrame:
+    """Only the landed fields staging reads, so the version pick shuffles no more."""
+    if entity == "invoice":
+        return records.select(
+            "Id", "SyncToken", "TxnDate", "DueDate",
+            F.struct(F.col("CustomerRef.value").alias("value")).alias("CustomerRef"),
+            "TotalAmt", "Balance",
+        )
+    if entity == "customer":
+        return records.select(
+            "Id", "SyncToken",
+            F.struct(F.col("MetaData.CreateTime").alias("CreateTime")).alias("MetaData"),
+            "DisplayName", "PrimaryEmailAddr", "BillAddr", "Balance",
+        )
+    return records.select(
+        "Id", "SyncToken", "TxnDate",
+        F.struct(F.col("CustomerRef.value").alias("value")).alias("CustomerRef"),
+        "TotalAmt",
+        F.struct(F.col("PaymentMethodRef.name").alias("name")).alias("PaymentMethodRef"),
+    )
+
+
 def _run_time(loaded_at: datetime | None) -> Column:
     return F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
 
@@ -126,13 +148,13 @@ def invoice_fields(current: DataFrame, as_of) -> DataFrame:
 
 def stage_invoices(records: DataFrame, as_of, loaded_at: datetime | None = None) -> Staged:
     """Current invoices as ``stg_invoices`` rows with a derived status."""
-    typed = invoice_fields(current_versions(records), as_of).withColumn("loaded_at", _run_time(loaded_at))
+    typed = invoice_fields(current_versions(_needed(records, "invoice")), as_of).withColumn("loaded_at", _run_time(loaded_at))
     return _split(typed, "invoice_id", INVOICE_COLUMNS)
 
 
 def invoice_contract_violations(records: DataFrame, as_of=None) -> DataFrame:
     """One row per current invoice record and contract check it fails."""
-    typed = invoice_fields(current_versions(records), as_of or "1970-01-01")
+    typed = invoice_fields(current_versions(_needed(records, "invoice")), as_of or "1970-01-01")
     return typed.select("invoice_id", F.explode("_reasons").alias("reason"))
 
 
@@ -160,7 +182,7 @@ def customer_fields(current: DataFrame) -> DataFrame:
 
 def stage_customers(records: DataFrame, loaded_at: datetime | None = None) -> Staged:
     """Current customers as ``stg_customers`` rows."""
-    typed = customer_fields(current_versions(records)).withColumn("loaded_at", _run_time(loaded_at))
+    typed = customer_fields(current_versions(_needed(records, "customer"))).withColumn("loaded_at", _run_time(loaded_at))
     return _split(typed, "customer_id", CUSTOMER_COLUMNS)
 
 
@@ -185,7 +207,7 @@ def payment_fields(current: DataFrame) -> DataFrame:
 
 def stage_payments(records: DataFrame, loaded_at: datetime | None = None) -> Staged:
     """Current payments as ``stg_payments`` rows (linked to customers only)."""
-    typed = payment_fields(current_versions(records)).withColumn("loaded_at", _run_time(loaded_at))
+    typed = payment_fields(current_versions(_needed(records, "payment"))).withColumn("loaded_at", _run_time(loaded_at))
     return _split(typed, "payment_id", PAYMENT_COLUMNS)
 
 

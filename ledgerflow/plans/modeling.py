@@ -432,7 +432,7 @@ def flag_anomalies(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
     forest = iso.load_forest(spark, path + "/forest")
     led = Ledger(spark, root, as_of)
     recent = features.anomaly_rows(features.recent_rows(_features(led), led.as_of, days))
-    scored = iso.anomaly_scores(recent, forest, ANOMALY_FEATURES).join(recent, "invoice_id")
+    scored = iso.anomaly_scores(recent, forest, ANOMALY_FEATURES, keep_features=True)
     flagged = F.col("score") < F.lit(cut)
     return scored.select(
         "invoice_id",
