@@ -9,7 +9,7 @@ broadcast only when the runtime size allows) rather than forced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.nulls import ratio
@@ -158,3 +158,33 @@ def ar_concentration(aging: DataFrame, n: int = 8, name_col: str = "customer_nam
     return agg.withColumn("concentration", share).withColumn(
         "insight", F.concat(F.lit(f"Top {n} customers hold "), pct.cast("string"), F.lit("% of total AR"))
     )
+
+
+def aging_by_key(aging: DataFrame, key: str = "country") -> DataFrame:
+    """Receivables count and balance per key (NULL its own group) and aging bucket."""
+    return aging.groupBy(key, "aging_bucket").agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        F.sum("balance").cast(SUM_MONEY).alias("total_balance"),
+    )
+
+
+def payment_method_mix(payments: DataFrame) -> DataFrame:
+    """Cash per month and payment method, with method names folded.
+
+    Methods are trimmed and compared case-insensitively ('credit card' and
+    'Credit Card' are one method); a missing method reads 'Unspecified'.
+    Each row carries its share of the month's cash.
+    """
+    method = F.coalesce(F.nullif(F.lower(F.trim(F.col("payment_method"))), F.lit("")), F.lit("unspecified"))
+    monthly = payments.groupBy(month_start(F.col("payment_date")).alias("payment_month"), method.alias("_m")).agg(
+        F.sum("amount").cast(SUM_MONEY).alias("total_received"),
+        F.count(F.lit(1)).alias("payment_count"),
+    )
+    month_total = F.sum("total_received").over(Window.partitionBy("payment_month"))
+    return monthly.select(
+        "payment_month",
+        F.initcap(F.col("_m")).alias("payment_method"),
+        "total_received",
+        "payment_count",
+        ratio(F.col("total_received"), month_total).alias("share_of_month"),
+    )

@@ -336,6 +336,31 @@ def country_forecasts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     )
 
 
+def customer_forecasts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One trend model per customer with at least six months of invoices, 12 months ahead.
+
+    Each customer's series is one group of a grouped ``applyInPandas``, so
+    many customers fit in parallel; customers with shorter histories are
+    left out.
+    """
+    led = Ledger(spark, root, as_of)
+    known = led.invoices.join(led.customers.select("customer_id"), "customer_id", "left_semi")
+    series = known.groupBy("customer_id", F.trunc("invoice_date", "month").alias("ds")).agg(
+        F.sum("amount").cast("double").alias("y")
+    )
+    params = fc.fit_trend_models(series, ("customer_id",))
+    months = params.select("customer_id", fc.months_after(led.as_of).alias("ds"))
+    pred = fc.predict_trend(params, months, ("customer_id",))
+    f = F.greatest(F.col("yhat"), F.lit(0.0))
+    return pred.select(
+        "customer_id",
+        F.col("ds").alias("forecast_month"),
+        f.alias("forecast_revenue"),
+        F.least(F.greatest(F.col("lower"), F.lit(0.0)), f).alias("lower_bound"),
+        F.greatest(F.col("upper"), f).alias("upper_bound"),
+    )
+
+
 def pooled_macro_adjustment(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fit the macro adjustment pooled over per-country series; report the fit."""
     led = Ledger(spark, root, as_of)

@@ -357,3 +357,11 @@ def stand_in_classifier_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS
     rows = labelled_invoices(spark, root, as_of)
     scored = rows.select("label", risk.stand_in_probability(F.col("invoice_id")).alias("p"))
     return risk.threshold_metrics(scored, "p", "label")
+
+
+def receivables_by_country_bucket(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return marts.aging_by_key(receivables_aging(spark, root, as_of), "country")
+
+
+def monthly_payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return marts.payment_method_mix(Ledger(spark, root).payments)
