@@ -16,20 +16,37 @@ from .. import DEFAULT_AS_OF
 from ..operators import staging
 from ..sources import accounts as account_source
 from ..sources import landing, macro as macro_source
+from ..sources.store import TableStore
 
 
 class Ledger:
+    """Staged tables of one landing folder.
+
+    By default the tables are staged on the fly from the landed records.
+    Given ``staged`` (the store the daily ingest job writes), the entity
+    tables are read from it instead, so reports scan the compact staged
+    Parquet rather than re-deriving the current versions; statuses are then
+    the ones fixed at load time.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         as_of: date | str = DEFAULT_AS_OF,
         loaded_at: datetime | None = None,
+        staged: TableStore | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.as_of = as_of if isinstance(as_of, date) else date.fromisoformat(str(as_of))
         self.loaded_at = loaded_at
+        self.staged = staged
+
+    def _stored(self, name: str) -> DataFrame | None:
+        if self.staged is not None and self.staged.exists(name):
+            return self.staged.read(name)
+        return None
 
     def records(self, entity: str) -> DataFrame:
         return landing.read_records(self.spark, self.root, entity)
@@ -48,15 +65,18 @@ class Ledger:
 
     @property
     def invoices(self) -> DataFrame:
-        return self.staged_invoices.rows
+        stored = self._stored("stg_invoices")
+        return stored if stored is not None else self.staged_invoices.rows
 
     @property
     def customers(self) -> DataFrame:
-        return self.staged_customers.rows
+        stored = self._stored("stg_customers")
+        return stored if stored is not None else self.staged_customers.rows
 
     @property
     def payments(self) -> DataFrame:
-        return self.staged_payments.rows
+        stored = self._stored("stg_payments")
+        return stored if stored is not None else self.staged_payments.rows
 
     @property
     def macro(self) -> DataFrame:

@@ -59,3 +59,24 @@ def test_stop_restart_and_replay(spark, tmp_path):
     again = incremental_invoice_upsert(spark, recs, store, AS_OF, bounds)
     assert _rows(again) == want
     assert {r[0] for r in want} == {"1", "2"}
+
+
+def test_reports_read_the_ingested_tables(spark, tmp_path):
+    from ledgerflow.operators import marts
+    from ledgerflow.plans import jobs
+    from ledgerflow.plans.ledger import Ledger
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    store = TableStore(spark, str(tmp_path / "wh"))
+    report = {r["table_name"]: r["rows_written"] for r in jobs.run_ingest(spark, root, store=store).collect()}
+    assert report["stg_invoices"] > 0 and report["macro_indicators"] in (0, 1)
+    fresh = Ledger(spark, root)
+    stored = Ledger(spark, root, staged=store)
+    a = marts.aging_summary(marts.ar_aging(fresh.invoices, fresh.customers, fresh.as_of))
+    b = marts.aging_summary(marts.ar_aging(stored.invoices, stored.customers, stored.as_of))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    # A second run with the same inputs writes the same tables.
+    jobs.run_ingest(spark, root, store=store)
+    assert store.read("stg_invoices").count() == report["stg_invoices"]
