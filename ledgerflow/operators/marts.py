@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.nulls import ratio
 from ..functions.rules import aging_bucket, days_past_due, month_start
+from ..sources.store import work_root
 
 SUM_MONEY = "decimal(28,2)"
 
@@ -132,7 +133,10 @@ def _debtor_totals(aging: DataFrame, name_col: str, n: int) -> DataFrame:
     distributed top-k (each partition keeps its ``n`` largest, then one small
     merge) evaluated as a scalar subquery, so no task ever holds all names.
     """
-    totals = aging.groupBy(name_col).agg(F.sum("balance").alias("_total"))
+    work_root(aging.sparkSession)
+    # One row per debtor name: checkpointed so the cut-off and the callers
+    # read it without recomputing the receivables behind it.
+    totals = aging.groupBy(name_col).agg(F.sum("balance").alias("_total")).checkpoint()
     cutoff = totals.orderBy(F.col("_total").desc()).limit(n).agg(F.min("_total")).scalar()
     return totals.withColumn("_top", F.col("_total") >= cutoff)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.nulls import blank_add, blank_sub, ratio
 from ..functions.rules import growth_flag, month_start, quarter_start, trend_arrow
+from ..sources.store import work_root
 
 SUM_MONEY = "decimal(28,2)"
 CHANGE_MONEY = "decimal(29,2)"
@@ -55,11 +56,14 @@ def period_totals(
 ) -> DataFrame:
     """Aggregates per (keys, period) on a gap-free spine from the first to the last period.
 
-    The spine bounds come from scalar subqueries over the aggregate; every
-    key gets every period of the whole ledger's range.
+    The aggregate is checkpointed to the shared folder: it is small (keys x
+    periods), and the spine bounds, the spine join and the windows all read
+    it, so the facts behind it are scanned and shuffled once. Every key gets
+    every period of the whole ledger's range.
     """
     start = _period_start(F.col(date_col), grain)
-    agg = facts.groupBy(*by, start.alias("period")).agg(*[v.alias(k) for k, v in values.items()])
+    work_root(facts.sparkSession)
+    agg = facts.groupBy(*by, start.alias("period")).agg(*[v.alias(k) for k, v in values.items()]).checkpoint()
     lo = agg.agg(F.min("period")).scalar()
     hi = agg.agg(F.max("period")).scalar()
     seq = F.explode(F.sequence(lo, hi, F.expr(f"INTERVAL {_STEP[grain]}"))).alias("period")
@@ -93,14 +97,11 @@ def month_trends(facts: DataFrame, by: tuple[str, ...] = (), value: Column | Non
         Window.unboundedPreceding, 0
     )
     year = Window.partitionBy(*by, F.year("period")).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
-    q_idx = F.year("period") * 4 + F.quarter("period") - 1
-    quarters = t.groupBy(*by, q_idx.alias("_q")).agg(F.sum("revenue").alias("revenue_prior_quarter"))
-    prev = quarters.withColumnRenamed("_q", "_prev_q").alias("_pq")
-    t = t.withColumn("_prev_q", q_idx - 1).alias("_t")
-    cond = F.col("_t._prev_q") == F.col("_pq._prev_q")
-    for k in by:
-        cond = cond & F.col(f"_t.{k}").eqNullSafe(F.col(f"_pq.{k}"))
-    t = t.join(prev, cond, "left").select("_t.*", F.col("_pq.revenue_prior_quarter"))
+    # The whole previous calendar quarter: all months whose quarter index is one less.
+    by_quarter = Window.partitionBy(*by).orderBy("_q").rangeBetween(-1, -1)
+    t = t.withColumn("_q", F.year("period") * 4 + F.quarter("period") - 1).withColumn(
+        "revenue_prior_quarter", F.sum("revenue").over(by_quarter)
+    )
     out = t.select(
         *by,
         F.col("period").alias("month"),
