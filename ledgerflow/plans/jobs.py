@@ -75,10 +75,15 @@ def run_ingest(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF, store: Ta
     store = store or warehouse(spark, landing)
     led = Ledger(spark, landing, as_of, loaded_at or datetime.now())
     frames = {"stg_customers": led.customers, "stg_invoices": led.invoices, "stg_payments": led.payments}
-    for name, key in ENTITY_TABLES.items():
-        if not staging.duplicate_keys(frames[name], key).isEmpty():
-            raise ContractError(f"{name} has duplicate {key} values")
-    counts = store.replace_many(frames)
+
+    def unique(name: str, key: str):
+        def check(written: DataFrame) -> None:
+            if not staging.duplicate_keys(written, key).isEmpty():
+                raise ContractError(f"{name} has duplicate {key} values")
+
+        return check
+
+    counts = store.replace_many(frames, {name: unique(name, key) for name, key in ENTITY_TABLES.items()})
     try:
         source = month_rate(led.rate_payloads, led.as_of)
         merged_rows = source.count()

@@ -144,17 +144,22 @@ class TableStore:
         """
         return self.replace_many({name: df})[name]
 
-    def replace_many(self, frames: dict[str, DataFrame]) -> dict[str, int]:
+    def replace_many(self, frames: dict[str, DataFrame], checks: dict | None = None) -> dict[str, int]:
         """Replace several tables together: all switch, or none does.
 
-        Every frame is written as a new version before any pointer moves. A
-        frame with no rows keeps its old table (and reports 0).
+        Every frame is written as a new version before any pointer moves.
+        ``checks`` maps a table name to a function that inspects the written
+        version (a cheap scan of the new files) and raises to abort the whole
+        group. A frame with no rows keeps its old table (and reports 0).
         """
         staged: dict[str, str] = {}
         counts: dict[str, int] = {}
         for name, df in frames.items():
             version = self.stage(name, df)
-            rows = self.spark.read.parquet(f"{self.root}/{name}/{version}").count()
+            written = self.spark.read.parquet(f"{self.root}/{name}/{version}")
+            if checks and name in checks:
+                checks[name](written)
+            rows = written.count()
             counts[name] = rows
             if rows > 0:
                 staged[name] = version
