@@ -89,6 +89,45 @@ def read_records(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[entity]).parquet(records_path(root, entity))
 
 
+ENTITY_NAMES = {"customer": "Customer", "invoice": "Invoice", "payment": "Payment"}
+
+
+def page_schema(entity: str) -> T.StructType:
+    """Schema of one API response page: an envelope around a list of records."""
+    record = T.StructType([f for f in SCHEMAS[entity].fields if f.name != "extracted_at"])
+    return T.StructType(
+        [
+            T.StructField(
+                "QueryResponse",
+                T.StructType(
+                    [
+                        T.StructField(ENTITY_NAMES[entity], T.ArrayType(record)),
+                        T.StructField("startPosition", T.LongType()),
+                        T.StructField("maxResults", T.LongType()),
+                    ]
+                ),
+            ),
+            T.StructField("time", T.StringType()),
+        ]
+    )
+
+
+def read_entity_pages(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """Records of every API response page under ``path`` (JSON, one page per file).
+
+    Each page is parsed with an explicit schema and its record list exploded;
+    a page without the envelope or the list contributes no rows. The page's
+    ``time`` becomes ``extracted_at``, so pages feed the same staging as
+    landed record tables.
+    """
+    pages = spark.read.schema(page_schema(entity)).option("multiLine", True).json(path)
+    records = pages.select(
+        F.explode(F.col(f"QueryResponse.{ENTITY_NAMES[entity]}")).alias("r"),
+        F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX")).alias("extracted_at"),
+    )
+    return records.select("r.*", "extracted_at")
+
+
 def read_record_stream(spark: SparkSession, root: str, entity: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The entity's landed records as a streaming source, oldest files first.
 
