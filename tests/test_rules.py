@@ -87,3 +87,13 @@ def test_empty_frame_keeps_old_table(spark, tmp_path):
     assert store.replace("t", spark.createDataFrame([(1,)], "x int")) == 1
     assert store.replace("t", spark.createDataFrame([], "x int")) == 0
     assert store.read("t").count() == 1
+
+
+def test_sized_settings_scale_with_input():
+    from ledgerflow.plans.settings import sized_settings
+
+    small = sized_settings(50 * 1024**2, 8)
+    big = sized_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) >= 800_000 // 8 - 8000
+    assert int(big["spark.sql.shuffle.partitions"]) % 8000 == 0
