@@ -29,7 +29,6 @@ from dataclasses import dataclass
 from math import factorial
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
