@@ -28,6 +28,19 @@ log = logging.getLogger(__name__)
 
 MIN_TRAINING_ROWS = 50
 AUC_WARNING = 0.55
+ROWS_PER_PARTITION = 200_000
+
+
+def sized_for_boosting(df: DataFrame, rows: int) -> DataFrame:
+    """Repartition boosting input by its size.
+
+    Every boosting iteration runs a few jobs over every partition, so many
+    tiny partitions cost more in scheduling than they save; large inputs
+    still spread over many tasks (one per 200,000 rows, at least one per
+    core).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, -(-rows // ROWS_PER_PARTITION)))
 
 
 @dataclass(frozen=True)
@@ -76,11 +89,11 @@ def fit_overdue_classifier(labelled: DataFrame, params: BoostingParams = Boostin
     Fewer than 50 labelled rows skips training (no model).
     """
     split = stratified_split(labelled.select("invoice_id", "label"), test=test, seed=params.seed)
-    data = assemble(labelled.join(split.select("invoice_id", "is_test"), "invoice_id"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    assembled = assemble(labelled.join(split.select("invoice_id", "is_test"), "invoice_id"))
+    counts = {r["is_test"]: r["n"] for r in assembled.groupBy("is_test").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_train, n_test = counts.get(False, 0), counts.get(True, 0)
+    data = sized_for_boosting(assembled, n_train + n_test).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = {r["is_test"]: r["n"] for r in data.groupBy("is_test").agg(F.count(F.lit(1)).alias("n")).collect()}
-        n_train, n_test = counts.get(False, 0), counts.get(True, 0)
         if n_train + n_test < MIN_TRAINING_ROWS:
             log.warning("only %d labelled rows; the classifier is not trained", n_train + n_test)
             return TrainedClassifier(None, None, None, n_train, n_test)

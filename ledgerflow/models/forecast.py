@@ -223,7 +223,10 @@ def fit_macro_adjustment(resid: DataFrame, params: MacroBoostParams = MacroBoost
     n = rows.count()
     if n < MIN_MONTHS:
         return None, n
-    data = VectorAssembler(inputCols=MACRO_FEATURES, outputCol="vec").transform(rows)
+    # One row per series-month: sized by rows, not by the session's shuffle width.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sized = rows.repartition(max(1, min(cores, -(-n // 50_000))))
+    data = VectorAssembler(inputCols=MACRO_FEATURES, outputCol="vec").transform(sized).persist()
     gbt = GBTRegressor(
         featuresCol="vec",
         labelCol="target",

@@ -107,6 +107,10 @@ def _sample_for_trees(rows: DataFrame, key: str, s: ForestSettings) -> DataFrame
     per_tree = subset.select("*", F.explode(F.sequence(F.lit(0), F.lit(s.trees - 1))).alias("tree")).filter(
         tree_unit < per_tree_keep
     )
+    # One layout by tree serves both the ranking window and the grouped fit;
+    # the sample is bounded, so the partition count follows the trees and cores.
+    parallel = max(1, min(s.trees, 2 * rows.sparkSession.sparkContext.defaultParallelism))
+    per_tree = per_tree.repartition(parallel, "tree")
     ranked = per_tree.withColumn(
         "_r",
         F.row_number().over(Window.partitionBy("tree").orderBy(F.xxhash64(F.col(key), F.lit(s.seed), F.col("tree")), F.col(key))),
