@@ -151,12 +151,17 @@ def top_debtors_by_bucket(aging: DataFrame, n: int = 8, name_col: str = "custome
     )
 
 
-def ar_concentration(aging: DataFrame, n: int = 8, name_col: str = "customer_name") -> DataFrame:
-    """Share of all receivables held by the ``n`` largest debtors, with its sentence."""
-    agg = _debtor_totals(aging, name_col, n).agg(
-        F.sum(F.when(F.col("_top"), F.col("_total"))).cast(SUM_MONEY).alias("top8_balance"),
-        F.sum("_total").cast(SUM_MONEY).alias("total_balance"),
-    )
+def ar_concentration(aging: DataFrame, n: int = 8, name_col: str = "customer_name", sliced: DataFrame | None = None) -> DataFrame:
+    """Share of all receivables held by the ``n`` largest debtors, with its sentence.
+
+    With ``sliced`` (the aging rows under report slicers) the top debtors
+    and their balance come from the sliced rows, while the total stays the
+    unfiltered one, as on the report card.
+    """
+    totals = _debtor_totals(sliced if sliced is not None else aging, name_col, n)
+    top = totals.agg(F.sum(F.when(F.col("_top"), F.col("_total"))).cast(SUM_MONEY).alias("top8_balance"))
+    total = aging.agg(F.sum("balance")).scalar()
+    agg = top.withColumn("total_balance", total.cast(SUM_MONEY))
     share = ratio(F.col("top8_balance"), F.col("total_balance"))
     pct = F.round(F.coalesce(F.col("concentration"), F.lit(0.0)) * 100, 0).cast("bigint")
     return agg.withColumn("concentration", share).withColumn(

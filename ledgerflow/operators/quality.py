@@ -90,3 +90,20 @@ def landing_duplicates(name: str, records: DataFrame, late_after_days: int = 30)
 
 def landing_duplicate_report(records: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [landing_duplicates(n, df) for n, df in records.items()])
+
+
+def table_freshness(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Latest load time and row count of written tables.
+
+    ``tables`` maps a table name to the frame and its load-time column
+    (staged invoices by ``loaded_at``, predictions by ``scored_at``, the
+    forecast by ``generated_at``), so stale outputs show up next to fresh
+    ones.
+    """
+    parts = [
+        df.agg(F.max(col).alias("latest_load"), F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "latest_load", "row_count"
+        )
+        for name, (df, col) in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

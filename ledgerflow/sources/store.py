@@ -136,12 +136,21 @@ class TableStore:
         for name, version in versions.items():
             write_text_atomic(self.spark, self._pointer(name), version)
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Full refresh of one table; returns the rows written.
+    def replace(self, name: str, df: DataFrame, mode: str = "overwrite") -> int:
+        """Full refresh of one table (or ``mode='append'``); returns the rows written.
 
         An empty input keeps the old table and returns 0, so a failed or
-        empty extract never wipes a good table.
+        empty extract never wipes a good table. Appending writes the old
+        rows and the new ones as the next version, so readers never see a
+        half-appended table.
         """
+        if mode == "append" and self.exists(name):
+            if df.isEmpty():
+                return 0
+            self.replace_many({name: self.read(name).unionByName(df)})
+            return df.count()
+        if mode not in ("overwrite", "append"):
+            raise ValueError(f"unknown mode {mode!r}")
         return self.replace_many({name: df})[name]
 
     def replace_many(self, frames: dict[str, DataFrame], checks: dict | None = None) -> dict[str, int]:

@@ -97,3 +97,38 @@ def test_sized_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(big["spark.sql.shuffle.partitions"]) >= 800_000 // 8 - 8000
     assert int(big["spark.sql.shuffle.partitions"]) % 8000 == 0
+
+
+def test_append_mode_adds_a_version(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.replace("t", spark.createDataFrame([(1,)], "x int"))
+    assert store.replace("t", spark.createDataFrame([(2,), (3,)], "x int"), mode="append") == 2
+    assert sorted(r[0] for r in store.read("t").collect()) == [1, 2, 3]
+    assert store.replace("t", spark.createDataFrame([], "x int"), mode="append") == 0
+    assert store.read("t").count() == 3
+
+
+def test_concentration_keeps_the_unfiltered_total(spark):
+    from decimal import Decimal
+
+    from ledgerflow.operators import marts
+
+    rows = [(f"n{i}", Decimal(b)) for i, b in enumerate([50, 40, 30, 20, 10, 9, 8, 7, 7, 5])]
+    aging = spark.createDataFrame(rows, "customer_name string, balance decimal(18,2)")
+    full = marts.ar_concentration(aging).first()
+    # The two 7s tie for 8th place and both count.
+    assert float(full["total_balance"]) == 186 and float(full["top8_balance"]) == 181
+    assert full["insight"] == "Top 8 customers hold 97% of total AR"
+    sliced = marts.ar_concentration(aging, sliced=aging.filter("balance < 40")).first()
+    assert float(sliced["total_balance"]) == 186 and float(sliced["top8_balance"]) == 96
+
+
+def test_table_freshness(spark):
+    from datetime import datetime
+
+    from ledgerflow.operators.quality import table_freshness
+
+    a = spark.createDataFrame([(datetime(2025, 1, 1),), (datetime(2025, 2, 1),)], "loaded_at timestamp")
+    b = spark.createDataFrame([], "scored_at timestamp")
+    got = {r["table_name"]: (r["latest_load"], r["row_count"]) for r in table_freshness({"stg": (a, "loaded_at"), "pred": (b, "scored_at")}).collect()}
+    assert got == {"stg": (datetime(2025, 2, 1), 2), "pred": (None, 0)}
