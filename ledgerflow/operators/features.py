@@ -51,14 +51,14 @@ def _epoch_day(d: Column) -> Column:
     return F.unix_date(d).cast("double")
 
 
-def customer_history(invoices: DataFrame, payments: DataFrame, as_of, mode: str = "reference") -> DataFrame:
+def customer_history(invoices: DataFrame, payments: DataFrame, as_of, mode: str = "pairs") -> DataFrame:
     """Per-customer history over all invoice-payment pairs of the customer.
 
-    ``mode='reference'`` reports the pair-inflated invoice count and balance
+    ``mode='pairs'`` reports the pair-inflated invoice count and balance
     (n x max(m, 1)); ``mode='corrected'`` reports the true n and balance.
     Customers with payments but no invoices are left out.
     """
-    if mode not in ("reference", "corrected"):
+    if mode not in ("pairs", "corrected"):
         raise ValueError(f"unknown mode {mode!r}")
     inv = invoices.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -72,14 +72,14 @@ def customer_history(invoices: DataFrame, payments: DataFrame, as_of, mode: str
         F.max("payment_date").alias("_last_payment"),
     )
     joined = inv.join(pay, "customer_id", "left")
-    fan = F.greatest(F.coalesce(F.col("_m"), F.lit(0)), F.lit(1)) if mode == "reference" else F.lit(1)
+    fan = F.greatest(F.coalesce(F.col("_m"), F.lit(0)), F.lit(1)) if mode == "pairs" else F.lit(1)
     as_of_col = F.lit(as_of).cast("date")
     return joined.select(
         "customer_id",
         (F.col("_pay_day") - F.col("_inv_day")).alias("avg_days_to_pay"),
         (F.col("_overdue").cast("double") / F.col("_n").cast("double")).alias("historical_overdue_rate"),
         (F.col("_n") * fan).cast("bigint").alias("invoice_count"),
-        (F.col("_balance") * fan).cast("decimal(38,2)" if mode == "reference" else "decimal(28,2)").alias(
+        (F.col("_balance") * fan).cast("decimal(38,2)" if mode == "pairs" else "decimal(28,2)").alias(
             "current_balance"
         ),
         F.datediff(as_of_col, F.col("_last_payment")).alias("days_since_last_payment"),
@@ -89,7 +89,7 @@ def customer_history(invoices: DataFrame, payments: DataFrame, as_of, mode: str
 def macro_for_months(macro: DataFrame) -> DataFrame:
     """The three model indicators keyed by month.
 
-    One row per month by contract, so the table is bounded by the calendar,
+    The macro table has one row per month, so it is bounded by the calendar,
     not by the ledger, and is broadcast to every join that uses it.
     """
     return F.broadcast(macro.select(F.col("indicator_date").alias("_month"), "bank_rate", "cpi", "sector_index"))
@@ -102,7 +102,7 @@ def invoice_features(invoices: DataFrame, payments: DataFrame, macro: DataFrame,
     become 0, except days since last payment, which becomes 999. Terms stay
     NULL when there is no due date.
     """
-    history = customer_history(invoices, payments, as_of, mode="reference")
+    history = customer_history(invoices, payments, as_of, mode="pairs")
     base = invoices.select(
         "invoice_id",
         "customer_id",

@@ -156,7 +156,7 @@ def landing_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     led = Ledger(spark, root, as_of)
-    return features.customer_history(led.invoices, led.payments, led.as_of, mode="reference")
+    return features.customer_history(led.invoices, led.payments, led.as_of, mode="pairs")
 
 
 def payment_history_corrected(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -30,9 +30,9 @@ def work_root(spark: SparkSession) -> str:
 
     Written tables, saved models, streaming checkpoints and ``checkpoint()``
     data all go under ``spark.checkpoint.dir``, so they survive the loss of
-    any executor. On a cluster that setting names a shared folder. Only when
-    it is unset (a local session) is a fresh local folder created and
-    registered as the checkpoint directory.
+    any executor. On a cluster that setting must name a shared folder (an
+    unset one is an error); only a local session without it gets a fresh
+    local folder, registered as its checkpoint directory.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -42,8 +42,10 @@ def work_root(spark: SparkSession) -> str:
         # outlive the context, so keep the folder above it.
         path = current.rstrip("/").rsplit("/", 1)[0] if current else None
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="ledgerflow-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
+        log.warning("spark.checkpoint.dir is unset; using local folder %s for this local session", path)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")

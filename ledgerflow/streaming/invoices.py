@@ -1,6 +1,6 @@
 """Keep the staged invoice table current as invoice records land.
 
-Two drivers share one merge (:class:`CurrentState`):
+Two jobs share one merge (:class:`CurrentState`):
 
 - :func:`incremental_invoice_upsert` processes landed records in batches cut
   at ``extracted_at`` boundaries, in order, recording the last committed

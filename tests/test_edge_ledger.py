@@ -66,7 +66,7 @@ def test_customer_balances(ledger):
     assert got == {"A": 350.0, "B": 900.0, "C": 0.0}
 
 
-def test_history_reference_and_corrected(ledger):
+def test_history_pairs_and_corrected(ledger):
     _, invoices, payments = ledger
     ref = {r["customer_id"]: r for r in features.customer_history(invoices, payments, AS_OF).collect()}
     assert ref["A"]["avg_days_to_pay"] == pytest.approx(14.833333, abs=1e-6)
