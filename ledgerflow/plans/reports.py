@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from datetime import date
 
-from ..operators import accounts, calendar, features, insights, macro, marts, measures, periods, quality, risk, staging
+from ..operators import accounts, calendar, features, history, insights, macro, marts, measures, periods, quality, risk, staging
 from ..sources.macro import rate_observations
 from ..sources.landing import RECORD_TABLES, records_path
 from .ledger import Ledger
@@ -365,3 +365,8 @@ def receivables_by_country_bucket(spark: SparkSession, root: str, as_of=DEFAULT_
 
 def monthly_payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     return marts.payment_method_mix(Ledger(spark, root).payments)
+
+
+def receivables_at_month_ends(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    return history.aging_history(led.records("invoice"), led.customers, led.as_of)
