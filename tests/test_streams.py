@@ -55,3 +55,33 @@ def test_cash_stream_retracts_superseded_versions(spark, tmp_path):
     want = _rows(daily_cash(staging.stage_payments(read_records(spark, landing, "payment")).rows), cols)
     assert _rows(stream_daily_cash(spark, landing, store, ckpt), cols) == want
     assert _rows(stream_daily_cash(spark, landing, store, ckpt), cols) == want
+
+
+def test_superseded_payment_leaves_its_old_group(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from ledgerflow.sources.landing import PAYMENT_SCHEMA
+
+    meta = ("2024-01-01T09:00:00-07:00", "2024-01-01T09:00:00-07:00")
+
+    def pay(pid, sync, day, amount, method, landed):
+        return (pid, sync, meta, day, ("C1", None), amount, (None, method), landed)
+
+    t1 = datetime(2024, 1, 2, tzinfo=timezone.utc)
+    t2 = datetime(2024, 1, 3, tzinfo=timezone.utc)
+    folder = tmp_path / "landing" / "payment_records.parquet"
+    # Made-up payments: P1 is corrected in a later file (new day and method); P2 lands twice.
+    first = [pay("P1", "0", "2024-01-01", 100.0, "Cheque", t1), pay("P2", "0", "2024-01-01", 50.0, "Cheque", t1)]
+    second = [pay("P1", "1", "2024-01-05", 100.0, "Credit Card", t2), pay("P2", "0", "2024-01-01", 50.0, "Cheque", t2)]
+    spark.createDataFrame(first, PAYMENT_SCHEMA).coalesce(1).write.parquet(str(folder))
+    store = TableStore(spark, str(tmp_path / "store"))
+    ckpt = str(tmp_path / "ckpt")
+    cols = ["payment_date", "payment_method", "total_received", "payment_count"]
+    before = _rows(stream_daily_cash(spark, str(tmp_path / "landing"), store, ckpt), cols)
+    assert [(str(r[0]), r[1], float(r[2]), r[3]) for r in before] == [("2024-01-01", "Cheque", 150.0, 2)]
+    spark.createDataFrame(second, PAYMENT_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
+    after = _rows(stream_daily_cash(spark, str(tmp_path / "landing"), store, ckpt), cols)
+    assert [(str(r[0]), r[1], float(r[2]), r[3]) for r in after] == [
+        ("2024-01-01", "Cheque", 50.0, 1),
+        ("2024-01-05", "Credit Card", 100.0, 1),
+    ]
