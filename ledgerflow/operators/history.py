@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.nulls import blank_add, blank_sub, ratio
 from ..functions.rules import aging_bucket
 from ..sources.landing import local_date, sync_version
 
@@ -68,3 +69,37 @@ def aging_history(records: DataFrame, customers: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("invoice_count"),
         F.sum("balance").cast(SUM_MONEY).alias("total_balance"),
     )
+
+
+def collections_effectiveness(snapshots: DataFrame, detail: DataFrame) -> DataFrame:
+    """Collections effectiveness index per month from month-end receivables.
+
+    collected = opening receivables + billing - closing receivables;
+    cei = collected / (opening + billing - closing receivables not yet due).
+    Opening receivables are the previous month end's closing ones (the
+    calendar month before, found by a range frame on a month index). Every
+    input here is one row per month, so the window is bounded by the
+    calendar.
+    """
+    ends = snapshots.groupBy("month_end").agg(
+        F.sum("total_balance").alias("closing"),
+        F.sum(F.when(F.col("aging_bucket") == "Current", F.col("total_balance"))).alias("closing_current"),
+    )
+    billed = detail.groupBy(F.last_day("invoice_date").alias("month_end")).agg(F.sum("amount").alias("billed"))
+    months = ends.join(billed, "month_end", "full_outer").withColumn(
+        "_idx", F.year("month_end") * 12 + F.month("month_end")
+    )
+    prev = Window.orderBy("_idx").rangeBetween(-1, -1)
+    t = months.withColumn("opening", F.sum("closing").over(prev))
+    inflow = blank_add(F.col("opening"), F.col("billed"))
+    collected = blank_sub(inflow, F.col("closing"))
+    collectible = blank_sub(inflow, F.col("closing_current"))
+    return t.select(
+        "month_end",
+        F.col("opening").cast(SUM_MONEY).alias("opening_receivables"),
+        F.col("billed").cast(SUM_MONEY).alias("billed"),
+        F.col("closing").cast(SUM_MONEY).alias("closing_receivables"),
+        F.col("closing_current").cast(SUM_MONEY).alias("closing_current"),
+        collected.cast("decimal(30,2)").alias("collected"),
+        ratio(collected, collectible).alias("cei"),
+    )
