@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.store import TableStore, path_exists, read_text, work_root, write_text_atomic
+from ..sources.store import TableStore, folder_fingerprint, path_exists, read_text, work_root, write_text_atomic
 
 METADATA_SCHEMA = T.StructType(
     [
@@ -42,24 +42,33 @@ REGISTRY_SCHEMA = T.StructType(
 
 
 class ModelStore:
-    """Saved models and model tables under one folder."""
+    """Saved models and model tables under one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables (metadata, registry, model outputs) live under ``root`` and
+    persist across training runs. Saved models live under a ``tag`` that
+    names the data they were trained on, so a model is only reused for the
+    same landed data and date.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tag: str = "default"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tag = tag
         self.tables = TableStore(spark, f"{self.root}/tables")
 
     @classmethod
     def for_ledger(cls, spark: SparkSession, landing: str, as_of) -> ModelStore:
-        """A store under the session's shared folder, keyed by landing folder and date."""
-        key = hashlib.sha1(f"{landing.rstrip('/')}|{as_of}".encode()).hexdigest()[:16]
-        return cls(spark, f"{work_root(spark)}/ledgerflow/{key}")
+        """The store of a landing folder; models tagged by the landed files' fingerprint and date."""
+        folder = hashlib.sha1(landing.rstrip("/").encode()).hexdigest()[:16]
+        landed = folder_fingerprint(spark, landing)
+        tag = hashlib.sha1(f"{as_of}|{landed}".encode()).hexdigest()[:16]
+        return cls(spark, f"{work_root(spark)}/ledgerflow/{folder}/models", tag)
 
     def _pointer(self, name: str) -> str:
-        return f"{self.root}/models/{name}/_CURRENT"
+        return f"{self.root}/saved/{self.tag}/{name}/_CURRENT"
 
     def new_model_path(self, name: str) -> str:
-        return f"{self.root}/models/{name}/v-{uuid.uuid4().hex}"
+        return f"{self.root}/saved/{self.tag}/{name}/v-{uuid.uuid4().hex}"
 
     def publish(self, name: str, path: str, info: dict | None = None) -> None:
         """Make a saved model current; ``info`` is stored beside it as JSON."""

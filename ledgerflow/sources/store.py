@@ -89,6 +89,29 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, hpath)
 
 
+def folder_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of the files under ``path``: names, sizes and modification times.
+
+    Only file metadata is listed (no data is read), so new or rewritten
+    files change the fingerprint and anything derived from the old files
+    is recognised as stale.
+    """
+    import hashlib
+
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return "missing"
+    digest = hashlib.sha1()
+    files = fs.listFiles(hpath, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        digest.update(e.encode())
+    return digest.hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

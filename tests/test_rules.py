@@ -132,3 +132,14 @@ def test_table_freshness(spark):
     b = spark.createDataFrame([], "scored_at timestamp")
     got = {r["table_name"]: (r["latest_load"], r["row_count"]) for r in table_freshness({"stg": (a, "loaded_at"), "pred": (b, "scored_at")}).collect()}
     assert got == {"stg": (datetime(2025, 2, 1), 2), "pred": (None, 0)}
+
+
+def test_fingerprint_changes_with_new_files(spark, tmp_path):
+    from ledgerflow.sources.store import folder_fingerprint
+
+    folder = tmp_path / "landing"
+    spark.createDataFrame([(1,)], "x int").write.parquet(str(folder / "a.parquet"))
+    first = folder_fingerprint(spark, str(folder))
+    assert folder_fingerprint(spark, str(folder)) == first
+    spark.createDataFrame([(2,)], "x int").write.mode("append").parquet(str(folder / "a.parquet"))
+    assert folder_fingerprint(spark, str(folder)) != first
