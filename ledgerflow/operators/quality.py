@@ -63,8 +63,9 @@ def landing_duplicates(name: str, records: DataFrame, late_after_days: int = 30)
     Rows are folded to distinct rows by a 64-bit hash of the whole row
     (together with its id and version, so a collision would also have to
     match those), counting how often each landed. A distinct row is
-    superseded when its record has a greater version. The only shuffles
-    carry the hash, id and version, never the row payload.
+    superseded when its record has a greater version. One shuffle, by record
+    id, carries only the hash, id, version and late flag; both the fold and
+    the per-record window reuse that layout.
     """
     late_micros = late_after_days * 86_400_000_000
     edited = F.unix_micros(instant(F.col("MetaData.LastUpdatedTime")))
@@ -75,7 +76,7 @@ def landing_duplicates(name: str, records: DataFrame, late_after_days: int = 30)
         sync_version().alias("_v"),
         F.coalesce(landed - edited > late_micros, F.lit(False)).alias("_late"),
     )
-    distinct_rows = per_row.groupBy("_h", "Id", "_v").agg(
+    distinct_rows = per_row.repartition("Id").groupBy("Id", "_h", "_v").agg(
         F.count(F.lit(1)).alias("_copies"), F.count_if("_late").alias("_late_rows")
     )
     newest = F.max("_v").over(Window.partitionBy("Id"))

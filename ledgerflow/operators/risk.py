@@ -65,9 +65,20 @@ def invoice_facts(detail: DataFrame, preds: DataFrame) -> DataFrame:
     ).join(p, "invoice_id", "left")
 
 
-def apply_slicers(facts: DataFrame, slicers: Slicers) -> DataFrame:
-    """Rows meeting the date, status and tier slicers; a tier slicer drops unscored rows."""
-    return facts.filter(slicers.date_filter() & slicers.status_mask() & slicers.tier_mask())
+def apply_slicers(df: DataFrame, slicers: Slicers, date_col: str = "invoice_date") -> DataFrame:
+    """Rows meeting the report slicers.
+
+    The date slicer reaches every table through its own date column (invoice
+    date for invoices, the month for cash, sales and forecast tables).
+    Status and risk-tier slicers reach only tables that carry those columns;
+    a tier slicer drops unscored rows.
+    """
+    cond = slicers.date_filter(date_col)
+    if "status" in df.columns:
+        cond = cond & slicers.status_mask()
+    if "risk_tier" in df.columns:
+        cond = cond & slicers.tier_mask()
+    return df.filter(cond)
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

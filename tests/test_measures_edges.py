@@ -72,3 +72,13 @@ def test_threshold_metrics_ties_count_half(spark):
     assert r["accuracy"] == pytest.approx(0.75)
     one_class = spark.createDataFrame([(0.5, 1)], "p double, label int")
     assert risk.threshold_metrics(one_class).first()["auc_roc"] is None
+
+
+def test_date_slicer_reaches_cash_but_status_does_not(spark):
+    cash = spark.createDataFrame(
+        [(date(2024, 6, 1), "Cheque", D(5)), (date(2024, 7, 1), "Cheque", D(7))],
+        "payment_month date, payment_method string, total_received decimal(28,2)",
+    )
+    s = measures.Slicers(start=date(2024, 7, 1), end=date(2025, 6, 30), statuses=("Paid",), tiers=("High",))
+    kept = risk.apply_slicers(cash, s, date_col="payment_month").collect()
+    assert [r["payment_month"] for r in kept] == [date(2024, 7, 1)]
