@@ -103,3 +103,47 @@ def collections_effectiveness(snapshots: DataFrame, detail: DataFrame) -> DataFr
         collected.cast("decimal(30,2)").alias("collected"),
         ratio(collected, collectible).alias("cei"),
     )
+
+
+def countback_dso(snapshots: DataFrame, detail: DataFrame) -> DataFrame:
+    """Days sales outstanding by the count-back method, per month end.
+
+    Closing receivables are matched against billing walking back from the
+    month end: whole months whose billing is used up count all their days,
+    the month that covers the remainder counts the covered share of its
+    days. NULL when all billing since the first month does not cover the
+    receivables; 0 when nothing is owed.
+
+    The monthly table is gap-free and one row per month, so each month's
+    billing history (an array of at most the months so far) is bounded by
+    the calendar, and the walk is one ``aggregate`` over it.
+    """
+    from .periods import period_totals
+
+    billed = period_totals(detail, "month", {"billed": F.sum("amount")})
+    ends = snapshots.groupBy("month_end").agg(F.sum("total_balance").alias("closing"))
+    t = billed.withColumn("month_end", F.last_day("period")).join(ends, "month_end", "left")
+    t = t.withColumn("_days", F.dayofmonth("month_end").cast("double")).withColumn(
+        "_b", F.coalesce(F.col("billed").cast("double"), F.lit(0.0))
+    )
+    so_far = Window.orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    t = t.withColumn("_hist", F.reverse(F.collect_list(F.struct(F.col("_b").alias("b"), F.col("_days").alias("d"))).over(so_far)))
+    owed = F.coalesce(F.col("closing").cast("double"), F.lit(0.0))
+    start = F.struct(owed.alias("rem"), F.lit(0.0).alias("dso"), (owed <= 0).alias("done"))
+
+    def step(acc, x):
+        covers = (x["b"] > 0) & (x["b"] >= acc["rem"])
+        return F.when(acc["done"], acc).when(
+            covers,
+            F.struct(F.lit(0.0).alias("rem"), (acc["dso"] + x["d"] * acc["rem"] / x["b"]).alias("dso"), F.lit(True).alias("done")),
+        ).otherwise(
+            F.struct((acc["rem"] - x["b"]).alias("rem"), (acc["dso"] + x["d"]).alias("dso"), F.lit(False).alias("done"))
+        )
+
+    walk = F.aggregate(F.col("_hist"), start, step)
+    return t.select(
+        "month_end",
+        F.col("closing").cast(SUM_MONEY).alias("closing_receivables"),
+        F.col("billed").cast(SUM_MONEY).alias("billed"),
+        F.when(walk["done"], walk["dso"]).alias("dso_countback"),
+    )

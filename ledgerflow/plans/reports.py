@@ -377,3 +377,10 @@ def collections_effectiveness_by_month(spark: SparkSession, root: str, as_of=DEF
     snapshots = history.aging_history(led.records("invoice"), led.customers, led.as_of)
     detail = marts.invoice_detail(led.invoices, led.customers, led.as_of).filter(F.col("invoice_date") <= F.lit(led.as_of))
     return history.collections_effectiveness(snapshots, detail)
+
+
+def countback_dso_by_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    snapshots = history.aging_history(led.records("invoice"), led.customers, led.as_of)
+    detail = marts.invoice_detail(led.invoices, led.customers, led.as_of).filter(F.col("invoice_date") <= F.lit(led.as_of))
+    return history.countback_dso(snapshots, detail)

@@ -82,3 +82,21 @@ def test_date_slicer_reaches_cash_but_status_does_not(spark):
     s = measures.Slicers(start=date(2024, 7, 1), end=date(2025, 6, 30), statuses=("Paid",), tiers=("High",))
     kept = risk.apply_slicers(cash, s, date_col="payment_month").collect()
     assert [r["payment_month"] for r in kept] == [date(2024, 7, 1)]
+
+
+def test_countback_dso_walks_back_through_billing(spark):
+    from ledgerflow.operators.history import countback_dso
+
+    # Made-up billing: Jan 100, Feb 50, Mar 200 (one invoice each); closing receivables per month end.
+    detail = spark.createDataFrame(
+        [(date(2024, 1, 10), D(100)), (date(2024, 2, 10), D(50)), (date(2024, 3, 10), D(200))],
+        "invoice_date date, amount decimal(18,2)",
+    )
+    snaps = spark.createDataFrame(
+        [(date(2024, 1, 31), D(40)), (date(2024, 2, 29), D(120)), (date(2024, 3, 31), D(1000))],
+        "month_end date, total_balance decimal(28,2)",
+    )
+    got = {r["month_end"]: r["dso_countback"] for r in countback_dso(snaps, detail).collect()}
+    assert got[date(2024, 1, 31)] == pytest.approx(31 * 40 / 100)
+    assert got[date(2024, 2, 29)] == pytest.approx(29 + 31 * 70 / 100)
+    assert got[date(2024, 3, 31)] is None  # 350 of billing cannot cover 1,000
