@@ -38,6 +38,11 @@ class ContractError(ValueError):
     pass
 
 
+def by_date(df: DataFrame, date_col: str, key: str) -> DataFrame:
+    """Range-partition by date and sort within files, for date skipping on read."""
+    return df.repartitionByRange(F.col(date_col), F.col(key)).sortWithinPartitions(date_col, key)
+
+
 def month_rate(payloads: DataFrame, as_of, series: str = "POLICY_RATE") -> DataFrame:
     """The as_of month's rate from its latest valid fetch on or before as_of (0 or 1 row)."""
     obs = rate_observations(payloads.filter(F.col("series") == series), series)
@@ -74,7 +79,14 @@ def run_ingest(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF, store: Ta
     start = time.monotonic()
     store = store or warehouse(spark, landing)
     led = Ledger(spark, landing, as_of, loaded_at or datetime.now())
-    frames = {"stg_customers": led.customers, "stg_invoices": led.invoices, "stg_payments": led.payments}
+    # Invoices and payments are laid out by date (range-partitioned, sorted in
+    # each file), so the Parquet min/max statistics let date-sliced reports
+    # skip whole files and row groups.
+    frames = {
+        "stg_customers": led.customers,
+        "stg_invoices": by_date(led.invoices, "invoice_date", "invoice_id"),
+        "stg_payments": by_date(led.payments, "payment_date", "payment_id"),
+    }
 
     def unique(name: str, key: str):
         def check(written: DataFrame) -> None:

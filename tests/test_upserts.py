@@ -80,3 +80,25 @@ def test_reports_read_the_ingested_tables(spark, tmp_path):
     # A second run with the same inputs writes the same tables.
     jobs.run_ingest(spark, root, store=store)
     assert store.read("stg_invoices").count() == report["stg_invoices"]
+
+
+def test_date_filters_reach_the_staged_scan(spark, tmp_path):
+    from datetime import date as d
+
+    from ledgerflow.operators import marts, measures
+    from ledgerflow.plans import jobs
+    from ledgerflow.plans.ledger import Ledger
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    store = TableStore(spark, str(tmp_path / "wh"))
+    jobs.run_ingest(spark, root, store=store)
+    led = Ledger(spark, root, staged=store)
+    detail = marts.invoice_detail(led.invoices, led.customers, led.as_of)
+    sliced = measures.kpis(detail, ["total_revenue"], slicers=measures.Slicers(start=d(2024, 1, 1), end=d(2024, 12, 31)))
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(invoice_date,2024-01-01)" in plan
+    fresh = Ledger(spark, root)
+    want = measures.kpis(marts.invoice_detail(fresh.invoices, fresh.customers, fresh.as_of), ["total_revenue"], slicers=measures.Slicers(start=d(2024, 1, 1), end=d(2024, 12, 31)))
+    assert sliced.first()[0] == want.first()[0]
