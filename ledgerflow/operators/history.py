@@ -39,12 +39,13 @@ def invoice_versions(records: DataFrame) -> DataFrame:
     return v.withColumn("valid_to", F.lead("valid_from").over(later))
 
 
-def aging_history(records: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+def aging_history(records: DataFrame, customers: DataFrame, as_of, by: tuple[str, ...] = ()) -> DataFrame:
     """Count and balance of receivables per month end and aging bucket.
 
     At each month end up to ``as_of``, an invoice counts when the version in
     effect owes money, is dated on or before that day and belongs to a known
-    customer; days past due run to the month end.
+    customer; days past due run to the month end. ``by`` adds customer
+    columns (such as ``country``, NULL its own group) to the grouping.
     """
     as_of_col = F.lit(as_of).cast("date")
     owing = invoice_versions(records).filter(
@@ -63,9 +64,12 @@ def aging_history(records: DataFrame, customers: DataFrame, as_of) -> DataFrame:
             & (F.col("invoice_date") <= F.col("month_end"))
         )
     )
-    known = snap.join(customers.select("customer_id"), "customer_id", "left_semi")
+    if by:
+        known = snap.join(customers.select("customer_id", *by), "customer_id", "inner")
+    else:
+        known = snap.join(customers.select("customer_id"), "customer_id", "left_semi")
     days = F.datediff(F.col("month_end"), F.col("due_date"))
-    return known.groupBy("month_end", aging_bucket(days).alias("aging_bucket")).agg(
+    return known.groupBy(*by, "month_end", aging_bucket(days).alias("aging_bucket")).agg(
         F.count(F.lit(1)).alias("invoice_count"),
         F.sum("balance").cast(SUM_MONEY).alias("total_balance"),
     )

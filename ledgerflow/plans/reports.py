@@ -384,3 +384,8 @@ def countback_dso_by_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     snapshots = history.aging_history(led.records("invoice"), led.customers, led.as_of)
     detail = marts.invoice_detail(led.invoices, led.customers, led.as_of).filter(F.col("invoice_date") <= F.lit(led.as_of))
     return history.countback_dso(snapshots, detail)
+
+
+def receivables_at_month_ends_by_country(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    return history.aging_history(led.records("invoice"), led.customers, led.as_of, by=("country",))
