@@ -39,14 +39,8 @@ def invoice_versions(records: DataFrame) -> DataFrame:
     return v.withColumn("valid_to", F.lead("valid_from").over(later))
 
 
-def aging_history(records: DataFrame, customers: DataFrame, as_of, by: tuple[str, ...] = ()) -> DataFrame:
-    """Count and balance of receivables per month end and aging bucket.
-
-    At each month end up to ``as_of``, an invoice counts when the version in
-    effect owes money, is dated on or before that day and belongs to a known
-    customer; days past due run to the month end. ``by`` adds customer
-    columns (such as ``country``, NULL its own group) to the grouping.
-    """
+def receivable_snapshots(records: DataFrame, customers: DataFrame, as_of, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per invoice and month end at which it owed money, with its bucket."""
     as_of_col = F.lit(as_of).cast("date")
     owing = invoice_versions(records).filter(
         (F.col("balance") > 0) & F.col("invoice_date").isNotNull() & F.col("valid_from").isNotNull()
@@ -69,7 +63,19 @@ def aging_history(records: DataFrame, customers: DataFrame, as_of, by: tuple[str
     else:
         known = snap.join(customers.select("customer_id"), "customer_id", "left_semi")
     days = F.datediff(F.col("month_end"), F.col("due_date"))
-    return known.groupBy(*by, "month_end", aging_bucket(days).alias("aging_bucket")).agg(
+    return known.select(*by, "invoice_id", "month_end", aging_bucket(days).alias("aging_bucket"), "balance")
+
+
+def aging_history(records: DataFrame, customers: DataFrame, as_of, by: tuple[str, ...] = ()) -> DataFrame:
+    """Count and balance of receivables per month end and aging bucket.
+
+    At each month end up to ``as_of``, an invoice counts when the version in
+    effect owes money, is dated on or before that day and belongs to a known
+    customer; days past due run to the month end. ``by`` adds customer
+    columns (such as ``country``, NULL its own group) to the grouping.
+    """
+    snaps = receivable_snapshots(records, customers, as_of, by)
+    return snaps.groupBy(*by, "month_end", "aging_bucket").agg(
         F.count(F.lit(1)).alias("invoice_count"),
         F.sum("balance").cast(SUM_MONEY).alias("total_balance"),
     )
@@ -151,3 +157,34 @@ def countback_dso(snapshots: DataFrame, detail: DataFrame) -> DataFrame:
         F.col("billed").cast(SUM_MONEY).alias("billed"),
         F.when(walk["done"], walk["dso"]).alias("dso_countback"),
     )
+
+
+def expected_collections(snapshots: DataFrame, as_of) -> DataFrame:
+    """Next month's expected collections per aging bucket from historical collection rates.
+
+    For every invoice owing money at a month end, the amount collected by
+    the next month end is its balance minus what it still owes then (0 once
+    it no longer owes). A bucket's rate is collected over owed, across all
+    month ends that have a following month end by ``as_of``; the expected
+    collections apply each rate to the receivables open at the last month
+    end. Consecutive month ends are matched per invoice, one row to one.
+    """
+    last_end = F.last_day(F.add_months(F.lit(as_of).cast("date"), -1))
+    last_end = F.when(F.last_day(F.lit(as_of).cast("date")) == F.lit(as_of).cast("date"), F.lit(as_of).cast("date")).otherwise(last_end)
+    now = snapshots.alias("_n")
+    nxt = snapshots.select("invoice_id", F.col("month_end").alias("_next_end"), F.col("balance").alias("_next_balance"))
+    paired = now.filter(F.col("month_end") < last_end).withColumn(
+        "_next_end", F.last_day(F.add_months(F.col("month_end"), 1))
+    ).join(nxt, ["invoice_id", "_next_end"], "left")
+    rates = paired.groupBy("aging_bucket").agg(
+        ratio(F.sum(F.col("balance") - F.coalesce(F.col("_next_balance"), F.lit(0))), F.sum("balance")).alias("collection_rate")
+    )
+    open_now = snapshots.filter(F.col("month_end") == last_end).groupBy("aging_bucket").agg(
+        F.sum("balance").alias("open_balance")
+    )
+    return open_now.join(rates, "aging_bucket", "left").select(
+        "aging_bucket",
+        F.col("open_balance").cast(SUM_MONEY).alias("open_balance"),
+        "collection_rate",
+        (F.col("open_balance").cast("double") * F.col("collection_rate")).alias("expected_collections"),
+    )

@@ -389,3 +389,9 @@ def countback_dso_by_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 def receivables_at_month_ends_by_country(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     led = Ledger(spark, root, as_of)
     return history.aging_history(led.records("invoice"), led.customers, led.as_of, by=("country",))
+
+
+def next_month_collections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    snaps = history.receivable_snapshots(led.records("invoice"), led.customers, led.as_of)
+    return history.expected_collections(snaps, led.as_of)
