@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 from ..sources.store import TableStore, folder_fingerprint, path_exists, read_text, work_root, write_text_atomic
 
+MODEL_INPUTS = ["invoice_records", "customer_records", "payment_records", "macro_monthly"]
+"""Landed record sets the models are trained from."""
+
 METADATA_SCHEMA = T.StructType(
     [
         T.StructField("model_name", T.StringType()),
@@ -58,9 +61,15 @@ class ModelStore:
 
     @classmethod
     def for_ledger(cls, spark: SparkSession, landing: str, as_of) -> ModelStore:
-        """The store of a landing folder; models tagged by the landed files' fingerprint and date."""
+        """The store of a landing folder; models tagged by the input files' fingerprint and date.
+
+        Only the record sets the models read are fingerprinted (file names,
+        sizes and times), so unrelated files in the landing folder neither
+        cost a listing nor invalidate saved models.
+        """
         folder = hashlib.sha1(landing.rstrip("/").encode()).hexdigest()[:16]
-        landed = folder_fingerprint(spark, landing)
+        root = landing.rstrip("/")
+        landed = "|".join(folder_fingerprint(spark, f"{root}/{name}.parquet") for name in MODEL_INPUTS)
         tag = hashlib.sha1(f"{as_of}|{landed}".encode()).hexdigest()[:16]
         return cls(spark, f"{work_root(spark)}/ledgerflow/{folder}/models", tag)
 
