@@ -45,7 +45,7 @@ def by_date(df: DataFrame, date_col: str, key: str) -> DataFrame:
 
 def month_rate(payloads: DataFrame, as_of, series: str = "POLICY_RATE") -> DataFrame:
     """The as_of month's rate from its latest valid fetch on or before as_of (0 or 1 row)."""
-    obs = rate_observations(payloads.filter(F.col("series") == series), series)
+    obs = rate_observations(payloads.filter(F.col("series") == series))
     as_of_col = F.lit(as_of).cast("date")
     valid = obs.filter(
         F.col("bank_rate").isNotNull()

@@ -47,25 +47,21 @@ def read_rate_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RATE_PAYLOAD_SCHEMA).parquet(path)
 
 
-def rate_observations(payloads: DataFrame, series: str = "POLICY_RATE") -> DataFrame:
-    """Policy rate of each fetch, dated the first of the fetch month (UTC).
+def rate_observations(payloads: DataFrame, series: str | None = None) -> DataFrame:
+    """Rate of each fetch, dated the first of the fetch month (UTC).
 
-    The rate is the ``v`` of the last observation under ``series`` divided by
-    100, as ``decimal(5,4)``; anything unparsable gives NULL.
+    The rate is the ``v`` of the last observation under the payload's own
+    ``series`` key (or the ``series`` argument) divided by 100, as
+    ``decimal(5,4)``. Observations are parsed as maps, so any series name
+    works; anything unparsable gives NULL.
     """
     obs_schema = T.StructType(
-        [
-            T.StructField(
-                "observations",
-                T.ArrayType(
-                    T.StructType([T.StructField(series, T.StructType([T.StructField("v", T.StringType())]))])
-                ),
-            )
-        ]
+        [T.StructField("observations", T.ArrayType(T.MapType(T.StringType(), T.StringType())))]
     )
     parsed = F.from_json(F.col("body"), obs_schema, {"mode": "PERMISSIVE"})
     last = F.try_element_at(parsed["observations"], F.lit(-1))
-    value = last[series]["v"].try_cast("decimal(12,6)")
+    key = F.lit(series) if series is not None else F.col("series")
+    value = F.get_json_object(F.try_element_at(last, key), "$.v").try_cast("decimal(12,6)")
     rate = (value / F.lit(100)).try_cast("decimal(5,4)")
     return payloads.select(
         "fetch_id",

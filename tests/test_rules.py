@@ -70,7 +70,7 @@ def test_rate_payloads_tolerate_broken_bodies(spark):
         (5, "2025-06-06 10:00:00", '{"observations": []}'),
     ]
     df = spark.createDataFrame(rows, "fetch_id long, fetched_at string, body string").select(
-        "fetch_id", F.to_timestamp("fetched_at").alias("fetched_at"), "body"
+        "fetch_id", F.to_timestamp("fetched_at").alias("fetched_at"), F.lit("POLICY_RATE").alias("series"), "body"
     )
     got = {r["fetch_id"]: r["bank_rate"] for r in rate_observations(df).collect()}
     assert float(got[1]) == 0.0475
