@@ -161,6 +161,13 @@ def fit_trend_models(series: DataFrame, keys: tuple[str, ...], settings: TrendSe
     return prepared.groupBy(*keys).applyInPandas(fit, schema)
 
 
+def short_series(series: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Series left out of fitting: fewer than six months with revenue."""
+    return series.filter(F.col("y").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("months")).filter(
+        F.col("months") < MIN_MONTHS
+    )
+
+
 def predict_trend(params: DataFrame, points: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """yhat, lower and upper for each (keys, ds) of ``points`` whose series has a model."""
     pts = points.select(*keys, "ds", F.unix_date("ds").alias("_day"))

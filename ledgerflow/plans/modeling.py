@@ -323,6 +323,9 @@ def country_forecasts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     """One trend model per customer country (NULL its own series), 12 months ahead."""
     led = Ledger(spark, root, as_of)
     series = features.revenue_series(led.invoices, led.customers, led.macro, by=("country",))
+    skipped = fc.short_series(series, ("country",))
+    # One row per country at most; listed so a missing forecast is explained.
+    log.info("countries without a forecast (under %d months): %s", fc.MIN_MONTHS, [tuple(r) for r in skipped.collect()])
     params = fc.fit_trend_models(series, ("country",))
     months = params.select("country", fc.months_after(led.as_of).alias("ds"))
     pred = fc.predict_trend(params, months, ("country",))

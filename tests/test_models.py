@@ -79,3 +79,32 @@ def test_isolation_forest_flags_planted_outliers(spark):
     flagged = {r["invoice_id"] for r in scores.filter(F.col("score") < cut).collect()}
     assert {f"far{i}" for i in range(10)} <= flagged
     assert 0.04 <= len(flagged) / 2010 <= 0.06
+
+
+def test_saved_models_follow_the_landed_files(spark, tmp_path):
+    import shutil
+
+    from ledgerflow.models.store import ModelStore
+
+    from .conftest import data_dir
+
+    landing = tmp_path / "landing"
+    shutil.copytree(data_dir("sf0.001"), landing)
+    a = ModelStore.for_ledger(spark, str(landing), "2025-06-30")
+    b = ModelStore.for_ledger(spark, str(landing), "2025-06-30")
+    assert a.tag == b.tag and a.root == b.root
+    assert ModelStore.for_ledger(spark, str(landing), "2025-05-31").tag != a.tag
+    extra = spark.read.parquet(str(landing / "invoice_records.parquet")).limit(1)
+    extra.write.mode("append").parquet(str(tmp_path / "more.parquet"))
+    # Newly landed invoices replace the file the models were trained on.
+    shutil.copy(next((tmp_path / "more.parquet").glob("*.parquet")), landing / "invoice_records.parquet")
+    c = ModelStore.for_ledger(spark, str(landing), "2025-06-30")
+    assert c.tag != a.tag and c.root == a.root
+
+
+def test_short_series_are_listed(spark):
+    series = spark.createDataFrame(
+        [("CA", date(2024, m, 1), 1.0) for m in range(1, 4)] + [("US", date(2024, m, 1), 1.0) for m in range(1, 9)],
+        "country string, ds date, y double",
+    )
+    assert [tuple(r) for r in fc.short_series(series, ("country",)).collect()] == [("CA", 3)]
