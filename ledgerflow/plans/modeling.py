@@ -25,6 +25,7 @@ from ..models import forecast as fc
 from ..models import isolation as iso
 from ..models.shapley import feature_contributions, load_trees
 from ..models.store import ModelStore, latest_registry
+from ..sources.store import work_root
 from ..operators import features, insights, macro, marts, risk
 from ..operators.features import ANOMALY_FEATURES, CLASSIFIER_FEATURES
 from .ledger import Ledger
@@ -322,7 +323,9 @@ def forecast_sentences(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 def country_forecasts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One trend model per customer country (NULL its own series), 12 months ahead."""
     led = Ledger(spark, root, as_of)
-    series = features.revenue_series(led.invoices, led.customers, led.macro, by=("country",))
+    work_root(spark)
+    # Countries x months: small, and read twice (the listing and the fit).
+    series = features.revenue_series(led.invoices, led.customers, led.macro, by=("country",)).checkpoint()
     skipped = fc.short_series(series, ("country",))
     # One row per country at most; listed so a missing forecast is explained.
     log.info("countries without a forecast (under %d months): %s", fc.MIN_MONTHS, [tuple(r) for r in skipped.collect()])
