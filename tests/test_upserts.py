@@ -102,3 +102,18 @@ def test_date_filters_reach_the_staged_scan(spark, tmp_path):
     fresh = Ledger(spark, root)
     want = measures.kpis(marts.invoice_detail(fresh.invoices, fresh.customers, fresh.as_of), ["total_revenue"], slicers=measures.Slicers(start=d(2024, 1, 1), end=d(2024, 12, 31)))
     assert sliced.first()[0] == want.first()[0]
+
+
+def test_report_functions_read_a_given_store(spark, tmp_path):
+    from ledgerflow.plans import jobs, reports
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    store = TableStore(spark, str(tmp_path / "wh"))
+    jobs.run_ingest(spark, root, store=store)
+    a = sorted(map(tuple, reports.receivables_by_bucket(spark, root).collect()))
+    b = sorted(map(tuple, reports.receivables_by_bucket(spark, root, staged=store).collect()))
+    assert a == b
+    files = reports.receivables_by_bucket(spark, root, staged=store).inputFiles()
+    assert files and all("/wh/stg_" in f for f in files), files
