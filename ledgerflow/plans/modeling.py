@@ -1,9 +1,10 @@
 """Model jobs over a landing folder: train, score, forecast and flag.
 
 Models are saved to a :class:`ModelStore` under the session's shared folder,
-keyed by landing folder and ``as_of``; a scoring query loads the saved model
-and trains it first only when none exists, so the weekly training and the
-daily scoring can run as separate jobs.
+tagged by ``as_of`` and a fingerprint of the landed files they are trained
+from; a scoring query loads the saved model and trains it first only when
+none exists for that data, so the weekly training and the daily scoring can
+run as separate jobs. Metadata and the registry persist across runs.
 """
 
 from __future__ import annotations
