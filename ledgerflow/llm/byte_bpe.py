@@ -52,7 +52,7 @@ class Transducer:
     #: The root of the trie of tokens, and what stands for "no token before".
     ROOT, START = 0, 1 << 30
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
         self.ranks, self.max_states = ranks, max_states
         self.spelling = {rank: token for token, rank in ranks.items()}
         self.child: dict[int, int] = {}
@@ -98,7 +98,7 @@ class Transducer:
     def _may_follow(self, left: int, right: int) -> bool:
         known = self._pairs.get(left << 32 | right)
         if known is None:
-            if len(self._pairs) > 5 * self.max_states:
+            if len(self._pairs) > self.max_states:
                 self._pairs.clear()
             tokens = [right] if left == self.START else [left, right]
             known = self._pairs[left << 32 | right] = self._merged(b"".join([self.spelling[t] for t in tokens])) == tokens
@@ -162,6 +162,10 @@ class _EncodedChunks(dict):
         self.transducer, self.find = transducer, regex.compile(pattern).findall
 
     def __missing__(self, chunk: str) -> bytes:
+        if len(chunk) > 2 and chunk[-1] in ".,;:!?" and chunk[1:-1].isalpha() and chunk[0] == " ":
+            # A word and its mark never share a token; the word alone is likely known.
+            packed = self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
+            return packed
         ids = [i for piece in self.find(chunk) for i in self.transducer.encode(piece.encode())]
         packed = pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= 64:
@@ -172,7 +176,7 @@ class _EncodedChunks(dict):
 class Encoder:
     """Whole texts to ids, packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_chunks: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_chunks: int = 500_000):
         self.chunks, self.max_chunks = _EncodedChunks(Transducer(ranks), pattern), max_chunks
 
     def encode(self, text: str | None) -> bytes:
@@ -234,6 +238,28 @@ def encode_column(spark: SparkSession, text: Column | str, ranks_file: bytes, pa
     return F.pandas_udf(encode, "binary")(text)
 
 
+def round_trip_column(spark: SparkSession, text: Column | str, ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of a text's packed ``ids`` and the ``text`` they decode to, to check a vocabulary in one pass."""
+    shared = spark.sparkContext.broadcast({"file": ranks_file})
+
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        kept = shared.value
+        if pattern not in kept:
+            kept[pattern] = Encoder(read_ranks(kept["file"]), pattern)
+        encoder = kept[pattern]
+        gc.disable()  # as in encode_column
+        try:
+            for texts in batches:
+                for start in range(0, len(texts), 1_000):
+                    packed = [encoder.encode(t) for t in texts.iloc[start : start + 1_000]]
+                    yield pd.DataFrame({"ids": packed, "text": [decode_packed(p, encoder.chunks.transducer.spelling) for p in packed]})
+        finally:
+            gc.enable()
+
+    convert.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(convert, "ids binary, text string")(text)
+
+
 def decode_column(spark: SparkSession, ids: Column | str, ranks_file: bytes) -> Column:
     """Text of packed token ids; null gives the empty text, ids outside the vocabulary fail the task."""
     shared = spark.sparkContext.broadcast({"file": ranks_file})

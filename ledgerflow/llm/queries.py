@@ -44,14 +44,16 @@ def text_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and the text they decode to."""
-    vocabulary = vocabulary_file("byte_bpe_50k.tiktoken")
-    ids = table(spark, sf_dir, "documents").select("doc_id", byte_bpe.encode_column(spark, "text", vocabulary).alias("ids"))
-    both = ids.select("doc_id", "ids", byte_bpe.decode_column(spark, "ids", vocabulary).alias("decoded"))
-    return both.select(
-        "doc_id",
-        F.expr("octet_length(ids) div 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    both = byte_bpe.round_trip_column(spark, "text", vocabulary_file("byte_bpe_50k.tiktoken"))
+    return (
+        table(spark, sf_dir, "documents")
+        .select("doc_id", both.alias("both"))
+        .select(
+            "doc_id",
+            F.expr("octet_length(both.ids) div 4").alias("n_tokens"),
+            F.sha2("both.ids", 256).alias("ids_sha256"),
+            F.sha2(F.col("both.text").cast("binary"), 256).alias("decoded_sha256"),
+        )
     )
 
 

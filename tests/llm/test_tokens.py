@@ -41,6 +41,8 @@ def test_byte_bpe_equals_the_library_and_decodes_back(spark, texts):
     for i, text, _ in rows:
         assert np.frombuffer(found[i].packed, "<u4").tolist() == library.encode_ordinary(text or "")
         assert found[i].back == (text or "")
+    both = df.select("doc_id", byte_bpe.round_trip_column(spark, "text", ranks).alias("both")).collect()
+    assert {r.doc_id: (r.both.ids, r.both.text) for r in both} == {i: (r.packed, r.back) for i, r in found.items()}
 
 
 def test_few_states_give_the_same_ids():
