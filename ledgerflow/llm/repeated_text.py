@@ -198,7 +198,7 @@ def _sorted_spans(rows: DataFrame, length: int) -> DataFrame:
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Strings of ``length`` bytes that start more than once in the texts, as (key, start, stop); spans may overlap.
 
-    ``texts`` has a unique ``key`` and the ``text`` as binary.
+    ``texts`` has a unique ``key``, the ``text`` as binary, and ``carried`` with anything else.
     """
     anchors = find_anchors(texts, length)
     often = anchors.groupBy("piece").agg(F.count("*").alias("n")).filter("n > 1").select("piece")
@@ -219,7 +219,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = ["key", "start", "count", "piece", "split", "around_text"]
         for batch in batches:
-            for key, text, runs in zip(batch.column(0), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            for key, text, runs in zip(batch.column(0), batch.column(1), batch.column("runs").to_pylist(), strict=True):
                 data = text.as_buffer().to_pybytes()
                 rows = []
                 for run in runs:
@@ -239,7 +239,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     parts = (
         texts.join(by_text, F.col("key") == F.col("owner"))
-        .select("key", "text", "runs")
+        .select("key", "text", "carried", "runs")
         .mapInArrow(cut, f"key {kind}, start long, count int, piece long, split int, around_text binary")
     )
     return whole.unionByName(_sorted_spans(parts, length))
@@ -255,17 +255,19 @@ def remove_repeats(
     as given. Returns ``key``, ``kept`` (binary: what is left, joined; cuts can
     fall inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``
     (unbroken removed runs), and after them the columns named in ``carry``.
-    Keys must be unique.
+    Keys must be unique; rows without a key are left out.
     """
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     rows = documents.select(F.col(key).alias("key"), content.alias("text"), F.struct(F.lit(0), *carry).alias("carried"))
-    spans = repeated_spans(rows.select("key", "text"), length).groupBy(F.col("key").alias("marked")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    # Both joins of the texts below then read the same shuffled copy of them.
+    rows = rows.filter("key IS NOT NULL")
+    spans = repeated_spans(rows, length).groupBy(F.col("key").alias("marked")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     schema = rows.select("key", "carried").schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, runs = [], [], []
-            for data, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for data, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 parts, at, count = [], 0, 0
                 for span in sorted(spans or (), key=lambda s: s["start"]):
                     if span["start"] > at or not count:
@@ -278,7 +280,7 @@ def remove_repeats(
                 runs.append(count)
             sizes = pa.array([len(k) + r for k, r in zip(kept, removed, strict=True)], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(3), pa.array(kept, pa.binary()), sizes, pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+                [batch.column(0), batch.column("carried"), pa.array(kept, pa.binary()), sizes, pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
                 ["key", "carried", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
