@@ -17,12 +17,16 @@ def whole_dollars(value: Column) -> Column:
     return F.concat(sign, F.format_number(F.abs(r), 0))
 
 
+def percent(share: Column) -> Column:
+    """A share in percent as a decimal: as a double, 0.145 times 100 falls just short of 14.5."""
+    return share.cast("decimal(28,12)") * 100
+
+
 def whole_percent(share: Column) -> Column:
     """A share as a whole percentage, half up, without the sign: 0.375 gives '38'."""
-    return F.round(F.coalesce(share, F.lit(0.0)).cast("double") * 100, 0).cast("bigint").cast("string")
+    return F.round(percent(F.coalesce(share, F.lit(0.0))), 0).cast("bigint").cast("string")
 
 
 def one_decimal_percent(share: Column) -> Column:
     """A share as a percentage with one decimal and a '%' sign: 0.1234 gives '12.3%'."""
-    pct = F.round(share.cast("double") * 100, 1)
-    return F.concat(F.format_string("%.1f", pct), F.lit("%"))
+    return F.concat(F.round(percent(share), 1).cast("decimal(28,1)").cast("string"), F.lit("%"))

@@ -5,8 +5,9 @@ with changepoints spread over the first 80% of the history, whose slope
 changes are shrunk towards zero (prior scale 0.10), plus a Fourier series for
 yearly seasonality. It is fitted by penalised least squares on the series
 scaled by its largest absolute value. Monthly data supports at most six
-yearly harmonics. Intervals are residual-based: the 80% band is
-yhat +/- 1.2816 sigma, widening with the horizon.
+yearly harmonics, and series under two years get none. The 80% band holds
+both the error of a single month and that of the fit, which grows with the
+horizon and is larger for short series.
 
 Every series is one task of a grouped ``applyInPandas``, so a table of many
 series (per country, per customer) fits in parallel and only the small
@@ -20,6 +21,7 @@ from __future__ import annotations
 import sys
 
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,6 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_MONTHS = 6
-Z_80 = 1.2815515655446004  # two-sided 80% normal quantile
 MACRO_FEATURES = ["bank_rate", "cpi", "sector_index"]
 YEAR_DAYS = 365.25
 
@@ -47,6 +48,8 @@ class TrendSettings:
     max_changepoints: int = 25
     yearly_order: int = 6
     seasonality_prior: float = 10.0
+    #: Series shorter than this have their slope held back, the more the shorter they are.
+    full_trend_months: int = 24
 
 
 PARAM_FIELDS = [
@@ -57,6 +60,8 @@ PARAM_FIELDS = [
     T.StructField("beta", T.ArrayType(T.DoubleType())),
     T.StructField("order", T.IntegerType()),
     T.StructField("sigma", T.DoubleType()),
+    T.StructField("free_months", T.DoubleType()),
+    T.StructField("spread", T.ArrayType(T.DoubleType())),
     T.StructField("months", T.IntegerType()),
     T.StructField("mean_y", T.DoubleType()),
     T.StructField("r2", T.DoubleType()),
@@ -80,16 +85,19 @@ def fit_series(days: np.ndarray, y: np.ndarray, s: TrendSettings = TrendSettings
     n = len(y)
     first, span = float(days[0]), float(max(days[-1] - days[0], 1.0))
     t = (days - first) / span
-    n_cp = min(s.max_changepoints, max(int(np.floor(s.changepoint_range * n)) - 1, 0))
+    n_cp = min(s.max_changepoints, max(int(np.floor(s.changepoint_range * n)) - 1, 0)) if n >= s.full_trend_months else 0
     cps = np.linspace(0, s.changepoint_range, n_cp + 2)[1:-1] if n_cp > 0 else np.array([])
     cps = np.array([t[np.argmin(np.abs(t - c))] for c in cps]) if len(cps) else cps
-    order = int(min(s.yearly_order, max((n - 2) // 4, 0)))
+    # A yearly pattern shows only once it repeats.
+    order = int(min(s.yearly_order, n // 8)) if n >= s.full_trend_months else 0
     scale = float(np.max(np.abs(y))) or 1.0
     x = _design(days, first, span, cps, order)
     ys = y / scale
-    # Penalties: none on level and slope, Laplace-like shrinkage of slope
-    # changes (ridge with scale = prior), weak shrinkage of seasonality.
+    # Penalties: none on the level, and on the slope only for short series;
+    # shrinkage of slope changes (ridge with scale = prior) and a weak one of
+    # the seasonality.
     pen = np.zeros(x.shape[1])
+    pen[1] = max(s.full_trend_months / n - 1.0, 0.0)
     pen[2 : 2 + len(cps)] = 1.0 / s.changepoint_prior
     pen[2 + len(cps) :] = 1.0 / s.seasonality_prior
     xa = np.vstack([x, np.diag(pen)])
@@ -97,8 +105,11 @@ def fit_series(days: np.ndarray, y: np.ndarray, s: TrendSettings = TrendSettings
     beta, *_ = np.linalg.lstsq(xa, ya, rcond=None)
     fitted = x @ beta * scale
     resid = y - fitted
-    dof = max(n - 1, 1)
-    sigma = float(np.sqrt(np.sum(resid**2) / dof))
+    # The penalised fit uses as many terms as its hat matrix has trace; what is
+    # left of the months says how large the errors are.
+    inverse = np.linalg.pinv(x.T @ x + np.diag(pen**2))
+    free = max(n - float(np.trace(x @ inverse @ x.T)), 1.0)
+    sigma = float(np.sqrt(np.sum(resid**2) / free))
     ss_tot = float(np.sum((y - y.mean()) ** 2))
     r2 = 1.0 - float(np.sum(resid**2)) / ss_tot if ss_tot > 0 else 0.0
     return {
@@ -109,19 +120,30 @@ def fit_series(days: np.ndarray, y: np.ndarray, s: TrendSettings = TrendSettings
         "beta": [float(b) for b in beta],
         "order": order,
         "sigma": sigma,
+        "free_months": free,
+        "spread": [float(v) for v in inverse.ravel()],
         "months": n,
         "mean_y": float(y.mean()),
         "r2": max(r2, 0.0),
     }
 
 
-def predict_series(params: dict, days: np.ndarray, last_day: float | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fitted value and 80% band at the given epoch days."""
+def normal_to_t(z: float, freedom: float) -> float:
+    """Quantile of Student's t from that of the normal distribution (Cornish-Fisher expansion)."""
+    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
+
+
+def predict_series(params: dict, days: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fitted value and 80% band at the given epoch days.
+
+    The band holds the error of a single month and that of the fit itself,
+    which grows beyond the months the model has seen.
+    """
     x = _design(days.astype(float), params["first_day"], params["span_days"], np.array(params["changepoints"]), params["order"])
     yhat = x @ np.array(params["beta"]) * params["y_scale"]
-    end = params["first_day"] + params["span_days"] if last_day is None else last_day
-    ahead = np.maximum((days - end) / 30.4375, 0.0)
-    half = Z_80 * params["sigma"] * np.sqrt(1.0 + ahead / max(params["months"], 1))
+    spread = np.array(params["spread"]).reshape(x.shape[1], -1)
+    of_fit = np.maximum(np.einsum("ij,jk,ik->i", x, spread, x), 0.0)
+    half = normal_to_t(NormalDist().inv_cdf(0.9), params["free_months"]) * params["sigma"] * np.sqrt(1.0 + of_fit)
     return yhat, yhat - half, yhat + half
 
 

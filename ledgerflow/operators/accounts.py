@@ -24,8 +24,8 @@ class LoadedAccounts:
 
 
 def _clean(col: str) -> Column:
-    """Trimmed text; an empty result is NULL."""
-    t = F.trim(F.col(col))
+    """Text without surrounding white space of any kind; an empty result is NULL."""
+    t = F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 

@@ -89,7 +89,8 @@ def collections_effectiveness(snapshots: DataFrame, detail: DataFrame) -> DataFr
     Opening receivables are the previous month end's closing ones (the
     calendar month before, found by a range frame on a month index). Every
     input here is one row per month, so the window is bounded by the
-    calendar.
+    calendar. Months after the last month end with a snapshot are still open
+    and are left out.
     """
     ends = snapshots.groupBy("month_end").agg(
         F.sum("total_balance").alias("closing"),
@@ -99,6 +100,7 @@ def collections_effectiveness(snapshots: DataFrame, detail: DataFrame) -> DataFr
     months = ends.join(billed, "month_end", "full_outer").withColumn(
         "_idx", F.year("month_end") * 12 + F.month("month_end")
     )
+    months = months.filter(F.col("month_end") <= ends.agg(F.max("month_end")).scalar())
     prev = Window.orderBy("_idx").rangeBetween(-1, -1)
     t = months.withColumn("opening", F.sum("closing").over(prev))
     inflow = blank_add(F.col("opening"), F.col("billed"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.nulls import ratio
 from ..functions.rules import aging_bucket, days_past_due, month_start
+from ..functions.text import whole_percent
 from ..sources.store import work_root
 
 SUM_MONEY = "decimal(28,2)"
@@ -163,9 +164,8 @@ def ar_concentration(aging: DataFrame, n: int = 8, name_col: str = "customer_nam
     total = aging.agg(F.sum("balance")).scalar()
     agg = top.withColumn("total_balance", total.cast(SUM_MONEY))
     share = ratio(F.col("top8_balance"), F.col("total_balance"))
-    pct = F.round(F.coalesce(F.col("concentration"), F.lit(0.0)) * 100, 0).cast("bigint")
     return agg.withColumn("concentration", share).withColumn(
-        "insight", F.concat(F.lit(f"Top {n} customers hold "), pct.cast("string"), F.lit("% of total AR"))
+        "insight", F.concat(F.lit(f"Top {n} customers hold "), whole_percent(F.col("concentration")), F.lit("% of total AR"))
     )
 
 

@@ -55,16 +55,20 @@ def month_rate(payloads: DataFrame, as_of, series: str = "POLICY_RATE") -> DataF
     return macro.latest_rate_per_month(valid)
 
 
-def upsert_macro(spark: SparkSession, store: TableStore, target_default: DataFrame, source: DataFrame, loaded_at=None) -> DataFrame:
-    """Merge ``source`` rates into the stored macro table as a new version.
+def upsert_macro(spark: SparkSession, store: TableStore, landed: DataFrame, source: DataFrame, loaded_at=None) -> DataFrame:
+    """Lay the policy rates of this run and of earlier ones over the landed macro table.
 
-    The first run starts from ``target_default``; later runs from the stored
-    table. The merge reads the current version and writes a new one, never
-    the path it reads.
+    The rates are kept in a table of their own, so months and indicators that
+    land later appear on the next run. Both tables switch together.
     """
-    target = store.read("macro_indicators") if store.exists("macro_indicators") else target_default
-    merged = macro.merge_keep_existing(target, source, loaded_at=loaded_at)
-    store.replace("macro_indicators", merged)
+    rates = source.select("indicator_date", "bank_rate")
+    if store.exists("policy_rates"):
+        saved = store.read("policy_rates").withColumnRenamed("bank_rate", "_saved")
+        rates = rates.join(saved, "indicator_date", "full_outer").select(
+            "indicator_date", F.coalesce("bank_rate", "_saved").alias("bank_rate")
+        )
+    merged = macro.merge_keep_existing(landed, rates, loaded_at=loaded_at)
+    store.replace_many({"policy_rates": rates, "macro_indicators": merged})
     return store.read("macro_indicators")
 
 
@@ -73,8 +77,9 @@ def run_ingest(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF, store: Ta
 
     All three entity tables are written as new versions and switched
     together only after every one is checked (no duplicate keys); an empty
-    entity keeps its old table. A failure of the rate step is logged and
-    reported as 0 rows.
+    entity keeps its old table. What staging rejects is written beside them,
+    with reasons, and switches with them. A failure of the rate step is logged
+    and reported as 0 rows.
     """
     start = time.monotonic()
     store = store or warehouse(spark, landing)
@@ -95,7 +100,13 @@ def run_ingest(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF, store: Ta
 
         return check
 
-    counts = store.replace_many(frames, {name: unique(name, key) for name, key in ENTITY_TABLES.items()})
+    rejected = {
+        "quarantine_customers": led.staged_customers.quarantine,
+        "quarantine_invoices": led.staged_invoices.quarantine,
+        "quarantine_payments": led.staged_payments.quarantine,
+    }
+    checks = {name: unique(name, key) for name, key in ENTITY_TABLES.items()}
+    counts = store.replace_many(frames | rejected, checks, may_be_empty=tuple(rejected))
     try:
         source = month_rate(led.rate_payloads, led.as_of)
         merged_rows = source.count()

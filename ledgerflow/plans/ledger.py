@@ -80,6 +80,9 @@ class Ledger:
 
     @property
     def macro(self) -> DataFrame:
+        stored = self._stored("macro_indicators")
+        if stored is not None:
+            return stored
         return macro_source.read_macro(self.spark, f"{self.root}/macro_monthly.parquet")
 
     @property

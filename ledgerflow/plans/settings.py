@@ -27,7 +27,7 @@ def landed_bytes(spark: SparkSession, root: str) -> int:
 def sized_settings(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
     """Settings for a job over ``input_bytes`` of landed data on ``cores`` cores."""
     by_size = math.ceil(input_bytes / target_bytes)
-    partitions = max(cores, min(by_size, 100_000))
+    partitions = max(cores, by_size)
     # Round up to a multiple of the cores so the last wave is full.
     partitions = int(math.ceil(partitions / cores) * cores)
     return {

@@ -1,12 +1,12 @@
 """A folder of Parquet tables that are replaced by switching versions.
 
 Plain Parquet has no transactions, so a table is a set of immutable version
-folders plus a small pointer file naming the current one. A write lands in a
-new version folder and only then moves the pointer, so readers see either the
-old or the new table, never a half-written one, and a plan that reads the
-current version can safely produce the next one. A group of tables can switch
-together through one manifest, which is how the ingest job writes all three
-entity tables or none.
+folders, and one small manifest for the whole store names the current version
+of every table. A write lands in new version folders and only then replaces
+the manifest, in one rename. Readers see either the old tables or the new
+ones, never a half-written or half-switched group, and a plan that reads the
+current version can safely produce the next one. One job writes to a store at
+a time.
 
 The store lives under a shared folder (on a cluster, the one
 ``spark.checkpoint.dir`` names); see :func:`work_root`.
@@ -55,6 +55,9 @@ def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getUri().getScheme() == "file":
+        # Without separate checksum files, which cannot switch in the same rename.
+        fs = fs.getRawFileSystem()
     return fs, hpath, jvm
 
 
@@ -76,7 +79,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file under a temporary name, then rename it into place."""
+    """Write a small file under a temporary name, then rename it over the old one.
+
+    A stop at any point leaves the old file or the new one.
+    """
     fs, hpath, jvm = _hadoop_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
@@ -84,9 +90,15 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if fs.getUri().getScheme() == "file":
+        if not fs.rename(tmp, hpath):
+            raise OSError(f"cannot replace {path}")
+        return
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(tmp, hpath, options)
 
 
 def folder_fingerprint(spark: SparkSession, path: str) -> str:
@@ -124,12 +136,13 @@ class TableStore:
     spark: SparkSession
     root: str
 
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{name}/_CURRENT"
+    def manifest(self) -> dict[str, str]:
+        """The current version of every table."""
+        text = read_text(self.spark, f"{self.root}/_MANIFEST.json")
+        return json.loads(text) if text else {}
 
     def current_version(self, name: str) -> str | None:
-        text = read_text(self.spark, self._pointer(name))
-        return text.strip() if text else None
+        return self.manifest().get(name)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -150,16 +163,8 @@ class TableStore:
         return version
 
     def switch(self, versions: dict[str, str]) -> None:
-        """Make staged versions current.
-
-        Each pointer is replaced by an atomic rename. For several tables the
-        manifest of the whole group is written first, so a reader that
-        follows the manifest sees all new versions or all old ones.
-        """
-        if len(versions) > 1:
-            write_text_atomic(self.spark, f"{self.root}/_MANIFEST.json", json.dumps(versions, sort_keys=True))
-        for name, version in versions.items():
-            write_text_atomic(self.spark, self._pointer(name), version)
+        """Make staged versions current, all at once; other tables keep theirs."""
+        write_text_atomic(self.spark, f"{self.root}/_MANIFEST.json", json.dumps(self.manifest() | versions, sort_keys=True))
 
     def replace(self, name: str, df: DataFrame, mode: str = "overwrite") -> int:
         """Full refresh of one table (or ``mode='append'``); returns the rows written.
@@ -178,13 +183,14 @@ class TableStore:
             raise ValueError(f"unknown mode {mode!r}")
         return self.replace_many({name: df})[name]
 
-    def replace_many(self, frames: dict[str, DataFrame], checks: dict | None = None) -> dict[str, int]:
+    def replace_many(self, frames: dict[str, DataFrame], checks: dict | None = None, may_be_empty: tuple[str, ...] = ()) -> dict[str, int]:
         """Replace several tables together: all switch, or none does.
 
-        Every frame is written as a new version before any pointer moves.
+        Every frame is written as a new version before the manifest changes.
         ``checks`` maps a table name to a function that inspects the written
         version (a cheap scan of the new files) and raises to abort the whole
-        group. A frame with no rows keeps its old table (and reports 0).
+        group. A frame with no rows keeps its old table (and reports 0), unless
+        it is named in ``may_be_empty``.
         """
         staged: dict[str, str] = {}
         counts: dict[str, int] = {}
@@ -195,7 +201,7 @@ class TableStore:
                 checks[name](written)
             rows = written.count()
             counts[name] = rows
-            if rows > 0:
+            if rows > 0 or name in may_be_empty:
                 staged[name] = version
         if staged:
             self.switch(staged)

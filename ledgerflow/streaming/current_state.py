@@ -54,6 +54,17 @@ class CurrentState:
         commit = self.last_commit()
         if commit and tag <= commit["tag"]:
             return self.read()
+        return self._fold(landed, tag, commit, derive)
+
+    def merge_late(self, landed: DataFrame) -> None:
+        """Fold in rows of batches that are already committed, if the state lacks their versions."""
+        commit, state = self.last_commit(), self.read()
+        known = state.select(F.col("Id").alias("_known"), F.col("_v").alias("_known_v"))
+        fresh = landed.join(known, (F.col("Id") == F.col("_known")) & (F.col("_known_v") >= sync_version()), "left_anti")
+        if not fresh.isEmpty():
+            self._fold(fresh, commit["tag"], commit)
+
+    def _fold(self, landed: DataFrame, tag, commit: dict, derive=None) -> DataFrame:
         incoming = current_versions(landed).withColumn("_v", sync_version())
         state = self.read()
         if state is None:

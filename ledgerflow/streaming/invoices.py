@@ -3,8 +3,9 @@
 Two jobs share one merge (:class:`CurrentState`):
 
 - :func:`incremental_invoice_upsert` processes landed records in batches cut
-  at ``extracted_at`` boundaries, in order, recording the last committed
-  boundary so a stopped run resumes after it and a replayed batch is a no-op;
+  at ``extracted_at`` boundaries, in order, and records the newest landing time
+  it has merged. A later run resumes there, and first takes in records that
+  landed since with an older time;
 - :func:`stream_invoice_changes` reads the records as a Structured Streaming
   source and merges every micro-batch in ``foreachBatch`` with its batch id
   as the commit tag; the stream checkpoint and the tag make restarts exactly
@@ -61,23 +62,25 @@ def incremental_invoice_upsert(
 ) -> DataFrame:
     """Merge landed records batch by batch: rows with ``prev < extracted_at <= boundary``.
 
-    Batches at or before the last committed boundary are skipped, so calling
-    again resumes where a stopped run left off. ``stop_after`` ends the run
-    after that many committed batches (to exercise restarts).
+    The last committed time is that of the newest merged record, never a later
+    one. A run that finds such a time first merges the records up to it whose
+    version the state lacks, however late they came in. ``stop_after`` ends the
+    run after that many committed batches (to exercise restarts).
     """
-    state = CurrentState(spark, store, "invoice_current")
+    state = CurrentState(spark, store, "invoice_versions")
+    landed = F.unix_micros("extracted_at")
+    prev = (state.last_commit() or {}).get("tag")
+    if prev is not None:
+        state.merge_late(records.filter(landed <= prev))
+    newest = records.agg(F.max(landed)).first()[0]
+    ends = sorted({min(int(b.timestamp() * 1_000_000), newest) for b in boundaries}) if newest is not None else []
     done = 0
-    prev = None
-    for b in sorted(boundaries):
-        tag = b.isoformat()
-        batch = records.filter(F.col("extracted_at") <= F.lit(b))
-        if prev is not None:
-            batch = batch.filter(F.col("extracted_at") > F.lit(prev))
-        prev = b
-        commit = state.last_commit()
-        if commit and tag <= commit["tag"]:
+    for end in ends:
+        if prev is not None and end <= prev:
             continue
-        state.merge(batch, tag)
+        batch = records.filter(landed <= end)
+        state.merge(batch if prev is None else batch.filter(landed > prev), end)
+        prev = end
         done += 1
         if stop_after is not None and done >= stop_after:
             break

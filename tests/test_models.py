@@ -89,7 +89,9 @@ def test_saved_models_follow_the_landed_files(spark, tmp_path):
     from .conftest import data_dir
 
     landing = tmp_path / "landing"
-    shutil.copytree(data_dir("sf0.001"), landing)
+    landing.mkdir()
+    for name in ("customer_records", "invoice_records", "payment_records", "macro_monthly", "rate_payloads", "account_map"):
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", landing / f"{name}.parquet")
     a = ModelStore.for_ledger(spark, str(landing), "2025-06-30")
     b = ModelStore.for_ledger(spark, str(landing), "2025-06-30")
     assert a.tag == b.tag and a.root == b.root
