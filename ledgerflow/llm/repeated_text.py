@@ -26,7 +26,7 @@ from .files import new_folder
 from .suffixes import repeated_starts
 
 #: Bytes of text that are worked on at a time; a longer text is cut with overlap.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 #: Surroundings of one anchor piece that one bucket holds; more are split by their distance to the anchor.
 BUCKET_ROWS = 20_000
 _BASE = 0x9E3779B97F4A7C15
