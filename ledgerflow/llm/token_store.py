@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from itertools import accumulate
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -149,9 +150,10 @@ def write_store(
         if "ids" not in kept:
             tokenizer = Tokenizer.from_str(kept["file"].decode())
             kept["dtype"] = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+            letter = "H" if kept["dtype"].itemsize == 2 else "I"
             kept["ids"] = ChunkResults(
                 lambda chunks: [
-                    np.array(e.ids, kept["dtype"]).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+                    pack(f"<{len(ids)}{letter}", *ids) for ids in (e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
                 ]
             )
         dtype = kept["dtype"]
