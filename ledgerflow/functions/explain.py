@@ -24,19 +24,11 @@ RISK_FACTOR_PHRASES = {
 }
 
 
-def top_feature_index(contributions: Column, n_features: int) -> Column:
-    """0-based index of the largest absolute contribution; the later feature wins ties."""
-    start = F.struct(F.lit(-1).alias("i"), F.lit(-1.0).alias("a"))
-
-    def step(acc, i):
-        a = F.abs(contributions[i])
-        return F.when(a >= acc["a"], F.struct(i.alias("i"), a.alias("a"))).otherwise(acc)
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(n_features - 1)), start, step)["i"]
-
-
-def feature_name(index: Column, names: list[str]) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in names]), index + 1)
+def top_features(contributions: Column, names: list[str], n: int = 1) -> Column:
+    """Names of the ``n`` features with the largest absolute contributions, largest first; the later one wins ties."""
+    sizes = F.transform(contributions, lambda value, place: F.struct(F.abs(value).alias("size"), place.alias("place")))
+    known = F.array(*[F.lit(name) for name in names])
+    return F.transform(F.slice(F.sort_array(sizes, asc=False), 1, n), lambda top: F.element_at(known, top["place"] + 1))
 
 
 def risk_factor_phrase(feature: Column) -> Column:

@@ -20,6 +20,7 @@ FALSE_WORDS = ["false", "0"]
 @dataclass
 class LoadedAccounts:
     rows: DataFrame
+    #: One row per rejected row and failed check.
     rejected: DataFrame
 
 
@@ -62,13 +63,12 @@ def load_account_map(export: DataFrame) -> LoadedAccounts:
     )
     dup = typed.groupBy("gl_account").agg(F.count(F.lit(1)).alias("_n"))
     checked = typed.join(dup, "gl_account", "left")
-    reasons = [F.when(F.col("_n") > 1, F.lit("duplicate_gl_account")), F.when(F.col("gl_account").isNull(), F.lit("missing_gl_account"))]
-    reasons += [F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in REQUIRED]
-    reasons += [F.when(F.col(c).isNull(), F.lit(f"bad_{c}")) for c in BOOLEAN_FLAGS]
-    checked = checked.withColumn("_reasons", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
+    missing = F.exists(F.array(*[F.col(c).isNull() for c in ["gl_account", *REQUIRED, *BOOLEAN_FLAGS]]), lambda gap: gap)
+    reasons = F.array(F.when(F.col("_n") > 1, F.lit("duplicate_account")), F.when(missing, F.lit("missing_value")))
+    checked = checked.withColumn("_reasons", F.array_compact(reasons))
     rows = checked.filter(F.size("_reasons") == 0).select(*ACCOUNT_COLUMNS)
     rejected = checked.filter(F.size("_reasons") > 0).select(
-        "gl_account", "account_name", F.array_join("_reasons", ",").alias("reason")
+        "gl_account", "account_name", F.explode("_reasons").alias("reason")
     )
     return LoadedAccounts(rows, rejected)
 

@@ -6,6 +6,9 @@ expression evaluated next to the measures it reads.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import ge, le, lt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +65,37 @@ def collection_efficiency_insight(c: str = "collection_efficiency") -> Column:
     )
 
 
+#: Each banded measure: how it compares with its bounds, and the bounds of 'good' and 'watch'.
+LEVELS = {
+    "collection_rate": (ge, 0.85, 0.70),
+    "collection_efficiency": (ge, 0.85, 0.70),
+    "gross_margin_proxy": (ge, 0.50, 0.35),
+    "model_accuracy": (ge, 0.80, 0.65),
+    "dso": (le, 45.0, 60.0),
+    "overdue_rate": (le, 0.10, 0.20),
+    "value_at_risk_pct": (lt, 0.10, 0.20),
+}
+
+
+def level(measure: str) -> Column:
+    """'good', 'watch' or 'bad' for a measure's column; NULL counts as 0."""
+    holds, good, watch = LEVELS[measure]
+    v = _z(measure)
+    return F.when(holds(v, F.lit(good)), "good").when(holds(v, F.lit(watch)), "watch").otherwise("bad")
+
+
+def scorecard(*cards: DataFrame) -> DataFrame:
+    """One row per banded measure in the one-row ``cards``: its value and level."""
+    rows = [
+        card.select(F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"), level(m).alias("level"))
+            for m in card.columns if m in LEVELS
+        ])))
+        for card in cards
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def kpi_insights(kpis: DataFrame) -> DataFrame:
     return kpis.select(
         collection_rate_insight().alias("collection_rate_insight"),

@@ -190,9 +190,9 @@ def revenue_quarter_trends(facts: DataFrame) -> DataFrame:
     )
 
 
-def revenue_daily_to_date(facts: DataFrame) -> DataFrame:
-    """Daily revenue with running month-, quarter- and year-to-date totals."""
-    t = period_totals(facts, "day", {"revenue": F.sum("amount")})
+def _daily_to_date(facts: DataFrame, value: Column, name: str, short: str) -> DataFrame:
+    """A daily sum as ``name``, with running month-, quarter- and year-to-date totals."""
+    t = period_totals(facts, "day", {name: value})
 
     def running(*parts: Column) -> Window:
         return Window.partitionBy(*parts).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
@@ -200,13 +200,23 @@ def revenue_daily_to_date(facts: DataFrame) -> DataFrame:
     y, q, m = F.year("period"), F.quarter("period"), F.month("period")
     return t.select(
         F.col("period").alias("day"),
-        F.col("revenue").cast(SUM_MONEY).alias("revenue"),
-        _sum_over("revenue", running(y, m)).cast(SUM_MONEY).alias("revenue_mtd"),
-        _sum_over("revenue", running(y, q)).cast(SUM_MONEY).alias("revenue_qtd"),
-        _sum_over("revenue", running(y)).cast(SUM_MONEY).alias("revenue_ytd"),
+        F.col(name).cast(SUM_MONEY).alias(name),
+        _sum_over(name, running(y, m)).cast(SUM_MONEY).alias(f"{short}_mtd"),
+        _sum_over(name, running(y, q)).cast(SUM_MONEY).alias(f"{short}_qtd"),
+        _sum_over(name, running(y)).cast(SUM_MONEY).alias(f"{short}_ytd"),
     )
 
 
+def revenue_daily_to_date(facts: DataFrame) -> DataFrame:
+    """Daily revenue with its totals to date."""
+    return _daily_to_date(facts, F.sum("amount"), "revenue", "revenue")
+
+
+def ar_daily_to_date(facts: DataFrame) -> DataFrame:
+    """Today's open balance by invoice day, with its totals to date."""
+    return _daily_to_date(facts, F.sum(F.when(F.col("balance") > 0, F.col("balance"))), "outstanding_ar", "ar")
+
+
 def revenue_prior_year_daily(facts: DataFrame) -> DataFrame:
     """Daily revenue against the same month and day a year earlier (29 Feb uses 28 Feb)."""
     t = period_totals(facts, "day", {"revenue": F.sum("amount")})

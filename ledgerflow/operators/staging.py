@@ -63,11 +63,12 @@ class Staged:
 
 def _needed(records: DataFrame, entity: str) -> DataFrame:
     """Only the landed fields staging reads, so the version pick shuffles no more."""
+    lines = ["Line"] if "Line" in records.columns else []
     if entity == "invoice":
         return records.select(
             "Id", "SyncToken", "TxnDate", "DueDate",
             F.struct(F.col("CustomerRef.value").alias("value")).alias("CustomerRef"),
-            "TotalAmt", "Balance",
+            "TotalAmt", "Balance", *lines,
         )
     if entity == "customer":
         return records.select(
@@ -80,6 +81,7 @@ def _needed(records: DataFrame, entity: str) -> DataFrame:
         F.struct(F.col("CustomerRef.value").alias("value")).alias("CustomerRef"),
         "TotalAmt",
         F.struct(F.col("PaymentMethodRef.name").alias("name")).alias("PaymentMethodRef"),
+        *lines,
     )
 
 
@@ -108,8 +110,13 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
     )
 
 
+def _lines(current: DataFrame) -> list[Column]:
+    """The record's lines, where they were read."""
+    return [F.col("Line").alias("lines")] if "Line" in current.columns else []
+
+
 def _split(typed: DataFrame, key_out: str, columns: list[str]) -> Staged:
-    rows = typed.filter(F.size("_reasons") == 0).select(*columns)
+    rows = typed.filter(F.size("_reasons") == 0).select(*columns, *(c for c in typed.columns if c == "lines"))
     quarantine = typed.filter(F.size("_reasons") > 0).select(
         F.col(key_out), F.explode("_reasons").alias("reason")
     )
@@ -129,6 +136,7 @@ def invoice_fields(current: DataFrame, as_of) -> DataFrame:
         F.col("TotalAmt").alias("_total_raw"),
         balance_raw.alias("_balance_raw"),
         F.col("DueDate").alias("_due_raw"),
+        *_lines(current),
     )
     checks = [
         ("missing_invoice_date", F.col("invoice_date").isNull()),
@@ -171,10 +179,13 @@ def customer_fields(current: DataFrame) -> DataFrame:
     )
     checks = [
         ("id_too_long", _too_long(F.col("customer_id"), 50)),
-        ("display_name_too_long", _too_long(F.col("display_name"), 200)),
-        ("email_too_long", _too_long(F.col("email"), 200)),
-        ("city_too_long", _too_long(F.col("city"), 100)),
-        ("country_too_long", _too_long(F.col("country"), 100)),
+        (
+            "text_too_long",
+            _too_long(F.col("display_name"), 200)
+            | _too_long(F.col("email"), 200)
+            | _too_long(F.col("city"), 100)
+            | _too_long(F.col("country"), 100),
+        ),
         ("amount_overflow", F.col("_balance_raw").isNotNull() & _money(F.col("_balance_raw")).isNull()),
     ]
     return typed.withColumn("_reasons", _reasons(checks))
@@ -194,11 +205,12 @@ def payment_fields(current: DataFrame) -> DataFrame:
         _money(F.col("TotalAmt")).alias("amount"),
         F.col("PaymentMethodRef.name").alias("payment_method"),
         F.col("TotalAmt").alias("_total_raw"),
+        *_lines(current),
     )
     checks = [
-        ("missing_payment_date", F.col("payment_date").isNull()),
+        ("bad_payment_date", F.col("payment_date").isNull()),
         ("id_too_long", _too_long(F.col("payment_id"), 50) | _too_long(F.col("customer_id"), 50)),
-        ("method_too_long", _too_long(F.col("payment_method"), 50)),
+        ("text_too_long", _too_long(F.col("payment_method"), 50)),
         ("amount_overflow", F.col("_total_raw").isNotNull() & F.col("amount").isNull()),
         ("missing_amount", F.col("_total_raw").isNull()),
     ]

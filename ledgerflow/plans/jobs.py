@@ -11,12 +11,13 @@ import hashlib
 import logging
 import time
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
-from ..operators import macro, staging
+from ..operators import accounts, macro, settlements, staging
 from ..sources.landing import utc_date
 from ..sources.macro import rate_observations
 from ..sources.store import TableStore, work_root
@@ -119,6 +120,37 @@ def run_ingest(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF, store: Ta
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
+def stage_payment_links(spark: SparkSession, landing: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the table of payments' invoice links; without any link the old table stays."""
+    store = store or warehouse(spark, landing, "payment_links")
+    links = settlements.payment_links(Ledger(spark, landing).payments_with_lines)
+    store.replace("stg_payment_links", links)
+    return store.read("stg_payment_links") if store.exists("stg_payment_links") else links
+
+
+def save_rejected(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Replace the quarantine tables by what staging rejects now, and list it.
+
+    One row per table, record and failed check, with the rows it rejects.
+    """
+    store = store or warehouse(spark, landing, "quarantine")
+    led = Ledger(spark, landing, as_of)
+    rejected = {
+        "stg_customers": led.staged_customers.quarantine.withColumnRenamed("customer_id", "record_id"),
+        "stg_invoices": led.staged_invoices.quarantine.withColumnRenamed("invoice_id", "record_id"),
+        "stg_payments": led.staged_payments.quarantine.withColumnRenamed("payment_id", "record_id"),
+        "coa_mapping": accounts.load_account_map(led.account_export).rejected.withColumnRenamed("gl_account", "record_id"),
+    }
+    counted = {
+        f"quarantine_{name}": rows.groupBy("record_id", "reason")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+        .select(F.lit(name).alias("table_name"), "record_id", "reason", "rejected_rows")
+        for name, rows in rejected.items()
+    }
+    store.replace_many(counted, may_be_empty=tuple(counted))
+    return reduce(DataFrame.unionByName, [store.read(name) for name in counted])
+
+
 def merge_macro_indicators(spark: SparkSession, landing: str, store: TableStore | None = None) -> DataFrame:
     """Upsert each month's latest valid policy rate into the macro table (a new version)."""
     store = store or warehouse(spark, landing, "macro")

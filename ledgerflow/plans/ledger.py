@@ -63,6 +63,17 @@ class Ledger:
     def staged_payments(self) -> staging.Staged:
         return staging.stage_payments(self.records("payment"), self.loaded_at)
 
+    @property
+    def invoices_with_lines(self) -> DataFrame:
+        """Staged invoices and the ``lines`` of their current records."""
+        records = landing.read_records(self.spark, self.root, "invoice", lines=True)
+        return staging.stage_invoices(records, self.as_of, self.loaded_at).rows
+
+    @property
+    def payments_with_lines(self) -> DataFrame:
+        """Staged payments and the ``lines`` of their current records."""
+        return staging.stage_payments(landing.read_records(self.spark, self.root, "payment", lines=True), self.loaded_at).rows
+
     @property
     def invoices(self) -> DataFrame:
         stored = self._stored("stg_invoices")

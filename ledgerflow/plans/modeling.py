@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import DEFAULT_AS_OF
-from ..functions.explain import feature_name, risk_factor_phrase, top_feature_index
+from ..functions.explain import risk_factor_phrase, top_features
 from ..functions.rules import anomaly_reason
 from ..models import classifier as clf
 from ..models import forecast as fc
@@ -117,8 +117,7 @@ def contributions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
 
 
 def _with_top_factor(df: DataFrame) -> DataFrame:
-    idx = top_feature_index(F.col("contributions"), len(CLASSIFIER_FEATURES))
-    return df.withColumn("top_feature", feature_name(idx, CLASSIFIER_FEATURES)).withColumn(
+    return df.withColumn("top_feature", top_features(F.col("contributions"), CLASSIFIER_FEATURES)[0]).withColumn(
         "top_risk_factor", risk_factor_phrase(F.col("top_feature"))
     )
 
@@ -127,6 +126,17 @@ def top_risk_factors(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return _with_top_factor(contributions(spark, root, as_of)).select("invoice_id", "top_feature", "top_risk_factor")
 
 
+def main_risk_drivers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, n: int = 3) -> DataFrame:
+    """The ``n`` strongest drivers of each scored invoice, by name and as phrases."""
+    named = contributions(spark, root, as_of).withColumn("_top", top_features(F.col("contributions"), CLASSIFIER_FEATURES, n))
+    return named.select(
+        "invoice_id",
+        "contributions",
+        F.array_join("_top", ", ").alias("top_features"),
+        F.transform("_top", risk_factor_phrase).alias("risk_factors"),
+    )
+
+
 def score_overdue(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Predictions for every valid candidate: probability, tier, delay, cost, top factor.
 
@@ -351,10 +361,11 @@ def customer_forecasts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     left out.
     """
     led = Ledger(spark, root, as_of)
-    known = led.invoices.join(led.customers.select("customer_id"), "customer_id", "left_semi")
-    series = known.groupBy("customer_id", F.trunc("invoice_date", "month").alias("ds")).agg(
+    # Summed before the join, so the largest customer is one row a month there.
+    monthly = led.invoices.groupBy("customer_id", F.trunc("invoice_date", "month").alias("ds")).agg(
         F.sum("amount").cast("double").alias("y")
     )
+    series = monthly.join(led.customers.select("customer_id"), "customer_id", "left_semi")
     params = fc.fit_trend_models(series, ("customer_id",))
     months = params.select("customer_id", fc.months_after(led.as_of).alias("ds"))
     pred = fc.predict_trend(params, months, ("customer_id",))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from datetime import date
 
-from ..operators import accounts, calendar, features, history, insights, macro, marts, measures, periods, quality, risk, staging
+from ..operators import accounts, calendar, features, history, insights, macro, marts, measures, periods, quality, risk, settlements, staging
 from ..sources.macro import rate_observations
 from ..sources.landing import RECORD_TABLES, records_path
 from ..sources.store import TableStore
@@ -221,12 +221,12 @@ def kpis_per_country_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 
 def kpis_per_customer(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
-    detail = invoice_report(spark, root, as_of, staged=staged)
-    return measures.kpis(
-        detail,
-        ["total_revenue", "outstanding_ar", "overdue_amount", "invoice_count", "overdue_rate", "dso", "collection_rate"],
-        by=("customer_id", "customer_name"),
-    )
+    """Measures per customer, computed before the names are joined, so the largest customer is one row there."""
+    led = Ledger(spark, root, as_of, staged=staged)
+    names = ["total_revenue", "outstanding_ar", "overdue_amount", "invoice_count", "overdue_rate", "dso", "collection_rate"]
+    found = measures.kpis(led.invoices, names, by=("customer_id",))
+    known = led.customers.select("customer_id", F.col("display_name").alias("customer_name"))
+    return found.join(known, "customer_id").select("customer_id", "customer_name", *names)
 
 
 REPORT_SLICERS = measures.Slicers(start=date(2024, 1, 1), end=date(2024, 12, 31), statuses=("Paid",))
@@ -271,6 +271,10 @@ def revenue_vs_prior_year_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS
     return periods.revenue_prior_year_daily(invoice_report(spark, root, as_of, staged=staged))
 
 
+def receivables_to_date_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    return periods.ar_daily_to_date(invoice_report(spark, root, as_of, staged=staged))
+
+
 def receivables_by_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
     return periods.ar_month_trends(invoice_report(spark, root, as_of, staged=staged))
 
@@ -299,13 +303,6 @@ def parsed_rate_payloads(spark: SparkSession, root: str, staged: TableStore | No
     return rate_observations(Ledger(spark, root, staged=staged).rate_payloads).drop("fetched_at")
 
 
-def merged_macro_table(spark: SparkSession, root: str, staged: TableStore | None = None) -> DataFrame:
-    """Monthly macro table with the latest policy rate of each month upserted (not written)."""
-    led = Ledger(spark, root, staged=staged)
-    source = macro.latest_rate_per_month(rate_observations(led.rate_payloads))
-    return macro.merge_keep_existing(led.macro, source).drop("loaded_at")
-
-
 # -- risk on stand-in scores -----------------------------------------------
 
 
@@ -398,3 +395,33 @@ def next_month_collections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     led = Ledger(spark, root, as_of, staged=staged)
     snaps = history.receivable_snapshots(led.records("invoice"), led.customers, led.as_of)
     return history.expected_collections(snaps, led.as_of)
+
+
+def kpi_levels(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    """Every banded card of the report with the level that colours it."""
+    accuracy = stand_in_classifier_metrics(spark, root, as_of, staged=staged).withColumnRenamed("auc_roc", "model_accuracy")
+    return insights.scorecard(
+        headline_kpis(spark, root, as_of, staged=staged),
+        stand_in_risk_kpis(spark, root, as_of, staged=staged),
+        accuracy.select("model_accuracy"),
+    )
+
+
+# -- settlements -----------------------------------------------------------
+
+
+def invoice_payment_links(spark: SparkSession, root: str) -> DataFrame:
+    return settlements.payment_links(Ledger(spark, root).payments_with_lines)
+
+
+def invoice_days_to_pay(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    return settlements.days_to_pay(Ledger(spark, root, as_of, staged=staged).invoices, invoice_payment_links(spark, root))
+
+
+def unreconciled_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    return settlements.unreconciled(Ledger(spark, root, as_of, staged=staged).invoices, invoice_payment_links(spark, root))
+
+
+def monthly_service_revenue(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    led = Ledger(spark, root, as_of, staged=staged)
+    return settlements.service_revenue(led.invoices_with_lines, led.customers)

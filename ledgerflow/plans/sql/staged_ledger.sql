@@ -183,4 +183,17 @@ account_rows AS (
       AND statement IS NOT NULL AND section IS NOT NULL AND display_order IS NOT NULL AND sign IS NOT NULL
       AND is_working_capital IS NOT NULL AND is_non_cash IS NOT NULL
       AND is_kpi_numerator IS NOT NULL AND is_kpi_denominator IS NOT NULL
+),
+link_lines AS (
+    SELECT p.Id AS payment_id, u.line.Amount AS amount,
+           list_distinct(list_transform(list_filter(u.line.LinkedTxn, lambda t: t.TxnType = 'Invoice' AND t.TxnId IS NOT NULL), lambda t: t.TxnId)) AS invoice_ids
+    FROM pay_current p, unnest(p.Line) AS u(line)
+),
+payment_links AS (
+    SELECT l.payment_id, i.invoice_id, s.payment_date,
+           CASE WHEN bool_and(l.amount IS NOT NULL AND len(l.invoice_ids) = 1)
+                THEN CAST(sum(CAST(l.amount AS DECIMAL(28,6))) AS DECIMAL(18,2)) END AS applied_amount
+    FROM link_lines l, unnest(l.invoice_ids) AS i(invoice_id), stg_payments s
+    WHERE s.payment_id = l.payment_id
+    GROUP BY l.payment_id, i.invoice_id, s.payment_date
 )

@@ -67,6 +67,13 @@ PAYMENT_SCHEMA = T.StructType(
     ]
 )
 
+#: Lines of invoices and payments; read only where a job asks for them.
+LINE_TYPES = {
+    "invoice": "array<struct<Amount: double, DetailType: string, "
+    "SalesItemLineDetail: struct<ItemRef: struct<value: string, name: string>, Qty: double>>>",
+    "payment": "array<struct<Amount: double, LinkedTxn: array<struct<TxnId: string, TxnType: string>>>>",
+}
+
 SCHEMAS = {
     "customer": CUSTOMER_SCHEMA,
     "invoice": INVOICE_SCHEMA,
@@ -84,9 +91,12 @@ def records_path(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/{RECORD_TABLES[entity]}.parquet"
 
 
-def read_records(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """All landed rows of one entity ('customer', 'invoice' or 'payment')."""
-    return spark.read.schema(SCHEMAS[entity]).parquet(records_path(root, entity))
+def read_records(spark: SparkSession, root: str, entity: str, lines: bool = False) -> DataFrame:
+    """All landed rows of one entity ('customer', 'invoice' or 'payment'), with their ``Line`` lists if asked for."""
+    schema = T.StructType([*SCHEMAS[entity].fields])
+    if lines:
+        schema.add("Line", T.DataType.fromDDL(LINE_TYPES[entity]))
+    return spark.read.schema(schema).parquet(records_path(root, entity))
 
 
 ENTITY_NAMES = {"customer": "Customer", "invoice": "Invoice", "payment": "Payment"}
