@@ -30,12 +30,13 @@ SUM_MONEY = "decimal(28,2)"
 
 @dataclass(frozen=True)
 class Slicers:
-    """Report slicers: inclusive invoice-date range, statuses and risk tiers."""
+    """Report slicers: inclusive invoice-date range, statuses, risk tiers and forecast scenarios."""
 
     start: date | None = None
     end: date | None = None
     statuses: tuple[str, ...] | None = None
     tiers: tuple[str, ...] | None = None
+    scenarios: tuple[str, ...] | None = None
 
     def date_filter(self, date_col: str = "invoice_date") -> Column:
         cond = F.lit(True)

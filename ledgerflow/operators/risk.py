@@ -70,7 +70,7 @@ def apply_slicers(df: DataFrame, slicers: Slicers, date_col: str = "invoice_date
 
     The date slicer reaches every table through its own date column (invoice
     date for invoices, the month for cash, sales and forecast tables).
-    Status and risk-tier slicers reach only tables that carry those columns;
+    Status, risk-tier and scenario slicers reach only tables that carry those columns;
     a tier slicer drops unscored rows.
     """
     cond = slicers.date_filter(date_col)
@@ -78,6 +78,8 @@ def apply_slicers(df: DataFrame, slicers: Slicers, date_col: str = "invoice_date
         cond = cond & slicers.status_mask()
     if "risk_tier" in df.columns:
         cond = cond & slicers.tier_mask()
+    if "scenario" in df.columns and slicers.scenarios is not None:
+        cond = cond & F.col("scenario").isin(*slicers.scenarios)
     return df.filter(cond)
 
 

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.explain import risk_factor_phrase, top_features
-from ledgerflow.operators import accounts, insights, settlements
+from ledgerflow.operators import accounts, insights, risk, settlements
+from ledgerflow.operators.measures import Slicers
 from ledgerflow.sources.accounts import ACCOUNT_COLUMNS
 
 LINES = "array<struct<Amount: double, LinkedTxn: array<struct<TxnId: string, TxnType: string>>>>"
@@ -99,3 +100,10 @@ def test_rejected_accounts_name_each_failed_check(spark):
         ("3", "missing_value"),
         ("flag", "missing_value"),
     ]
+
+
+def test_scenario_slicer_reaches_forecasts_only(spark):
+    rows = spark.createDataFrame([(date(2025, 7, 1), s) for s in ("Base", "Stress", "Upside")], "forecast_month date, scenario string")
+    chosen = Slicers(scenarios=("Base", "Stress"))
+    assert {r.scenario for r in risk.apply_slicers(rows, chosen, "forecast_month").collect()} == {"Base", "Stress"}
+    assert risk.apply_slicers(rows.drop("scenario"), chosen, "forecast_month").count() == 3
