@@ -34,6 +34,11 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _record(**fields: Column) -> Column:
+    """A struct whose names also last beside an explode, where those given with alias() are lost."""
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+
 def words_of(text: Column | str) -> Column:
     """Words between ASCII white space; a null text has none."""
     content = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
@@ -41,9 +46,11 @@ def words_of(text: Column | str) -> Column:
 
 
 def canonical(words: Column) -> Column:
-    """Words in lower case without outer marks, with <num>, <unit> and <name> for what a copy may exchange.
+    """For every word the hash of what a copy has to keep (``plain``) and whether it is a name (``kind`` 1, else 0).
 
-    A name is a word with a capital letter that does not start a sentence.
+    Kept are words in lower case without outer marks, with <num> and <unit> for
+    numbers and the units after them. A name is a word with a capital letter
+    that does not start a sentence.
     """
 
     def is_number(w: Column) -> Column:
@@ -51,35 +58,43 @@ def canonical(words: Column) -> Column:
 
     def one(w: Column, i: Column) -> Column:
         before = F.get(words, i - 1)
-        low = F.lower(w)
-        bare = F.btrim(low, F.lit(_MARKS))
+        bare = F.btrim(F.lower(w), F.lit(_MARKS))
+        is_unit = (i > 0) & is_number(before) & bare.isin(*UNITS)
         starts = (i == 0) | F.right(before, F.lit(1)).isin(".", "!", "?", ":")
-        return (
-            F.when(is_number(w), "<num>")
-            .when((i > 0) & is_number(before) & bare.isin(*UNITS), "<unit>")
-            .when((low != w) & ~starts, "<name>")
-            .otherwise(bare)
-        )
+        plain = F.when(is_number(w), "<num>").when(is_unit, "<unit>").otherwise(bare)
+        kind = F.when((F.lower(w) == w) | is_number(w) | is_unit | starts, 0).otherwise(1)
+        return _record(plain=F.xxhash64(plain), kind=kind)
 
     return F.transform(words, one)
 
 
 def template_windows(words: Column, size: int) -> Column:
-    """Hash of every window of ``size`` canonical words; a shorter text is one window.
+    """Every window of ``size`` words as (at, plain, loose); a shorter text is one window.
 
-    A window in which half of the words or more are names (a text in capitals,
-    for one) says too little about where it comes from and is null.
+    ``plain`` is the hash of the words in lower case, so text in capitals or in
+    title case reads like any other. In ``loose`` names may be exchanged; where
+    half of the words or more are names, the others say too little about where
+    the window comes from, and it is null.
     """
 
-    def windows(template: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(template) - size + 1, F.lit(1)))
-
+    def windows(by: Column) -> Column:
         def one(at: Column) -> Column:
-            return _let(F.slice(template, at, size), lambda w: F.when(2 * F.size(F.array_remove(w, "<name>")) > size, F.xxhash64(w)))
+            few_names = 2 * F.size(F.array_remove(F.slice(by["kind"], at, size), 1)) > size
+            loose = F.when(few_names, F.xxhash64(F.slice(by["loose"], at, size)))
+            return _record(at=at - 1, plain=F.xxhash64(F.slice(by["plain"], at, size)), loose=loose)
+
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(by["plain"]) - size + 1, F.lit(1))), one)
 
-        return F.when(F.size(template) > 0, F.transform(starts, one))
+    def columns(each: Column) -> Column:
+        loose = F.transform(each, lambda w: F.when(w["kind"] == 0, w["plain"]).otherwise(F.lit(0)))
+        return _record(plain=each["plain"], kind=each["kind"], loose=loose)
 
-    return _let(canonical(words), windows)
+    return F.when(F.size(words) > 0, _let(_let(canonical(words), columns), windows))
+
+
+def _hashes() -> Column:
+    """One row for each different hash of a window."""
+    return F.explode(F.when(F.col("loose") != F.col("plain"), F.array("plain", "loose")).otherwise(F.array("plain"))).alias("hash")
 
 
 def contaminated(
@@ -93,17 +108,18 @@ def contaminated(
     as short. Null and empty texts match nothing.
     """
     asked = items.select(F.col(item).alias("item"), words_of(item_text).alias("item_words")).filter(F.size("item_words") > 0)
-    asked = checkpointed(asked.withColumn("hashes", template_windows(F.col("item_words"), window)))
-    wanted = asked.select("item", F.size(F.filter("hashes", lambda h: h.isNotNull())).alias("windows"), F.posexplode("hashes").alias("item_at", "hash"))
-    wanted = wanted.filter("hash IS NOT NULL")
+    asked = checkpointed(asked.withColumn("spots", template_windows(F.col("item_words"), window)))
+    sizes = _record(all=F.size("spots"), loose=F.size(F.filter("spots", lambda s: s["loose"].isNotNull())))
+    wanted = asked.select("item", sizes.alias("windows"), F.inline("spots"))
+    wanted = wanted.select("item", "windows", _record(at=F.col("at"), loose=F.col("loose").isNotNull()).alias("item_at"), _hashes())
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     texts = documents.select(F.col(key).alias("doc"), words_of(text).alias("words"))
-    held = texts.select("doc", F.posexplode(template_windows(F.col("words"), window)).alias("doc_at", "hash")).filter("hash IS NOT NULL")
+    held = texts.select("doc", F.inline(template_windows(F.col("words"), window))).select("doc", F.col("at").alias("doc_at"), _hashes())
     # One row for each place where an item lies over a document.
     placed = (
         held.join(wanted, "hash")
-        .groupBy("doc", "item", "windows", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+        .groupBy("doc", "item", "windows", (F.col("doc_at") - F.col("item_at.at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("at"))
     )
     placed = checkpointed(placed)
@@ -113,17 +129,24 @@ def contaminated(
     def value(words: Column, at: Column) -> Column:
         return F.btrim(F.lower(F.get(words, at)), F.lit(_MARKS))
 
-    covered = F.array_distinct(F.flatten(F.transform("at", lambda a: F.sequence(a, a + window - 1))))
+    covered = F.array_distinct(F.flatten(F.transform("at.at", lambda a: F.sequence(a, a + window - 1))))
     pairs = F.array_distinct(
         F.transform(covered, lambda i: F.struct(value(F.col("item_words"), i).alias("item"), value(F.col("words"), i + F.col("shift")).alias("doc")))
     )
     compared = matched.select("doc", "item", "windows", "at", pairs.alias("pairs"))
     consistent = F.size(F.array_distinct(F.col("pairs.item"))) == F.size("pairs")
-    return (
+    found = (
         compared.filter(consistent)
         .select("doc", "item", "windows", F.explode("at").alias("at"), F.exists("pairs", lambda p: p["item"] != p["doc"]).alias("exchanged"))
         .groupBy("doc", "item", "windows")
-        .agg(F.count_distinct("at").alias("found"), F.max("exchanged").alias("exchanged"))
-        .filter(F.col("found") >= share * F.col("windows"))
-        .select(F.col("doc").alias(key), F.col("item").alias(item), (F.col("found") / F.col("windows")).alias("matched_share"), (~F.col("exchanged")).alias("verbatim"))
+        .agg(
+            F.count_distinct("at").alias("all"),
+            F.count_distinct(F.when(F.col("at.loose"), F.col("at.at"))).alias("loose"),
+            F.max("exchanged").alias("exchanged"),
+        )
+    )
+    # A copy with other names can only have the windows that are not mostly names.
+    matched_share = F.greatest(F.col("all") / F.col("windows.all"), F.try_divide("loose", "windows.loose"))
+    return found.select(F.col("doc").alias(key), F.col("item").alias(item), matched_share.alias("matched_share"), (~F.col("exchanged")).alias("verbatim")).filter(
+        F.col("matched_share") >= share
     )

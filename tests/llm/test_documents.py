@@ -124,6 +124,17 @@ def test_leaks_with_other_values_are_found(spark):
     assert decontamination.contaminated(docs.limit(0), items).count() == 0
 
 
+def test_leaks_in_capitals_and_lists_of_names_are_found(spark):
+    item = "Which of the rivers that flow through Anna's town carries the most water in a dry summer"
+    names = "Ann Bob Carl Dora Emil Fritz Gerd Hans Ida Jan Karl Lea"
+    rows = [(1, f"SOME MORE WORDS {item.upper()} AND OTHERS"), (2, item.title()), (3, f"so {names} came"), (4, "Zoe Yan Xia Will Vera Udo Tim Sam Rita Quin Paul Olga")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, names)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.contaminated(docs, items).collect()}
+    assert set(found) == {(1, 7), (2, 7), (3, 8)}
+    assert all(r.matched_share == 1 and r.verbatim for r in found.values())
+
+
 def test_quality_measurements_and_policies(documents):
     texts, df = documents
     rows = quality_rules.ledger(df)
