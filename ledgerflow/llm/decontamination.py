@@ -45,12 +45,17 @@ def words_of(text: Column | str) -> Column:
     return F.filter(F.split(content, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
+def _opens(words: Column, i: Column) -> Column:
+    """Whether a word starts a sentence."""
+    return (i == 0) | F.right(F.get(words, i - 1), F.lit(1)).isin(".", "!", "?", ":")
+
+
 def canonical(words: Column) -> Column:
-    """For every word the hash of what a copy has to keep (``plain``) and whether it is a name (``kind`` 1, else 0).
+    """For every word the hash of what a copy has to keep (``plain``) and its ``kind``.
 
     Kept are words in lower case without outer marks, with <num> and <unit> for
-    numbers and the units after them. A name is a word with a capital letter
-    that does not start a sentence.
+    numbers and the units after them. A word with a capital letter is a name
+    (kind 1) or, at the start of a sentence, may be one (2); others have kind 0.
     """
 
     def is_number(w: Column) -> Column:
@@ -60,9 +65,8 @@ def canonical(words: Column) -> Column:
         before = F.get(words, i - 1)
         bare = F.btrim(F.lower(w), F.lit(_MARKS))
         is_unit = (i > 0) & is_number(before) & bare.isin(*UNITS)
-        starts = (i == 0) | F.right(before, F.lit(1)).isin(".", "!", "?", ":")
         plain = F.when(is_number(w), "<num>").when(is_unit, "<unit>").otherwise(bare)
-        kind = F.when((F.lower(w) == w) | is_number(w) | is_unit | starts, 0).otherwise(1)
+        kind = F.when((F.lower(w) == w) | is_number(w) | is_unit, 0).when(_opens(words, i), 2).otherwise(1)
         return _record(plain=F.xxhash64(plain), kind=kind)
 
     return F.transform(words, one)
@@ -72,15 +76,17 @@ def template_windows(words: Column, size: int) -> Column:
     """Every window of ``size`` words as (at, plain, loose); a shorter text is one window.
 
     ``plain`` is the hash of the words in lower case, so text in capitals or in
-    title case reads like any other. In ``loose`` names may be exchanged; where
-    half of the words or more are names, the others say too little about where
+    title case reads like any other. In ``loose`` names may be exchanged, also
+    at the start of a sentence. Where half of the words or more are names, or
+    a quarter or less are surely none, the others say too little about where
     the window comes from, and it is null.
     """
 
     def windows(by: Column) -> Column:
         def one(at: Column) -> Column:
-            few_names = 2 * F.size(F.array_remove(F.slice(by["kind"], at, size), 1)) > size
-            loose = F.when(few_names, F.xxhash64(F.slice(by["loose"], at, size)))
+            no_names = F.array_remove(F.slice(by["kind"], at, size), 1)
+            telling = (2 * F.size(no_names) > size) & (4 * F.size(F.array_remove(no_names, 2)) > size)
+            loose = F.when(telling, F.xxhash64(F.slice(by["loose"], at, size)))
             return _record(at=at - 1, plain=F.xxhash64(F.slice(by["plain"], at, size)), loose=loose)
 
         return F.transform(F.sequence(F.lit(1), F.greatest(F.size(by["plain"]) - size + 1, F.lit(1))), one)
@@ -130,14 +136,23 @@ def contaminated(
         return F.btrim(F.lower(F.get(words, at)), F.lit(_MARKS))
 
     covered = F.array_distinct(F.flatten(F.transform("at.at", lambda a: F.sequence(a, a + window - 1))))
-    pairs = F.array_distinct(
-        F.transform(covered, lambda i: F.struct(value(F.col("item_words"), i).alias("item"), value(F.col("words"), i + F.col("shift")).alias("doc")))
+    pairs = F.transform(
+        covered,
+        lambda i: _record(
+            at=i, opens=_opens(F.col("item_words"), i), item=value(F.col("item_words"), i), doc=value(F.col("words"), i + F.col("shift"))
+        ),
     )
-    compared = matched.select("doc", "item", "windows", "at", pairs.alias("pairs"))
-    consistent = F.size(F.array_distinct(F.col("pairs.item"))) == F.size("pairs")
+    compared = checkpointed(matched.select("doc", "item", "windows", "at", pairs.alias("pairs")))
+    # The first word of a sentence may be no name; where it disagrees with the rest, only the windows over it are no match.
+    firm = F.array_distinct(F.transform(F.filter("pairs", lambda p: ~p["opens"]), lambda p: _record(item=p["item"], doc=p["doc"])))
+    astray = F.filter("pairs", lambda p: p["opens"] & F.exists("pairs", lambda q: (q["item"] == p["item"]) & (q["doc"] != p["doc"])))
+    compared = compared.withColumns({"firm": firm, "astray": F.transform(astray, lambda p: p["at"])})
+    compared = compared.withColumn("at", F.filter("at", lambda a: ~F.exists("astray", lambda i: i.between(a["at"], a["at"] + window - 1))))
+    consistent = F.size(F.array_distinct("firm.item")) == F.size("firm")
+    exchanged = F.exists("pairs", lambda p: (p["item"] != p["doc"]) & ~F.array_contains("astray", p["at"]))
     found = (
         compared.filter(consistent)
-        .select("doc", "item", "windows", F.explode("at").alias("at"), F.exists("pairs", lambda p: p["item"] != p["doc"]).alias("exchanged"))
+        .select("doc", "item", "windows", F.explode("at").alias("at"), exchanged.alias("exchanged"))
         .groupBy("doc", "item", "windows")
         .agg(
             F.count_distinct("at").alias("all"),

@@ -135,6 +135,19 @@ def test_leaks_in_capitals_and_lists_of_names_are_found(spark):
     assert all(r.matched_share == 1 and r.verbatim for r in found.values())
 
 
+def test_leaks_with_other_names_at_sentence_starts_are_found(spark):
+    item = "Tom has 5 apples. Tom gives Ann 2 apples. Ann eats 1 apple. Tom buys 3 more apples. How many apples does Tom have?"
+    renamed = "Bob has 7 apples. Bob gives Eve 4 apples. Eve eats 6 apple. Bob buys 8 more apples. How many apples does Bob have?"
+    mixed_up = "Bob has 7 apples. Jim gives Eve 4 apples. Sue eats 6 apple. Kim buys 8 more apples. How many apples does Lea have?"
+    reworded = "The mill by the old bridge is closed today. The miller went to town with a cart full of flour"
+    rows = [(1, renamed), (2, mixed_up), (3, reworded.replace("today. The", "today. Our"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, reworded)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.contaminated(docs, items).collect()}
+    assert set(found) == {(1, 7), (3, 8)}
+    assert found[1, 7].matched_share > 0.9 and not found[1, 7].verbatim
+
+
 def test_quality_measurements_and_policies(documents):
     texts, df = documents
     rows = quality_rules.ledger(df)
