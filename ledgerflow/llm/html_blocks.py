@@ -9,12 +9,16 @@ from html.parser import HTMLParser
 #: Elements inside a line of text; all others start a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+    "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is not text of the page.
-HIDDEN = frozenset("head iframe math noscript object script select style svg template textarea title".split())
+#: Elements whose content is not text of the page. What a head may hold is here or void, so the head itself needs no end.
+HIDDEN = frozenset("annotation annotation-xml iframe noscript object script select style svg template textarea title".split())
+#: Hidden elements that a slash in the start tag closes; HTML ignores it in the others.
+SELF_CLOSING = frozenset("annotation annotation-xml svg".split())
 #: Elements that end when the next one like them starts.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: What a paragraph or an item cannot reach out of.
@@ -64,6 +68,8 @@ class _Builder(HTMLParser):
         if tag in HIDDEN:
             self.hidden, self.hidden_tag = 1, tag
             return
+        if tag == "head":
+            return
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -90,7 +96,8 @@ class _Builder(HTMLParser):
         self.open.append((tag, len(self.blocks) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag not in SELF_CLOSING:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerflow.llm import html_text, warc
 from ledgerflow.llm.files import new_folder
+from ledgerflow.llm.html_blocks import page_blocks
 from ledgerflow.llm.labelled_pages import labelled_pages
 
 
@@ -71,3 +72,9 @@ def test_markup_and_white_space(spark, weights):
     rows = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<div>" * 3_000)], "page_id long, html string")
     found = {r.page_id: r.text for r in rows.select("page_id", html_text.text_column(spark, "html", weights).alias("text")).collect()}
     assert found == {1: f"A <b> title\n\n{long}x\n\n{long.strip()}", 2: "", 3: "", 4: ""}
+
+
+def test_hidden_elements_without_an_end_tag_hide_nothing_else():
+    page = """<html><head><meta charset=utf-8><title>Name</title><style>p {}</style><body><p>One <svg class="icon"/> two</p>
+    <p>As <math><msup><mi>x</mi><mn>2</mn></msup><annotation encoding="tex">x^2</annotation></math> grows</p><svg><svg/><text>no</text></svg><p>End"""
+    assert [b.text for b in page_blocks(page) if b.text] == ["One two", "As x2 grows", "End"]
