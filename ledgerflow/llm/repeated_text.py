@@ -14,6 +14,7 @@ passages, so little is left to sort:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from .suffixes import repeated_starts
 
 #: Bytes of text that are worked on at a time; a longer text is cut with overlap.
 BLOCK = 1_000_000
-#: Surroundings of one anchor piece that one bucket holds; more are split by their distance to the anchor.
+#: Surroundings of one anchor piece that one bucket holds; more are split by their distance to the anchor and the bytes that equal strings there share.
 BUCKET_ROWS = 20_000
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -228,19 +229,21 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     while start < stop:  # one part for each range of distances to the anchor
                         split = (anchor - start) // width
                         end = min(stop, anchor - split * width + 1)
+                        if width < length:  # all strings of the part have these bytes
+                            split = split << 32 | zlib.crc32(data[anchor - split * width : anchor - (split + 1) * width + 1 + length])
                         rows.append((start, end - start, run["piece"], split, data[start : end - 1 + length]))
                         start = end
                 columns = list(zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([key.as_py()] * len(rows), batch.column(0).type)]
-                    + [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
+                    + [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
                     schema,
                 )
 
     parts = (
         texts.join(by_text, F.col("key") == F.col("owner"))
         .select("key", "text", "carried", "runs")
-        .mapInArrow(cut, f"key {kind}, start long, count int, piece long, split int, around_text binary")
+        .mapInArrow(cut, f"key {kind}, start long, count int, piece long, split long, around_text binary")
     )
     return whole.unionByName(_sorted_spans(parts, length))
 

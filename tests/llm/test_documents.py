@@ -70,6 +70,21 @@ def test_repeated_strings_are_cut(documents, monkeypatch, small):
         assert found[k].start == 1
 
 
+def test_a_frequent_line_makes_no_large_bucket(spark, monkeypatch):
+    def bounded(buffer, starts, length):
+        assert len(buffer) < 4_000
+        return repeated_starts(buffer, starts, length)
+
+    monkeypatch.setattr(repeated_text, "BLOCK", 1_000)
+    monkeypatch.setattr(repeated_text, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(repeated_text, "repeated_starts", bounded)
+    rnd = random.Random(5)
+    rows = [(i, f"{rnd.getrandbits(200):050x} all rights are reserved here {rnd.getrandbits(200):050x}") for i in range(400)]
+    rows.append((400, "#" + rows[7][1][20:90] + "#"))
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=40).filter("n_removed > 0").collect()
+    assert {(r.doc_id, r.n_removed) for r in found} == {(7, 70), (400, 70)}
+
+
 def test_near_duplicates_link_close_fingerprints(documents):
     texts, df = documents
     found = {r.doc_id: r for r in simhash.near_duplicates(df).collect()}
