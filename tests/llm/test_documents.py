@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from ledgerflow.llm import decontamination, quality_model, quality_rules, repeated_text, simhash
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.suffixes import repeated_starts
@@ -120,6 +121,12 @@ def test_close_pairs_are_found_once(spark, distance):
     assert sorted(pairs) == [(i, j) for i, v in rows for j, w in rows if i < j and (v ^ w).bit_count() <= distance]
 
 
+def test_a_repeated_row_is_kept_once(spark):
+    text = "A row that the table holds twice keeps its text, however long it is. " * 5
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "something else")], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.keep_one_of_each(spark, docs, "").collect())) == [(1, text), (3, "something else")]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (1, 2)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
