@@ -72,8 +72,10 @@ def canonical(words: Column) -> Column:
     return F.transform(words, one)
 
 
-def template_windows(words: Column, size: int) -> Column:
-    """Every window of ``size`` words as (at, plain, loose); a shorter text is one window.
+def template_windows(words: Column, *sizes: int | Column) -> Column:
+    """Every window of as many words as one of ``sizes`` says, as (at, plain, loose).
+
+    A single word is a window only where it is the whole text.
 
     ``plain`` is the hash of the words in lower case, so text in capitals or in
     title case reads like any other. In ``loose`` names may be exchanged, also
@@ -82,20 +84,26 @@ def template_windows(words: Column, size: int) -> Column:
     the window comes from, and it is null.
     """
 
-    def windows(by: Column) -> Column:
+    def windows(by: Column, size: Column) -> Column:
+        n_words = F.size(by["plain"])
+
         def one(at: Column) -> Column:
             no_names = F.array_remove(F.slice(by["kind"], at, size), 1)
             telling = (2 * F.size(no_names) > size) & (4 * F.size(F.array_remove(no_names, 2)) > size)
             loose = F.when(telling, F.xxhash64(F.slice(by["loose"], at, size)))
             return _record(at=at - 1, plain=F.xxhash64(F.slice(by["plain"], at, size)), loose=loose)
 
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(by["plain"]) - size + 1, F.lit(1))), one)
+        return F.when((n_words >= size) & ((size > 1) | (n_words == 1)), F.transform(F.sequence(F.lit(1), F.greatest(n_words - size + 1, F.lit(1))), one))
+
+    def all_windows(by: Column) -> Column:
+        found = [windows(by, size if isinstance(size, Column) else F.lit(size)) for size in sizes]
+        return found[0] if len(found) == 1 else F.flatten(F.array_compact(F.array(*found)))
 
     def columns(each: Column) -> Column:
         loose = F.transform(each, lambda w: F.when(w["kind"] == 0, w["plain"]).otherwise(F.lit(0)))
         return _record(plain=each["plain"], kind=each["kind"], loose=loose)
 
-    return F.when(F.size(words) > 0, _let(_let(canonical(words), columns), windows))
+    return F.when(F.size(words) > 0, _let(_let(canonical(words), columns), all_windows))
 
 
 def _hashes() -> Column:
@@ -104,24 +112,28 @@ def _hashes() -> Column:
 
 
 def contaminated(
-    documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", window: int = 8, share: float = 0.3
+    documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", window: int = 8, share: float = 0.3, passage: int = 30
 ) -> DataFrame:
     """Documents that hold a benchmark item: columns ``key``, ``item``, ``matched_share`` and ``verbatim``.
 
     ``matched_share`` is the part of the item's windows that the document has
-    with consistent values, at least ``share``; ``verbatim`` says that no value
-    was exchanged. Items shorter than a window match only documents that are
-    as short. Null and empty texts match nothing.
+    with consistent values. It is at least ``share``, or the document has as
+    many windows as a copied passage of ``passage`` words; ``verbatim`` says
+    that no value was exchanged. An item shorter than a window is one window of
+    its own length. Up to half a window it matches only with its own values,
+    and a single word only a document of that word. Null and empty texts match
+    nothing.
     """
     asked = items.select(F.col(item).alias("item"), words_of(item_text).alias("item_words")).filter(F.size("item_words") > 0)
-    asked = checkpointed(asked.withColumn("spots", template_windows(F.col("item_words"), window)))
-    sizes = _record(all=F.size("spots"), loose=F.size(F.filter("spots", lambda s: s["loose"].isNotNull())))
+    asked = checkpointed(asked.withColumn("spots", template_windows(F.col("item_words"), F.least(F.size("item_words"), F.lit(window)))))
+    sizes = _record(words=F.least(F.size("item_words"), F.lit(window)), all=F.size("spots"), loose=F.size(F.filter("spots", lambda s: s["loose"].isNotNull())))
     wanted = asked.select("item", sizes.alias("windows"), F.inline("spots"))
     wanted = wanted.select("item", "windows", _record(at=F.col("at"), loose=F.col("loose").isNotNull()).alias("item_at"), _hashes())
-    if wanted.count() <= BROADCAST_WINDOWS:
+    n_wanted, lengths = wanted.agg(F.count("*"), F.collect_set("windows.words")).first()
+    if n_wanted <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     texts = documents.select(F.col(key).alias("doc"), words_of(text).alias("words"))
-    held = texts.select("doc", F.inline(template_windows(F.col("words"), window))).select("doc", F.col("at").alias("doc_at"), _hashes())
+    held = texts.select("doc", F.inline(template_windows(F.col("words"), *sorted(lengths or [window])))).select("doc", F.col("at").alias("doc_at"), _hashes())
     # One row for each place where an item lies over a document.
     placed = (
         held.join(wanted, "hash")
@@ -135,7 +147,7 @@ def contaminated(
     def value(words: Column, at: Column) -> Column:
         return F.btrim(F.lower(F.get(words, at)), F.lit(_MARKS))
 
-    covered = F.array_distinct(F.flatten(F.transform("at.at", lambda a: F.sequence(a, a + window - 1))))
+    covered = F.array_distinct(F.flatten(F.transform("at.at", lambda a: F.sequence(a, a + F.col("windows.words") - 1))))
     pairs = F.transform(
         covered,
         lambda i: _record(
@@ -147,11 +159,11 @@ def contaminated(
     firm = F.array_distinct(F.transform(F.filter("pairs", lambda p: ~p["opens"]), lambda p: _record(item=p["item"], doc=p["doc"])))
     astray = F.filter("pairs", lambda p: p["opens"] & F.exists("pairs", lambda q: (q["item"] == p["item"]) & (q["doc"] != p["doc"])))
     compared = compared.withColumns({"firm": firm, "astray": F.transform(astray, lambda p: p["at"])})
-    compared = compared.withColumn("at", F.filter("at", lambda a: ~F.exists("astray", lambda i: i.between(a["at"], a["at"] + window - 1))))
+    compared = compared.withColumn("at", F.filter("at", lambda a: ~F.exists("astray", lambda i: i.between(a["at"], a["at"] + F.col("windows.words") - 1))))
     consistent = F.size(F.array_distinct("firm.item")) == F.size("firm")
     exchanged = F.exists("pairs", lambda p: (p["item"] != p["doc"]) & ~F.array_contains("astray", p["at"]))
     found = (
-        compared.filter(consistent)
+        compared.filter(consistent & (~exchanged | (2 * F.col("windows.words") > window)))
         .select("doc", "item", "windows", F.explode("at").alias("at"), exchanged.alias("exchanged"))
         .groupBy("doc", "item", "windows")
         .agg(
@@ -162,6 +174,6 @@ def contaminated(
     )
     # A copy with other names can only have the windows that are not mostly names.
     matched_share = F.greatest(F.col("all") / F.col("windows.all"), F.try_divide("loose", "windows.loose"))
-    return found.select(F.col("doc").alias(key), F.col("item").alias(item), matched_share.alias("matched_share"), (~F.col("exchanged")).alias("verbatim")).filter(
-        F.col("matched_share") >= share
+    return found.filter((matched_share >= share) | (F.col("all") > passage - window)).select(
+        F.col("doc").alias(key), F.col("item").alias(item), matched_share.alias("matched_share"), (~F.col("exchanged")).alias("verbatim")
     )

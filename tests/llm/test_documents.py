@@ -170,6 +170,17 @@ def test_leaks_with_other_names_at_sentence_starts_are_found(spark):
     assert found[1, 7].matched_share > 0.9 and not found[1, 7].verbatim
 
 
+def test_leaks_of_short_items_and_of_passages_are_found(spark):
+    long = " ".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200))
+    around = "these words stand before {} and those after it"
+    passage = " ".join(long.split()[70:120])
+    rows = [(1, around.format("Who wrote Faust?")), (2, around.format("What is the capital of Peru?")), (3, around.format(passage)), (4, "Yes"), (5, "yes it is")]
+    docs = spark.createDataFrame([*rows, (6, around.format(" ".join(long.split()[70:90])))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "What is the capital of Chile?"), (3, long), (4, "yes")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.verbatim) for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {(1, 1, True), (2, 2, False), (3, 3, True), (4, 4, True)}
+
+
 def test_quality_measurements_and_policies(documents):
     texts, df = documents
     rows = quality_rules.ledger(df)
