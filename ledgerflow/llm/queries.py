@@ -6,10 +6,26 @@ them, so that results can be compared without moving the content.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, decontamination, html_text, quality_model, quality_rules, repeated_text, simhash, token_counts, token_store, warc
+from . import (
+    byte_bpe,
+    decontamination,
+    hard_negatives,
+    html_text,
+    quality_model,
+    quality_rules,
+    repeated_text,
+    simhash,
+    source_divergence,
+    token_counts,
+    token_store,
+    top_k,
+    warc,
+)
 from .chunks import vocabulary_file
 from .files import new_folder
 from .labelled_pages import labelled_pages
@@ -24,6 +40,11 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def reference_sql(name: str) -> str:
+    """DuckDB SQL that states, the literal way, what the query function of this name returns."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
+
+
 def held_out(key: str) -> Column:
     """A quarter of the documents, whose labels training never sees."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(4)) == 2
@@ -114,3 +135,23 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         token_counts.count_column(spark, "text", vocabulary_file("word_bpe_49k.json")).alias("n_tokens"),
     )
     return counts.select("*", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector.
+
+    Every seventh vector gets the next label first, so that rows which look
+    alike also stand under different labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(table(spark, sf_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def source_word_use(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set a source apart."""
+    return source_divergence.source_divergence(table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    return top_k.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
