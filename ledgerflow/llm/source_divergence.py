@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from .components import checkpointed
 
 #: Shares are whole numbers of this part of a source's words.
 PARTS = 1_000_000_000
-#: Terms, or pair corrections, held in a task before they are passed on.
+#: Terms, or pair corrections, held in a task at a time.
 HELD = 500_000
 #: Maps every byte that can't stand in a term to a space, and A-Z to a-z.
 TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
@@ -69,58 +70,50 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def shared_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Corrections for terms that two sources share, from rows sorted by language and path.
+    """Corrections for terms that two sources share, from rows sorted by language and path."""
+    for batch in batches:
+        table = pa.table(batch)
+        depths = pc.list_value_length(table["path"]).to_numpy()
+        rows = max(1, HELD // max(1, int(depths.max(initial=1))) ** 2)
+        for at in range(0, len(table), rows):
+            yield from tree_corrections(table.slice(at, rows), depths[at : at + rows])
 
-    Sorted rows visit the tree depth first, so only the path to the current
-    row is held. A node is finished when a row leaves it; then the number of
-    terms below it is known.
-    """
-    held: list[pd.DataFrame] = []
-    size = 0
-    lang, path, terms = None, [], []
-
-    def leave(depth: int) -> None:
-        """Finish the nodes below ``depth``."""
-        nonlocal size
-        if len(path) > depth:
-            for at in range(len(path) - 1, depth, -1):
-                terms[at - 1] += terms[at]
-            if depth:
-                terms[depth - 1] += terms[depth]
-            source = np.array([node["source"] for node in path], object)
-            share, absent = (np.array([node[x] for node in path], np.int64) for x in ("share", "absent"))
-            node, above = np.tril_indices(len(path), -1)
-            node, above = node[node >= depth], above[node >= depth]
-            count = np.array(terms, np.int64)[node]
-            for a, b in ((node, above), (above, node)):
-                value = distance(share[a], share[b]) - distance(share[a], absent[b]) - distance(absent[a], share[b]) + distance(absent[a], absent[b])
-                held.append(pd.DataFrame({"lang": lang, "source": source[a], "item": source[b], "value": count * value}))
-            size += 2 * len(node)
-            del path[depth:], terms[depth:]
-
-    def summed() -> pa.RecordBatch:
-        nonlocal size
-        rows = pd.concat(held).groupby(["lang", "source", "item"], as_index=False)["value"].sum()
-        held.clear()
-        size = 0
-        return pa.RecordBatch.from_pandas(rows, preserve_index=False)
 
-    for batch in batches:
-        for row in batch.to_pylist():
-            common = 0
-            if row["lang"] == lang:
-                while common < min(len(path), len(row["path"])) and path[common] == row["path"][common]:
-                    common += 1
-            leave(common)
-            lang = row["lang"]
-            path += row["path"][common:]
-            terms += [0] * (len(path) - common)
-            terms[-1] += row["terms"]
-            if size > HELD:
-                yield summed()
-    leave(0)
-    if held:
-        yield summed()
+def tree_corrections(rows: pa.Table, depths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The same for a few rows, as one tree; corrections add up over any split of the rows.
+
+    The tree is a matrix with a row for each path and a column for each depth.
+    A cell is a node of its own where the path leaves the one above it, and
+    else stands for the same node as the cell above.
+    """
+    nodes = rows["path"].combine_chunks().flatten()
+    on_path = np.arange(depths.max(initial=0)) < depths[:, None]
+    groups = pd.MultiIndex.from_arrays([np.repeat(rows["lang"].to_numpy(), depths), nodes.field("source").to_numpy(zero_copy_only=False)])
+    codes, names = groups.factorize()
+    group, share, absent = (np.full(on_path.shape, -1, np.int64) for _ in range(3))
+    group[on_path], share[on_path], absent[on_path] = codes, nodes.field("share").to_numpy(), nodes.field("absent").to_numpy()
+
+    own = on_path.copy()
+    own[1:] &= ~np.logical_and.accumulate((group[1:] == group[:-1]) & (share[1:] == share[:-1]), axis=1)
+    node = np.maximum.accumulate(np.where(own, np.arange(len(own))[:, None], 0), axis=0)
+    terms = np.zeros(on_path.shape, np.int64)
+    path, depth = np.nonzero(on_path)
+    np.add.at(terms, (node[path, depth], depth), rows["terms"].to_numpy()[path])
+
+    path, depth = np.nonzero(own)
+    above = np.arange(depth.sum()) - np.repeat(np.cumsum(depth) - depth, depth)
+    path, depth = np.repeat(path, depth), np.repeat(depth, depth)
+    lower, upper = (path, depth), (path, above)
+    for a, b in ((lower, upper), (upper, lower)):
+        value = distance(share[a], share[b]) - distance(share[a], absent[b]) - distance(absent[a], share[b]) + distance(absent[a], absent[b])
+        place, pairs = group[a] * len(names) + group[b], np.arange(len(names) ** 2 if len(names) ** 2 <= HELD else 0)
+        if not len(pairs):
+            pairs, place = np.unique(place, return_inverse=True)
+        total = np.zeros(len(pairs), np.int64)
+        np.add.at(total, place, terms[lower] * value)
+        first, second = names[pairs // len(names)], names[pairs % len(names)]
+        columns = [first.get_level_values(0), first.get_level_values(1), second.get_level_values(1)]
+        yield pa.record_batch([*(pa.array(c, pa.string()) for c in columns), pa.array(total)], ["lang", "source", "item", "value"])
 
 
 def share(found: str, words: str) -> Column:
@@ -186,7 +179,7 @@ def source_pairs(uses: DataFrame, groups: DataFrame) -> DataFrame:
 
     nodes = F.sort_array(F.collect_list(F.struct("source", "share", "absent")))
     paths = uses.groupBy("lang", "term").agg(nodes.alias("path")).groupBy("lang", "path").agg(F.count("*").alias("terms"))
-    in_order = paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path")
+    in_order = paths.repartition("lang", F.slice("path", 1, 3)).sortWithinPartitions("lang", "path")
     both = in_order.mapInArrow(shared_corrections, "lang string, source string, item string, value long")
 
     value = F.sum(F.col("value").cast("decimal(20,0)")).cast("long").alias("value")
