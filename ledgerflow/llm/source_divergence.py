@@ -111,6 +111,7 @@ def tree_corrections(rows: pa.Table, depths: np.ndarray) -> Iterator[pa.RecordBa
             pairs, place = np.unique(place, return_inverse=True)
         total = np.zeros(len(pairs), np.int64)
         np.add.at(total, place, terms[lower] * value)
+        pairs, total = pairs[total != 0], total[total != 0]
         first, second = names[pairs // len(names)], names[pairs % len(names)]
         columns = [first.get_level_values(0), first.get_level_values(1), second.get_level_values(1)]
         yield pa.record_batch([*(pa.array(c, pa.string()) for c in columns), pa.array(total)], ["lang", "source", "item", "value"])
