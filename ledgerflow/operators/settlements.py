@@ -7,10 +7,13 @@ change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import month_start
+from .macro import MACRO_DEFAULTS
 
 SUM_MONEY = "decimal(28,2)"
 
@@ -39,8 +42,11 @@ def payment_links(payments: DataFrame) -> DataFrame:
     )
 
 
-def days_to_pay(invoices: DataFrame, links: DataFrame) -> DataFrame:
-    """Paid invoices with the date of the last payment linked to them, in days from issue and from the due date."""
+def days_to_pay(invoices: DataFrame, links: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Paid invoices with the date of the last payment linked to them, in days from issue and from the due date.
+
+    ``carry`` names further invoice columns to keep.
+    """
     settled = links.groupBy("invoice_id").agg(F.max("payment_date").alias("settled_date"), F.count(F.lit(1)).alias("payment_count"))
     return invoices.filter("balance = 0").join(settled, "invoice_id").select(
         "invoice_id",
@@ -51,6 +57,7 @@ def days_to_pay(invoices: DataFrame, links: DataFrame) -> DataFrame:
         F.date_diff("settled_date", "invoice_date").alias("days_to_pay"),
         F.date_diff("settled_date", "due_date").alias("days_late"),
         "payment_count",
+        *carry,
     )
 
 
@@ -97,3 +104,88 @@ def service_revenue(invoices: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy(*service)
         .agg(F.sum("revenue").cast(SUM_MONEY).alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("invoices").alias("invoice_count"))
     )
+
+
+def history_at_invoice(invoices: DataFrame, settled: DataFrame, payments: DataFrame) -> DataFrame:
+    """The customer's payment history as it stood before each invoice's date.
+
+    ``settled`` is the result of :func:`days_to_pay`. What happened is first
+    summed per customer and day: an invoice counts on its date, a settlement
+    on the day by which the invoice existed and was paid, a payment on its
+    date. Running totals over these days give the history, so even a customer
+    with a tenth of all invoices is one row a day there, and the invoices of
+    one customer are spread by date when they look their day up.
+    """
+    kinds = [
+        invoices.select("customer_id", F.col("invoice_date").alias("day"), F.lit(1).alias("issued")),
+        settled.select(
+            "customer_id",
+            F.greatest("invoice_date", "settled_date").alias("day"),
+            F.lit(1).alias("settled"),
+            "days_to_pay",
+            F.coalesce(F.col("days_late") > 0, F.lit(False)).cast("int").alias("late"),
+        ),
+        payments.select("customer_id", F.col("payment_date").alias("day"), F.col("payment_date").alias("paid_on")),
+    ]
+    happened = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)
+    totals = ["issued", "settled", "days_to_pay", "late"]
+    daily = happened.groupBy("customer_id", "day").agg(*[F.sum(c).alias(c) for c in totals], F.max("paid_on").alias("paid_on"))
+    before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    running = [*(F.sum(c).over(before).alias(c) for c in totals), F.max("paid_on").over(before).alias("paid_on")]
+    known = daily.select("customer_id", F.col("day").alias("invoice_date"), *running)
+    settled_before = F.nullif(F.col("settled"), F.lit(0))
+    return invoices.join(known, ["customer_id", "invoice_date"]).select(
+        "invoice_id",
+        "customer_id",
+        "invoice_date",
+        F.coalesce("issued", F.lit(0)).alias("prior_invoice_count"),
+        F.coalesce("settled", F.lit(0)).alias("prior_settled_count"),
+        (F.col("days_to_pay") / settled_before).alias("prior_avg_days_to_pay"),
+        (F.col("late") / settled_before).alias("prior_late_share"),
+        F.date_diff("invoice_date", "paid_on").alias("days_since_last_payment"),
+    )
+
+
+def rate_calendar(macro: DataFrame) -> DataFrame:
+    """Each month's policy rate, and the sum of the rates of all days before the month.
+
+    A month without a rate takes that of the latest month before it that has
+    one, or the default. The calendar spans all four-digit years, so its size
+    is fixed. The rates of any run of days add up from two of its rows,
+    however long the run.
+    """
+    first, last = (F.lit(day).cast("date") for day in ("0001-01-01", "9999-12-01"))
+    months = macro.sparkSession.range(1).select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
+    rated = months.join(F.broadcast(macro.select(F.col("indicator_date").alias("month"), "bank_rate")), "month", "left")
+    by_month = Window.orderBy("month")
+    known = F.last("bank_rate", ignorenulls=True).over(by_month)
+    rates = rated.select("month", F.coalesce(known, F.lit(MACRO_DEFAULTS["bank_rate"])).cast("decimal(5,4)").alias("rate"))
+    earlier = F.sum(F.col("rate") * F.day(F.last_day("month"))).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    return rates.select("month", "rate", F.coalesce(earlier, F.lit(0)).cast("decimal(18,4)").alias("rates_before"))
+
+
+def late_payment_cost(invoices: DataFrame, settled: DataFrame, macro: DataFrame, as_of) -> DataFrame:
+    """Late days of each customer's invoices, and what financing the money owed has cost on these days.
+
+    Invoices paid late owed their amount from the day after the due date to
+    the day they were settled; overdue ones have owed today's balance since.
+    A day costs the sum owed times the policy rate of its month over 365.
+    ``settled`` is the result of :func:`days_to_pay` with ``amount``.
+    """
+    owed = [
+        settled.filter("days_late > 0").select("customer_id", "due_date", F.col("settled_date").alias("until"), F.col("amount").alias("owed")),
+        invoices.filter("status = 'Overdue' AND balance > 0").select(
+            "customer_id", "due_date", F.lit(as_of).cast("date").alias("until"), F.col("balance").alias("owed")
+        ),
+    ]
+    late = owed[0].unionByName(owed[1])
+    calendar = rate_calendar(macro)
+    for day in ("due_date", "until"):
+        rates = F.broadcast(calendar.select(F.col("month").alias("_month"), "rate", "rates_before"))
+        through = (F.col("rates_before") + F.col("rate") * F.day(day)).alias(f"_{day}")
+        late = late.join(rates, month_start(F.col(day)) == F.col("_month")).select(*late.columns, through)
+    return late.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("late_invoice_count"),
+        F.sum(F.date_diff("until", "due_date")).alias("late_days"),
+        (F.sum(F.col("owed") * (F.col("_until") - F.col("_due_date"))).cast("double") / 365).alias("financing_cost"),
+    )

@@ -425,3 +425,18 @@ def unreconciled_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, s
 def monthly_service_revenue(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
     led = Ledger(spark, root, as_of, staged=staged)
     return settlements.service_revenue(led.invoices_with_lines, led.customers)
+
+
+def payment_history_at_invoice(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    """Each invoice with its customer's payment history before that day, free of anything learned later."""
+    led = Ledger(spark, root, as_of, staged=staged)
+    settled = settlements.days_to_pay(led.invoices, settlements.payment_links(led.payments_with_lines))
+    return settlements.history_at_invoice(led.invoices, settled, led.payments)
+
+
+def late_payment_cost(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    """What each customer's late payments have cost in financing, with the fetched policy rates laid over the macro table."""
+    led = Ledger(spark, root, as_of, staged=staged)
+    rates = macro.merge_keep_existing(led.macro, macro.latest_rate_per_month(rate_observations(led.rate_payloads)))
+    settled = settlements.days_to_pay(led.invoices, invoice_payment_links(spark, root), carry=("amount",))
+    return settlements.late_payment_cost(led.invoices, settled, rates, led.as_of)

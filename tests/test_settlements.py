@@ -107,3 +107,60 @@ def test_scenario_slicer_reaches_forecasts_only(spark):
     chosen = Slicers(scenarios=("Base", "Stress"))
     assert {r.scenario for r in risk.apply_slicers(rows, chosen, "forecast_month").collect()} == {"Base", "Stress"}
     assert risk.apply_slicers(rows.drop("scenario"), chosen, "forecast_month").count() == 3
+
+
+def test_history_knows_nothing_of_the_day_itself_or_later(spark):
+    invoices = [
+        ("1", "A", date(2024, 1, 1), date(2024, 1, 31)),
+        ("2", "A", date(2024, 1, 10), None),
+        ("3", "A", date(2024, 2, 10), date(2024, 3, 1)),
+        ("4", "A", date(2024, 2, 11), date(2024, 3, 1)),
+        ("5", "B", date(2024, 2, 11), date(2024, 3, 1)),
+        ("6", "A", date(2024, 3, 1), date(2024, 3, 2)),
+    ]
+    settled = [
+        ("A", date(2024, 1, 1), date(2024, 2, 10), 40, 10),
+        ("A", date(2024, 1, 10), date(2024, 1, 5), -5, None),  # paid in advance
+    ]
+    paid = [("A", date(2024, 2, 10)), ("A", date(2024, 1, 5)), ("A", date(2023, 1, 5))]
+
+    def history(rows):
+        found = settlements.history_at_invoice(
+            spark.createDataFrame(rows, "invoice_id string, customer_id string, invoice_date date, due_date date"),
+            spark.createDataFrame(settled, "customer_id string, invoice_date date, settled_date date, days_to_pay int, days_late int"),
+            spark.createDataFrame(paid, "customer_id string, payment_date date"),
+        )
+        return {r.invoice_id: tuple(r)[3:] for r in found.collect()}
+
+    all_rows = history(invoices)
+    assert all_rows == {
+        "1": (0, 0, None, None, 361),
+        "2": (1, 0, None, None, 5),
+        "3": (2, 1, -5.0, 0.0, 36),
+        "4": (3, 2, 17.5, 0.5, 1),
+        "5": (0, 0, None, None, None),
+        "6": (4, 2, 17.5, 0.5, 20),
+    }
+    earlier = history(invoices[:-1])
+    assert earlier == {k: v for k, v in all_rows.items() if k != "6"}
+
+
+def test_late_cost_follows_the_rate_of_every_day(spark):
+    macro = spark.createDataFrame(
+        [(date(2024, 2, 1), Decimal("0.0400")), (date(2024, 3, 1), None), (date(2024, 5, 1), Decimal("0.0200"))],
+        "indicator_date date, bank_rate decimal(5,4)",
+    )
+    settled = spark.createDataFrame(
+        [
+            ("A", date(2024, 1, 30), date(2024, 2, 2), 3, Decimal(365)),  # a day before any rate, two days at 4%
+            ("A", date(2024, 4, 29), date(2024, 5, 1), 2, Decimal(730)),  # April has no rate of its own
+            ("A", date(2024, 4, 29), date(2024, 4, 29), 0, Decimal(730)),
+        ],
+        "customer_id string, due_date date, settled_date date, days_late int, amount decimal(18,2)",
+    )
+    invoices = spark.createDataFrame(
+        [("B", date(2024, 6, 28), "Overdue", Decimal(365)), ("B", date(2024, 6, 28), "Overdue", Decimal(-9)), ("C", date(2024, 7, 1), "Open", Decimal(9))],
+        "customer_id string, due_date date, status string, balance decimal(18,2)",
+    )
+    cost = {r.customer_id: (r.late_invoice_count, r.late_days, round(r.financing_cost, 9)) for r in settlements.late_payment_cost(invoices, settled, macro, "2024-06-30").collect()}
+    assert cost == {"A": (2, 5, round(0.05 + 2 * 0.04 + 2 * (0.04 + 0.02), 9)), "B": (1, 2, 0.04)}
