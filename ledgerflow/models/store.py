@@ -44,13 +44,17 @@ REGISTRY_SCHEMA = T.StructType(
 )
 
 
+LATEST = "latest"
+
+
 class ModelStore:
     """Saved models and model tables under one folder.
 
     Tables (metadata, registry, model outputs) live under ``root`` and
     persist across training runs. Saved models live under a ``tag`` that
     names the data they were trained on, so a model is only reused for the
-    same landed data and date.
+    same landed data and date. The tag ``LATEST`` holds whatever was saved last,
+    for jobs that score new data with the models of an earlier training.
     """
 
     def __init__(self, spark: SparkSession, root: str, tag: str = "default"):
@@ -73,8 +77,12 @@ class ModelStore:
         tag = hashlib.sha1(f"{as_of}|{landed}".encode()).hexdigest()[:16]
         return cls(spark, f"{work_root(spark)}/ledgerflow/{folder}/models", tag)
 
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/saved/{self.tag}/{name}/_CURRENT"
+    def latest(self) -> ModelStore:
+        """The same store, with the models that were saved last for any data."""
+        return ModelStore(self.spark, self.root, LATEST)
+
+    def _pointer(self, name: str, tag: str | None = None) -> str:
+        return f"{self.root}/saved/{tag or self.tag}/{name}/_CURRENT"
 
     def new_model_path(self, name: str) -> str:
         return f"{self.root}/saved/{self.tag}/{name}/v-{uuid.uuid4().hex}"
@@ -83,7 +91,8 @@ class ModelStore:
         """Make a saved model current; ``info`` is stored beside it as JSON."""
         if info is not None:
             write_text_atomic(self.spark, f"{path}/_INFO.json", json.dumps(info, sort_keys=True, default=str))
-        write_text_atomic(self.spark, self._pointer(name), path)
+        for tag in {self.tag, LATEST}:
+            write_text_atomic(self.spark, self._pointer(name, tag), path)
 
     def current_path(self, name: str) -> str | None:
         text = read_text(self.spark, self._pointer(name))

@@ -16,7 +16,7 @@ from .. import DEFAULT_AS_OF
 from ..operators import staging
 from ..sources import accounts as account_source
 from ..sources import landing, macro as macro_source
-from ..sources.store import TableStore
+from ..sources.store import TableStore, work_root
 
 
 class Ledger:
@@ -42,6 +42,15 @@ class Ledger:
         self.as_of = as_of if isinstance(as_of, date) else date.fromisoformat(str(as_of))
         self.loaded_at = loaded_at
         self.staged = staged
+        self._once: dict[str, DataFrame] = {}
+
+    def stage_once(self, *tables: str) -> Ledger:
+        """Write these staged tables to the checkpoint folder now, for reports that read them several times."""
+        work_root(self.spark)
+        for name in tables:
+            if self._stored(f"stg_{name}") is None:
+                self._once[name] = getattr(self, name).checkpoint()
+        return self
 
     def _stored(self, name: str) -> DataFrame | None:
         if self.staged is not None and self.staged.exists(name):
@@ -77,17 +86,17 @@ class Ledger:
     @property
     def invoices(self) -> DataFrame:
         stored = self._stored("stg_invoices")
-        return stored if stored is not None else self.staged_invoices.rows
+        return stored if stored is not None else self._once.get("invoices", self.staged_invoices.rows)
 
     @property
     def customers(self) -> DataFrame:
         stored = self._stored("stg_customers")
-        return stored if stored is not None else self.staged_customers.rows
+        return stored if stored is not None else self._once.get("customers", self.staged_customers.rows)
 
     @property
     def payments(self) -> DataFrame:
         stored = self._stored("stg_payments")
-        return stored if stored is not None else self.staged_payments.rows
+        return stored if stored is not None else self._once.get("payments", self.staged_payments.rows)
 
     @property
     def macro(self) -> DataFrame:

@@ -10,9 +10,10 @@ run as separate jobs. Metadata and the registry persist across runs.
 from __future__ import annotations
 
 import logging
+import time
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from ..models import forecast as fc
 from ..models import isolation as iso
 from ..models.shapley import feature_contributions, load_trees
 from ..models.store import ModelStore, latest_registry
-from ..sources.store import work_root
+from ..sources.store import TableStore, work_root
 from ..operators import features, insights, macro, marts, risk
 from ..operators.features import ANOMALY_FEATURES, CLASSIFIER_FEATURES
 from .ledger import Ledger
@@ -37,6 +38,7 @@ CLASSIFIER = "overdue_classifier"
 FORECASTER = "revenue_forecaster"
 MACRO_MODEL = "revenue_macro_adjustment"
 DETECTOR = "anomaly_detector"
+MODELS = (CLASSIFIER, FORECASTER, DETECTOR)
 SERIES_KEY = "series"
 
 
@@ -44,20 +46,36 @@ def model_store(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> ModelSto
     return ModelStore.for_ledger(spark, root, as_of)
 
 
-def _features(led: Ledger) -> DataFrame:
-    return features.invoice_features(led.invoices, led.payments, led.macro, led.as_of)
+class Inputs:
+    """A ledger and the features of all its invoices."""
+
+    def __init__(self, ledger: Ledger):
+        self.ledger = ledger
+
+    @cached_property
+    def features(self) -> DataFrame:
+        led = self.ledger
+        return features.invoice_features(led.invoices, led.payments, led.macro, led.as_of)
+
+    def derived_once(self) -> Inputs:
+        """The same, with the features written to the checkpoint folder now, for jobs that read them several times."""
+        work_root(self.ledger.spark)
+        self.features = self.features.checkpoint()
+        return self
 
 
 # -- overdue classifier ----------------------------------------------------
 
 
-def train_classifier(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: ModelStore | None = None, retrain: bool = False) -> dict:
+def train_classifier(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: ModelStore | None = None, retrain: bool = False, inputs: Inputs | None = None
+) -> dict:
     """Train (or reuse) the classifier for this ledger and date; returns its metadata."""
     store = store or model_store(spark, root, as_of)
     if not retrain and store.current_path(CLASSIFIER):
         return store.info(CLASSIFIER)
-    led = Ledger(spark, root, as_of)
-    labelled = features.training_rows(_features(led), led.as_of)
+    inputs = inputs or Inputs(Ledger(spark, root, as_of))
+    labelled = features.training_rows(inputs.features, inputs.ledger.as_of)
     result = clf.fit_overdue_classifier(labelled)
     info = {
         "model_name": CLASSIFIER,
@@ -94,26 +112,24 @@ def classifier_metadata(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return spark.createDataFrame([row] if info.get("outcome") == "trained" else [], schema)
 
 
-def _classifier(spark: SparkSession, root: str, as_of) -> tuple[GBTClassificationModel, str]:
-    store = model_store(spark, root, as_of)
-    train_classifier(spark, root, as_of, store)
+def saved_classifier(store: ModelStore) -> str:
     path = store.current_path(CLASSIFIER)
     if path is None:
         raise FileNotFoundError("no trained overdue classifier; scoring needs one")
-    return GBTClassificationModel.load(path), path
+    return path
 
 
-def _explained_candidates(spark: SparkSession, root: str, as_of) -> DataFrame:
+def _explained_candidates(inputs: Inputs, store: ModelStore) -> DataFrame:
     """Valid scoring candidates with margin and Shapley contributions, in one Arrow pass."""
-    _, path = _classifier(spark, root, as_of)
-    led = Ledger(spark, root, as_of)
-    cand = clf.assemble(features.scoring_rows(_features(led)))
-    return feature_contributions(cand, load_trees(spark, path), passthrough=("customer_id", "balance"))
+    cand = clf.assemble(features.scoring_rows(inputs.features))
+    return feature_contributions(cand, load_trees(store.spark, saved_classifier(store)), passthrough=("customer_id", "balance"))
 
 
 def contributions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Exact Shapley contributions of each feature to each candidate's margin."""
-    return _explained_candidates(spark, root, as_of).select("invoice_id", "contributions", "base_value")
+    store = model_store(spark, root, as_of)
+    train_classifier(spark, root, as_of, store)
+    return _explained_candidates(Inputs(Ledger(spark, root, as_of)), store).select("invoice_id", "contributions", "base_value")
 
 
 def _with_top_factor(df: DataFrame) -> DataFrame:
@@ -138,16 +154,22 @@ def main_risk_drivers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, n: in
 
 
 def score_overdue(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Predictions of a classifier trained on this ledger; see :func:`predictions`."""
+    store = model_store(spark, root, as_of)
+    train_classifier(spark, root, as_of, store)
+    return predictions(Inputs(Ledger(spark, root, as_of)), store)
+
+
+def predictions(inputs: Inputs, store: ModelStore) -> DataFrame:
     """Predictions for every valid candidate: probability, tier, delay, cost, top factor.
 
     The probability is the boosted model's logistic link of its margin,
     1 / (1 + exp(-2 margin)), rounded to 4 places; tier and delay follow
     from the rounded value.
     """
-    led = Ledger(spark, root, as_of)
-    explained = _with_top_factor(_explained_candidates(spark, root, as_of))
+    explained = _with_top_factor(_explained_candidates(inputs, store))
     scored = explained.withColumn("p", F.round(1.0 / (1.0 + F.exp(-2.0 * F.col("margin"))), 4))
-    rate = macro.latest_macro(led.macro).select("bank_rate").scalar()
+    rate = macro.latest_macro(inputs.ledger.macro).select("bank_rate").scalar()
     return risk.predictions(scored, rate).select(
         "invoice_id",
         "customer_id",
@@ -183,13 +205,14 @@ def _ledger_series(led: Ledger) -> DataFrame:
     return features.revenue_series(led.invoices, led.customers, led.macro).withColumn(SERIES_KEY, F.lit("ledger"))
 
 
-def train_forecaster(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: ModelStore | None = None, retrain: bool = False) -> dict:
+def train_forecaster(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: ModelStore | None = None, retrain: bool = False, inputs: Inputs | None = None
+) -> dict:
     """Fit the trend model and its macro adjustment; both are saved."""
     store = store or model_store(spark, root, as_of)
     if not retrain and store.current_path(FORECASTER):
         return store.info(FORECASTER)
-    led = Ledger(spark, root, as_of)
-    series = _ledger_series(led).persist()
+    series = _ledger_series(inputs.ledger if inputs else Ledger(spark, root, as_of)).persist()
     try:
         params = fc.fit_trend_models(series, (SERIES_KEY,)).persist()
         fitted = params.collect()
@@ -250,13 +273,17 @@ FORECAST_SCHEMA = "forecast_month date, scenario string, forecast_revenue decima
 
 
 def scenario_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """12 months x Base, Stress and Upside: forecast and bounds, clipped at 0."""
+    """Forecast of a model trained on this ledger; see :func:`outlook`."""
     store = model_store(spark, root, as_of)
     train_forecaster(spark, root, as_of, store)
-    path = store.current_path(FORECASTER)
+    return outlook(Ledger(spark, root, as_of), store)
+
+
+def outlook(led: Ledger, store: ModelStore) -> DataFrame:
+    """12 months x Base, Stress and Upside: forecast and bounds, clipped at 0; no rows without a saved model."""
+    spark, path = store.spark, store.current_path(FORECASTER)
     if path is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
-    led = Ledger(spark, root, as_of)
     params = spark.read.parquet(path + "/params")
     mean_y = params.select("mean_y").first()[0]
     mpath = store.current_path(MACRO_MODEL)
@@ -410,13 +437,14 @@ def pooled_macro_adjustment(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 # -- anomaly detector ------------------------------------------------------
 
 
-def train_detector(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: ModelStore | None = None, retrain: bool = False) -> dict:
+def train_detector(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: ModelStore | None = None, retrain: bool = False, inputs: Inputs | None = None
+) -> dict:
     """Grow the isolation forest on all invoices and fix the 5% flag cut-off."""
     store = store or model_store(spark, root, as_of)
     if not retrain and store.current_path(DETECTOR):
         return store.info(DETECTOR)
-    led = Ledger(spark, root, as_of)
-    rows = features.anomaly_rows(_features(led)).persist()
+    rows = features.anomaly_rows((inputs or Inputs(Ledger(spark, root, as_of))).features).persist()
     try:
         n = rows.count()
         if n == 0:
@@ -465,16 +493,20 @@ FLAG_SCHEMA = "invoice_id string, anomaly_score decimal(8,4), is_anomaly boolean
 
 
 def flag_anomalies(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 600, amount_threshold: float = 20_000.0) -> DataFrame:
-    """Score recent invoices with the saved forest; flag those below the cut-off."""
+    """Flags of a detector trained on this ledger; see :func:`anomaly_flags`."""
     store = model_store(spark, root, as_of)
     train_detector(spark, root, as_of, store)
-    path = store.current_path(DETECTOR)
+    return anomaly_flags(Inputs(Ledger(spark, root, as_of)), store, days, amount_threshold)
+
+
+def anomaly_flags(inputs: Inputs, store: ModelStore, days: int = 600, amount_threshold: float = 20_000.0) -> DataFrame:
+    """Score recent invoices with the saved forest; flag those below the cut-off. No rows without a saved forest."""
+    spark, path = store.spark, store.current_path(DETECTOR)
     if path is None:
         return spark.createDataFrame([], FLAG_SCHEMA)
     cut = float(store.info(DETECTOR)["cutoff"])
     forest = iso.load_forest(spark, path + "/forest")
-    led = Ledger(spark, root, as_of)
-    recent = features.anomaly_rows(features.recent_rows(_features(led), led.as_of, days))
+    recent = features.anomaly_rows(features.recent_rows(inputs.features, inputs.ledger.as_of, days))
     scored = iso.anomaly_scores(recent, forest, ANOMALY_FEATURES, keep_features=True)
     flagged = F.col("score") < F.lit(cut)
     return scored.select(
@@ -494,7 +526,7 @@ def flag_anomalies(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
 def scoring_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Label balance, predictions per tier and anomalies flagged, one row per metric."""
     led = Ledger(spark, root, as_of)
-    labels = features.training_rows(_features(led), led.as_of).agg(F.avg(F.col("label").cast("double"))).first()[0]
+    labels = features.training_rows(Inputs(led).features, led.as_of).agg(F.avg(F.col("label").cast("double"))).first()[0]
     tiers = {r["risk_tier"]: r["n"] for r in score_overdue(spark, root, as_of).groupBy("risk_tier").agg(F.count(F.lit(1)).alias("n")).collect()}
     flags = flag_anomalies(spark, root, as_of).agg(
         F.count_if("is_anomaly").alias("flagged"), F.count(F.lit(1)).alias("scored")
@@ -513,11 +545,11 @@ def scoring_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 # -- weekly and daily jobs -------------------------------------------------
 
 
-def run_training(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, retrain: bool = False) -> DataFrame:
-    """Train the three models; one failing does not stop the others."""
-    import time
-
+def run_training(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, retrain: bool = False, inputs: Inputs | None = None) -> DataFrame:
+    """Train the three models on one set of features; one failing does not stop the others."""
     store = model_store(spark, root, as_of)
+    if inputs is None and (retrain or not all(store.current_path(name) for name in MODELS)):
+        inputs = Inputs(Ledger(spark, root, as_of)).derived_once()
     jobs = [
         (CLASSIFIER, train_classifier, "auc_roc"),
         (FORECASTER, train_forecaster, "r2"),
@@ -527,7 +559,7 @@ def run_training(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, retrain: b
     for name, job, metric in jobs:
         start = time.monotonic()
         try:
-            info = job(spark, root, as_of, store, retrain)
+            info = job(spark, root, as_of, store, retrain, inputs)
             rows.append((name, info.get("outcome", "trained"), info.get(metric)))
         except Exception:  # a failed model is reported, not fatal
             log.exception("training %s failed", name)
@@ -536,25 +568,33 @@ def run_training(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, retrain: b
     return spark.createDataFrame(rows, "model_name string, outcome string, metric double")
 
 
-def run_scoring(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_scoring(
+    spark: SparkSession,
+    root: str,
+    as_of=DEFAULT_AS_OF,
+    inputs: Inputs | None = None,
+    output: TableStore | None = None,
+    scored_at: datetime | None = None,
+) -> DataFrame:
     """Replace predictions, forecast and anomaly flags; report rows written.
 
-    A missing classifier fails the job. An empty output keeps the old table
-    (and reports 0).
+    The job loads the models that were saved last and trains none. A missing
+    classifier fails it before anything is written. A missing forecaster or
+    detector, or any empty output, keeps the old table and reports 0 rows. The
+    tables switch together. They are written to ``output``, by default the
+    model store's own tables.
     """
-    import time
-
-    store = model_store(spark, root, as_of)
-    train_forecaster(spark, root, as_of, store)
-    train_detector(spark, root, as_of, store)
-    if store.current_path(CLASSIFIER) is None:
-        train_classifier(spark, root, as_of, store)
     start = time.monotonic()
-    outputs = {
-        "ml_invoice_predictions": score_overdue(spark, root, as_of).withColumn("scored_at", F.current_timestamp()),
-        "ml_revenue_forecast": scenario_forecast(spark, root, as_of).withColumn("generated_at", F.current_timestamp()),
-        "ml_anomaly_flags": flag_anomalies(spark, root, as_of).withColumn("flagged_at", F.current_timestamp()),
-    }
-    rows = [(name, store.tables.replace(name, df)) for name, df in outputs.items()]
-    log.info("scoring finished in %.1fs: %s", time.monotonic() - start, rows)
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+    store = model_store(spark, root, as_of).latest()
+    saved_classifier(store)
+    inputs = inputs or Inputs(Ledger(spark, root, as_of)).derived_once()
+    at = F.lit(scored_at or datetime.now().astimezone())
+    counts = (output or store.tables).replace_many(
+        {
+            "ml_invoice_predictions": predictions(inputs, store).withColumn("scored_at", at),
+            "ml_revenue_forecast": outlook(inputs.ledger, store).withColumn("generated_at", at),
+            "ml_anomaly_flags": anomaly_flags(inputs, store).withColumn("flagged_at", at),
+        }
+    )
+    log.info("scoring finished in %.1fs: %s", time.monotonic() - start, counts)
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows_written bigint")
