@@ -4,16 +4,17 @@ The trend model follows Taylor and Letham (2018): a piecewise-linear trend
 with changepoints spread over the first 80% of the history, whose slope
 changes are shrunk towards zero (prior scale 0.10), plus a Fourier series for
 yearly seasonality. It is fitted by penalised least squares on the series
-scaled by its largest absolute value. Monthly data supports at most six
+scaled by its largest absolute value; the season is a share of the trend, so
+it grows with it. Monthly data supports at most six
 yearly harmonics, and series under two years get none. The 80% band holds
 both the error of a single month and that of the fit, which grows with the
 horizon and is larger for short series.
 
 Every series is one task of a grouped ``applyInPandas``, so a table of many
 series (per country, per customer) fits in parallel and only the small
-parameter table comes back. The macro adjustment is an MLlib boosted
-regression of residuals (scaled by each series' mean) on rate, CPI and sector
-index, pooled over all series.
+parameter table comes back. The macro adjustment is a boosted regression of
+residuals (scaled by each series' mean) on rate, CPI and sector index, pooled
+over all series.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_MONTHS = 6
 MACRO_FEATURES = ["bank_rate", "cpi", "sector_index"]
 YEAR_DAYS = 365.25
+#: Fits of a seasonal series, each with the level that the one before it found.
+LEVEL_FITS = 4
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class TrendSettings:
     max_changepoints: int = 25
     yearly_order: int = 6
     seasonality_prior: float = 10.0
-    #: Series shorter than this have their slope held back, the more the shorter they are.
+    #: Series shorter than this get a straight trend without a season.
     full_trend_months: int = 24
 
 
@@ -59,6 +60,7 @@ PARAM_FIELDS = [
     T.StructField("changepoints", T.ArrayType(T.DoubleType())),
     T.StructField("beta", T.ArrayType(T.DoubleType())),
     T.StructField("order", T.IntegerType()),
+    T.StructField("level", T.ArrayType(T.DoubleType())),
     T.StructField("sigma", T.DoubleType()),
     T.StructField("free_months", T.DoubleType()),
     T.StructField("spread", T.ArrayType(T.DoubleType())),
@@ -68,14 +70,13 @@ PARAM_FIELDS = [
 ]
 
 
-def _design(days: np.ndarray, first_day: float, span: float, changepoints: np.ndarray, order: int) -> np.ndarray:
+def _design(days: np.ndarray, first_day: float, span: float, changepoints: np.ndarray, order: int, level: np.ndarray) -> np.ndarray:
+    """Columns of the trend, then those of the season, which swings in proportion to ``level`` (a trend's coefficients)."""
     t = (days - first_day) / span
-    cols = [np.ones_like(t), t]
-    cols += [np.maximum(t - c, 0.0) for c in changepoints]
-    for k in range(1, order + 1):
-        angle = 2 * np.pi * k * days / YEAR_DAYS
-        cols += [np.sin(angle), np.cos(angle)]
-    return np.column_stack(cols)
+    trend = np.column_stack([np.ones_like(t), t, *(np.maximum(t - c, 0.0) for c in changepoints)])
+    angles = [2 * np.pi * k * days / YEAR_DAYS for k in range(1, order + 1)]
+    season = [wave(angle) * (trend @ level) for angle in angles for wave in (np.sin, np.cos)]
+    return np.column_stack([trend, *season])
 
 
 def fit_series(days: np.ndarray, y: np.ndarray, s: TrendSettings = TrendSettings()) -> dict:
@@ -91,18 +92,16 @@ def fit_series(days: np.ndarray, y: np.ndarray, s: TrendSettings = TrendSettings
     # A yearly pattern shows only once it repeats.
     order = int(min(s.yearly_order, n // 8)) if n >= s.full_trend_months else 0
     scale = float(np.max(np.abs(y))) or 1.0
-    x = _design(days, first, span, cps, order)
     ys = y / scale
-    # Penalties: none on the level, and on the slope only for short series;
-    # shrinkage of slope changes (ridge with scale = prior) and a weak one of
-    # the seasonality.
-    pen = np.zeros(x.shape[1])
-    pen[1] = max(s.full_trend_months / n - 1.0, 0.0)
+    pen = np.zeros(2 + len(cps) + 2 * order)
     pen[2 : 2 + len(cps)] = 1.0 / s.changepoint_prior
     pen[2 + len(cps) :] = 1.0 / s.seasonality_prior
-    xa = np.vstack([x, np.diag(pen)])
-    ya = np.concatenate([ys, np.zeros(x.shape[1])])
-    beta, *_ = np.linalg.lstsq(xa, ya, rcond=None)
+    # The season multiplies the trend, so each fit takes the level from the one before it.
+    level = np.eye(2 + len(cps))[0]
+    for _ in range(LEVEL_FITS if order else 1):
+        x = _design(days, first, span, cps, order, level)
+        beta, *_ = np.linalg.lstsq(np.vstack([x, np.diag(pen)]), np.concatenate([ys, np.zeros(len(pen))]), rcond=None)
+        used, level = level, beta[: 2 + len(cps)]
     fitted = x @ beta * scale
     resid = y - fitted
     # The penalised fit uses as many terms as its hat matrix has trace; what is
@@ -119,6 +118,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, s: TrendSettings = TrendSettings
         "changepoints": [float(c) for c in cps],
         "beta": [float(b) for b in beta],
         "order": order,
+        "level": [float(b) for b in used],
         "sigma": sigma,
         "free_months": free,
         "spread": [float(v) for v in inverse.ravel()],
@@ -139,7 +139,7 @@ def predict_series(params: dict, days: np.ndarray) -> tuple[np.ndarray, np.ndarr
     The band holds the error of a single month and that of the fit itself,
     which grows beyond the months the model has seen.
     """
-    x = _design(days.astype(float), params["first_day"], params["span_days"], np.array(params["changepoints"]), params["order"])
+    x = _design(days.astype(float), params["first_day"], params["span_days"], np.array(params["changepoints"]), params["order"], np.array(params["level"]))
     yhat = x @ np.array(params["beta"]) * params["y_scale"]
     spread = np.array(params["spread"]).reshape(x.shape[1], -1)
     of_fit = np.maximum(np.einsum("ij,jk,ik->i", x, spread, x), 0.0)
@@ -232,47 +232,111 @@ def residuals(series: DataFrame, params: DataFrame, keys: tuple[str, ...]) -> Da
     return _join_null_safe(out, params.select(*keys, "mean_y"), list(keys))
 
 
+def backtest(series: DataFrame, keys: tuple[str, ...], as_of, months: int, horizon: int = 12) -> DataFrame:
+    """Errors of past forecasts by months ahead: horizon_months, forecast_count, error_share, covered_share.
+
+    Every series is forecast from each of the ``months`` month ends before the
+    month of ``as_of``, as a series of its own that ends there.
+    """
+    this_month = F.trunc(F.lit(as_of).cast("date"), "month")
+    last_known = F.explode(F.sequence(F.add_months(this_month, -months), F.add_months(this_month, -1), F.expr("INTERVAL 1 MONTH")))
+    past = series.select(*keys, "ds", "y", last_known.alias("made")).filter("ds <= made")
+    by = (*keys, "made")
+    params = fit_trend_models(past, by)
+    ahead = F.explode(F.sequence(F.add_months("made", 1), F.add_months("made", horizon), F.expr("INTERVAL 1 MONTH")))
+    forecasts = predict_trend(params, params.select(*by, ahead.alias("ds")).filter(F.col("ds") <= this_month), by)
+    both = _join_null_safe(forecasts, series.filter("y IS NOT NULL").select(*keys, "ds", "y"), [*keys, "ds"])
+    lower, value, upper = (F.greatest(F.col(c), F.lit(0.0)) for c in ("lower", "yhat", "upper"))
+    missed = both.groupBy(F.months_between("ds", "made").cast("int").alias("horizon_months")).agg(
+        F.count(F.lit(1)).alias("forecast_count"),
+        (F.sum(F.abs(F.col("y") - value)) / F.sum("y")).alias("error_share"),
+        F.avg(F.col("y").between(lower, upper).cast("double")).alias("covered_share"),
+    )
+    horizons = series.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("horizon_months"))
+    return horizons.join(missed, "horizon_months", "left").fillna(0, ["forecast_count"])
+
+
 @dataclass(frozen=True)
 class MacroBoostParams:
     trees: int = 100
     depth: int = 3
     learning_rate: float = 0.05
-    seed: int = 42
 
 
-def fit_macro_adjustment(resid: DataFrame, params: MacroBoostParams = MacroBoostParams()) -> tuple[GBTRegressionModel | None, int]:
-    """Boosted regression of residual / series mean on the three macro indicators.
+class MacroAdjustment:
+    """Boosted regression trees over the macro indicators of a month.
 
-    Uses months where all three indicators are known; needs six such rows,
-    else returns no model (an adjustment of 0).
+    A tree is a value, or a feature's place, a threshold, and the trees for
+    rows at most and above it. ``importances`` is each feature's share of the
+    error that all splits removed.
     """
-    rows = resid.dropna(subset=MACRO_FEATURES).filter(F.col("mean_y") != 0).withColumn(
-        "target", F.col("residual") / F.col("mean_y")
-    )
-    n = rows.count()
-    if n < MIN_MONTHS:
-        return None, n
-    # One row per series-month: sized by rows, not by the session's shuffle width.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sized = rows.repartition(max(1, min(cores, -(-n // 50_000))))
-    data = VectorAssembler(inputCols=MACRO_FEATURES, outputCol="vec").transform(sized).persist()
-    gbt = GBTRegressor(
-        featuresCol="vec",
-        labelCol="target",
-        maxIter=params.trees,
-        maxDepth=params.depth,
-        stepSize=params.learning_rate,
-        seed=params.seed,
-        checkpointInterval=25,
-    )
-    return gbt.fit(data), n
 
+    def __init__(self, trees: list, rate: float, importances: list[float], rmse: float):
+        self.trees, self.rate, self.importances, self.rmse = trees, rate, importances, rmse
+
+    def predict(self, conditions: list[float]) -> float:
+        """Residual to expect under these indicators, as a share of a series' mean."""
+        return self.rate * sum(_leaf(tree, conditions) for tree in self.trees)
 
-def macro_adjustment(model: GBTRegressionModel | None, conditions: DataFrame, mean_y: Column) -> DataFrame:
-    """Adjustment in currency for each row of ``conditions`` (0 without a model)."""
-    if model is None:
-        return conditions.withColumn("adjustment", F.lit(0.0))
-    vec = VectorAssembler(inputCols=MACRO_FEATURES, outputCol="vec").transform(conditions)
-    return model.setFeaturesCol("vec").transform(vec).withColumn("adjustment", F.col("prediction") * mean_y).drop(
-        "vec", "prediction"
+
+def _leaf(tree, row) -> float:
+    while isinstance(tree, (list, tuple)):
+        feature, threshold, low, high = tree
+        tree = low if row[feature] <= threshold else high
+    return tree
+
+
+def grow_tree(x: np.ndarray, n: np.ndarray, total: np.ndarray, depth: int, gains: np.ndarray):
+    """The tree that removes most squared error, one split at a time, from ``n`` rows a month with these sums.
+
+    Adds what each feature's splits removed to ``gains``.
+    """
+    mean = float(total.sum() / n.sum())
+    best = (1e-12 * float(np.abs(total).max()) ** 2, None)
+    for feature in range(x.shape[1]) if depth else ():
+        order = np.argsort(x[:, feature], kind="stable")
+        value, rows, sums = x[order, feature], np.cumsum(n[order]), np.cumsum(total[order])
+        cut = np.nonzero(np.diff(value))[0]
+        if len(cut):
+            left, right = (sums[cut], rows[cut]), (sums[-1] - sums[cut], rows[-1] - rows[cut])
+            gain = left[0] ** 2 / left[1] + right[0] ** 2 / right[1] - sums[-1] ** 2 / rows[-1]
+            at = int(np.argmax(gain))
+            if gain[at] > best[0]:
+                best = (float(gain[at]), (feature, float(value[cut[at]] + value[cut[at] + 1]) / 2))
+    if best[1] is None:
+        return mean
+    feature, threshold = best[1]
+    gains[feature] += best[0]
+    low = x[:, feature] <= threshold
+    return [feature, threshold, *(grow_tree(x[side], n[side], total[side], depth - 1, gains) for side in (low, ~low))]
+
+
+def fit_macro_adjustment(resid: DataFrame, params: MacroBoostParams = MacroBoostParams()) -> tuple[MacroAdjustment | None, int]:
+    """Boosted regression of residual / series mean on the three macro indicators, and the rows it used.
+
+    Uses months where all three indicators are known; needs six such rows,
+    else returns no model (an adjustment of 0). Every series shares a month's
+    indicators, and squared error needs only the count and the sum of its
+    rows. Spark adds these up over all series, and the trees grow on one row a
+    month: the result is that of a fit on all rows.
+    """
+    target = F.col("residual") / F.col("mean_y")
+    months = (
+        resid.dropna(subset=["residual", *MACRO_FEATURES])
+        .filter(F.col("mean_y") != 0)
+        .groupBy(*MACRO_FEATURES)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(target).alias("total"), F.sum(target * target).alias("squares"))
+        .orderBy(*MACRO_FEATURES)
+        .toPandas()
     )
+    used = int(months["n"].sum())
+    if used < MIN_MONTHS:
+        return None, used
+    x, n, total = months[MACRO_FEATURES].to_numpy(float), months["n"].to_numpy(float), months["total"].to_numpy(float)
+    fitted, gains, trees = np.zeros(len(x)), np.zeros(x.shape[1]), []
+    for _ in range(params.trees):
+        trees.append(grow_tree(x, n, total - n * fitted, params.depth, gains))
+        fitted += params.learning_rate * np.array([_leaf(trees[-1], row) for row in x])
+    error = months["squares"].sum() - 2 * (fitted @ total) + n @ fitted**2
+    shares = (gains / gains.sum() if gains.sum() else gains).tolist()
+    return MacroAdjustment(trees, params.learning_rate, shares, float(np.sqrt(max(error, 0.0) / used))), used

@@ -7,12 +7,14 @@ used to check the rules exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import estimated_delay_days, risk_tier
 from ..sources.store import work_root
-from .measures import Slicers
+from .measures import SUM_MONEY, Slicers
 
 PROBABILITY = "decimal(5,4)"
 
@@ -83,6 +85,24 @@ def apply_slicers(df: DataFrame, slicers: Slicers, date_col: str = "invoice_date
     return df.filter(cond)
 
 
+def sliced_tables(facts: DataFrame, by_invoice: dict[str, DataFrame], by_month: dict[str, tuple[DataFrame, str, str]], slicers: Slicers) -> DataFrame:
+    """Rows and totals that remain of every report table under the same slicers.
+
+    Tables with an ``invoice_id`` are linked to the invoice facts: a row stays
+    if its invoice does, and counts with that invoice's balance. The others
+    are given with their month and amount columns and obey only the slicers
+    that they have a column for.
+    """
+    left = apply_slicers(facts, slicers).select("invoice_id", "balance")
+    parts = {name: (table.select("invoice_id").join(left, "invoice_id"), "balance") for name, table in by_invoice.items()}
+    parts |= {name: (apply_slicers(table, slicers, month), amount) for name, (table, month, amount) in by_month.items()}
+    counted = [
+        rows.agg(F.count(F.lit(1)).alias("row_count"), F.sum(amount).cast(SUM_MONEY).alias("total")).select(F.lit(name).alias("table_name"), "*")
+        for name, (rows, amount) in parts.items()
+    ]
+    return reduce(DataFrame.unionByName, counted)
+
+
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Exact 1-based position of every row in a total order, computed distributed.
 

@@ -14,7 +14,6 @@ import time
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -231,9 +230,8 @@ def train_forecaster(
         adjust, used = fc.fit_macro_adjustment(fc.residuals(series, params, (SERIES_KEY,)))
         info["macro_rows"] = used
         if adjust is not None:
-            mpath = store.new_model_path(MACRO_MODEL)
-            adjust.write().save(mpath)
-            store.publish(MACRO_MODEL, mpath, {"rows": used})
+            # A model of some hundred numbers: it fits into its own description.
+            store.publish(MACRO_MODEL, store.new_model_path(MACRO_MODEL), {"rows": used, **vars(adjust)})
         store.publish(FORECASTER, path, info)
         store.upsert_metadata(
             {
@@ -286,13 +284,12 @@ def outlook(led: Ledger, store: ModelStore) -> DataFrame:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     params = spark.read.parquet(path + "/params")
     mean_y = params.select("mean_y").first()[0]
-    mpath = store.current_path(MACRO_MODEL)
-    adjust_model = GBTRegressionModel.load(mpath) if mpath else None
-    scen = macro.macro_scenarios(macro.latest_macro(led.macro))
+    saved = store.info(MACRO_MODEL)
+    adjust = fc.MacroAdjustment(**{k: v for k, v in saved.items() if k != "rows"}) if saved else None
     # Three scenario rows: small and bounded, so they are attached as literals.
     adjustments = [
-        (r["scenario"], float(r["adjustment"]))
-        for r in fc.macro_adjustment(adjust_model, scen, F.lit(mean_y)).select("scenario", "adjustment").collect()
+        (r["scenario"], mean_y * adjust.predict([r[c] for c in fc.MACRO_FEATURES]) if adjust else 0.0)
+        for r in macro.macro_scenarios(macro.latest_macro(led.macro)).collect()
     ]
     months = params.select(SERIES_KEY, fc.months_after(led.as_of).alias("ds"))
     base = fc.predict_trend(params, months, (SERIES_KEY,))
@@ -380,6 +377,19 @@ def country_forecasts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     )
 
 
+def forecast_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, months: int = 18) -> DataFrame:
+    """How far country forecasts made at each of the last ``months`` month ends missed, by months ahead.
+
+    The forecasts reach back from the month before ``as_of``. Each is made from
+    the months up to its own date, so a later month never changes it.
+    """
+    led = Ledger(spark, root, as_of)
+    work_root(spark)
+    # Countries x months: small, and read by the fits and by the comparison.
+    series = features.revenue_series(led.invoices, led.customers, led.macro, by=("country",)).select("country", "ds", "y").checkpoint()
+    return fc.backtest(series, ("country",), led.as_of, months)
+
+
 def customer_forecasts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One trend model per customer with at least six months of invoices, 12 months ahead.
 
@@ -409,29 +419,17 @@ def customer_forecasts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 def pooled_macro_adjustment(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fit the macro adjustment pooled over per-country series; report the fit."""
     led = Ledger(spark, root, as_of)
-    series = features.revenue_series(led.invoices, led.customers, led.macro, by=("country",)).persist()
-    try:
-        params = fc.fit_trend_models(series, ("country",)).persist()
-        resid = fc.residuals(series, params, ("country",)).persist()
-        model, used = fc.fit_macro_adjustment(resid)
-        n_series = params.count()
-        schema = (
-            "model_name string, series_count bigint, training_rows bigint, rmse_scaled double, "
-            "importance_bank_rate double, importance_cpi double, importance_sector_index double"
-        )
-        if model is None:
-            return spark.createDataFrame([("revenue_macro_adjustment", n_series, used, None, None, None, None)], schema)
-        from pyspark.ml.feature import VectorAssembler
-
-        rows = resid.dropna(subset=fc.MACRO_FEATURES).filter(F.col("mean_y") != 0).withColumn(
-            "target", F.col("residual") / F.col("mean_y")
-        )
-        pred = model.setFeaturesCol("vec").transform(VectorAssembler(inputCols=fc.MACRO_FEATURES, outputCol="vec").transform(rows))
-        rmse = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))).first()[0]
-        imp = model.featureImportances.toArray().tolist()
-        return spark.createDataFrame([("revenue_macro_adjustment", n_series, used, float(rmse), *map(float, imp))], schema)
-    finally:
-        series.unpersist()
+    work_root(spark)
+    # Countries x months: small, and read by the fit and by the residuals.
+    series = features.revenue_series(led.invoices, led.customers, led.macro, by=("country",)).checkpoint()
+    params = fc.fit_trend_models(series, ("country",)).checkpoint()
+    model, used = fc.fit_macro_adjustment(fc.residuals(series, params, ("country",)))
+    schema = (
+        "model_name string, series_count bigint, training_rows bigint, rmse_scaled double, "
+        "importance_bank_rate double, importance_cpi double, importance_sector_index double"
+    )
+    fit = (model.rmse, *model.importances) if model else (None,) * 4
+    return spark.createDataFrame([(MACRO_MODEL, params.count(), used, *fit)], schema)
 
 
 # -- anomaly detector ------------------------------------------------------

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
-from ..operators import accounts, calendar, marts, quality
+from ..operators import accounts, calendar, features, macro, marts, quality, risk
+from ..operators.measures import Slicers
 from ..sources.landing import utc_date
 from ..sources.store import TableStore
 from . import jobs, modeling
@@ -42,6 +43,10 @@ LINKS = [
 ]
 
 
+#: The report page that collectors open: a year and a half of unpaid invoices at risk, under stress.
+AT_RISK = Slicers(date(2024, 7, 1), date(2025, 12, 31), statuses=("Open", "Overdue"), tiers=("High", "Medium"), scenarios=("Stress",))
+
+
 def with_models(spark: SparkSession, landing: str, as_of, inputs: modeling.Inputs) -> None:
     """Train the models unless an earlier training saved any."""
     saved = modeling.model_store(spark, landing, as_of).latest()
@@ -109,3 +114,20 @@ def publish_report_model(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF,
         unmatched[name] += store.read(name).join(linked, column, "left_anti").count()
     rows = [(name, counts[name], unmatched[name]) for name in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, unmatched_rows bigint")
+
+
+def sliced_report_tables(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF, slicers: Slicers = AT_RISK) -> DataFrame:
+    """What remains of every report table under the report's slicers, with stand-in scores for the risk tiers."""
+    led = Ledger(spark, landing, as_of).stage_once("customers", "invoices", "payments")
+    detail = marts.invoice_detail(led.invoices, led.customers, led.as_of)
+    to_score = features.scoring_rows(modeling.Inputs(led).features)
+    scored = to_score.select("invoice_id", "customer_id", "balance", risk.stand_in_probability(F.col("invoice_id")).alias("p"))
+    scores = risk.predictions(scored, macro.latest_macro(led.macro).select("bank_rate").scalar())
+    facts = risk.invoice_facts(detail, scores).select("invoice_id", "invoice_date", "status", "risk_tier", "balance").checkpoint()
+    by_invoice = {"invoice_detail": detail, "ar_aging": marts.ar_aging(led.invoices, led.customers, led.as_of), "invoice_predictions": scores}
+    by_month = {
+        "cash_received": (marts.cash_received(led.payments), "payment_month", "total_received"),
+        "sales_summary": (marts.sales_summary(led.invoices, led.customers), "revenue_month", "total_revenue"),
+        "revenue_forecast": (modeling.scenario_forecast(spark, landing, as_of), "forecast_month", "forecast_revenue"),
+    }
+    return risk.sliced_tables(facts, by_invoice, by_month, slicers)
