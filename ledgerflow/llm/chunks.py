@@ -36,20 +36,40 @@ def text_groups(texts: Iterable[str | None], limit: int = GROUP_CHARS) -> Iterat
         yield group
 
 
+class Known(dict):
+    """Results by chunk; looking up an unknown one notes it in ``missed``."""
+
+    def __init__(self):
+        self.missed: list[str] = []
+
+    def __missing__(self, chunk: str) -> None:
+        self.missed.append(chunk)
+
+
 class ChunkResults:
-    """Results of ``compute`` by chunk, forgotten when more than ``limit`` are held."""
+    """Results of ``compute`` by chunk, forgotten when chunks of more than ``limit`` characters are held."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 500_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 5_000_000):
         self.compute, self.limit = compute, limit
-        self.known: dict[str, object] = {"": None}
+        self.known, self.size = Known(), 0
 
-    def of(self, texts: list[str], empty: object) -> Iterator[Iterator]:
+    def of(self, texts: list[str], empty: object) -> list[list]:
         """For each text, the results of its chunks in order."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > self.limit:
-            self.known = {}
-        self.known[""] = empty
-        missing = list({chunk for chunks in split for chunk in chunks} - self.known.keys())
-        self.known.update(zip(missing, self.compute(missing), strict=True))
-        for chunks in split:
-            yield map(self.known.__getitem__, chunks)
+        if self.size > self.limit:
+            self.known, self.size = Known(), 0
+        known = self.known
+        known[""] = empty
+        found, waiting = [], {}
+        for i, text in enumerate(texts):
+            chunks, before = text.replace("\n", " ").split(" "), len(known.missed)
+            found.append(list(map(known.__getitem__, chunks)))
+            if len(known.missed) > before:
+                waiting[i] = chunks
+        if waiting:
+            missing = list(set(known.missed))
+            known.missed.clear()
+            known.update(zip(missing, self.compute(missing), strict=True))
+            self.size += sum(map(len, missing))
+            for i, chunks in waiting.items():
+                found[i] = list(map(known.__getitem__, chunks))
+        return found

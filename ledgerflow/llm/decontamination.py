@@ -11,6 +11,8 @@ All of it is Spark SQL: no Python runs on the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,12 @@ UNITS = (
 ).split()
 #: Item windows that are broadcast at most; more are joined through a shuffle.
 BROADCAST_WINDOWS = 1_000_000
+#: Slots of the table that tells which pairs of words begin an item's window.
+PAIR_SLOTS = 1 << 17
 _MARKS = ".,;:!?()[]{}\"'*#"
+_SPACE = r"[\x20\x09-\x0D]++"
+#: White space with the marks around it. A run of marks is tried from its start only.
+_OUTER = r"(?:(?<![{0}])[{0}]++)?{1}[{0}]*+".format(re.escape(_MARKS), _SPACE)
 
 
 def _let(value: Column, use) -> Column:
@@ -39,10 +46,14 @@ def _record(**fields: Column) -> Column:
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
+def _split(text: Column, between: str) -> Column:
+    parts = F.split(F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ")), between)
+    return F.slice(parts, 2, F.size(parts) - 2)
+
+
 def words_of(text: Column | str) -> Column:
     """Words between ASCII white space; a null text has none."""
-    content = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    return F.filter(F.split(content, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return _split(F.col(text) if isinstance(text, str) else text, _SPACE)
 
 
 def _opens(words: Column, i: Column) -> Column:
@@ -50,32 +61,52 @@ def _opens(words: Column, i: Column) -> Column:
     return (i == 0) | F.right(F.get(words, i - 1), F.lit(1)).isin(".", "!", "?", ":")
 
 
-def canonical(words: Column) -> Column:
-    """For every word the hash of what a copy has to keep (``plain``) and its ``kind``.
+def canonical(text: Column) -> Column:
+    """Three arrays with an entry for each word: ``plain``, ``kind`` and ``loose``.
 
-    Kept are words in lower case without outer marks, with <num> and <unit> for
-    numbers and the units after them. A word with a capital letter is a name
-    (kind 1) or, at the start of a sentence, may be one (2); others have kind 0.
+    ``plain`` is the hash of the word in lower case without outer marks, with
+    <num> and <unit> for numbers and the units after them. A word with a
+    capital letter is a name (kind 1) or, at the start of a sentence, may be
+    one (2); others have kind 0. ``loose`` is ``plain`` without the names.
     """
+    number, unit = F.xxhash64(F.lit("<num>")), F.xxhash64(F.lit("<unit>"))
 
     def is_number(w: Column) -> Column:
-        return F.ascii(F.ltrim(w, F.lit("($+-"))).between(48, 57)
+        return (F.ascii(w) < 58) & F.ascii(F.ltrim(w, F.lit("($+-"))).between(48, 57)
+
+    def plain(bare: Column) -> Column:
+        def one(w: Column, i: Column) -> Column:
+            is_unit = (i > 0) & is_number(F.get(bare, i - 1)) & w.isin(*UNITS)
+            return F.when(is_number(w), number).when(is_unit, unit).otherwise(F.xxhash64(w))
+
+        return F.transform(bare, one)
+
+    def with_kind(both: Column) -> Column:
+        def one(w: Column, i: Column) -> Column:
+            hashed = F.get(both["plain"], i)
+            return F.when((F.lower(w) == w) | (hashed == number) | (hashed == unit), 0).when(_opens(both["words"], i), 2).otherwise(1)
 
-    def one(w: Column, i: Column) -> Column:
-        before = F.get(words, i - 1)
-        bare = F.btrim(F.lower(w), F.lit(_MARKS))
-        is_unit = (i > 0) & is_number(before) & bare.isin(*UNITS)
-        plain = F.when(is_number(w), "<num>").when(is_unit, "<unit>").otherwise(bare)
-        kind = F.when((F.lower(w) == w) | is_number(w) | is_unit, 0).when(_opens(words, i), 2).otherwise(1)
-        return _record(plain=F.xxhash64(plain), kind=kind)
+        return _record(plain=both["plain"], kind=F.transform(both["words"], one))
 
-    return F.transform(words, one)
+    def with_loose(both: Column) -> Column:
+        loose = F.transform(both["plain"], lambda p, i: F.when(F.get(both["kind"], i) == 0, p).otherwise(F.lit(0)))
+        return _record(plain=both["plain"], kind=both["kind"], loose=loose)
 
+    words = _record(plain=_let(_split(F.lower(text), _OUTER), plain), words=words_of(text))
+    return _let(_let(words, with_kind), with_loose)
 
-def template_windows(words: Column, *sizes: int | Column) -> Column:
-    """Every window of as many words as one of ``sizes`` says, as (at, plain, loose).
 
-    A single word is a window only where it is the whole text.
+def _pair_slot(hashes: Column, at: Column) -> Column:
+    """Slot of the pair of words that starts at a place, counted from 1."""
+    return F.pmod(F.xxhash64(F.get(hashes, at - 1), F.get(hashes, at)), F.lit(PAIR_SLOTS)).cast("int")
+
+
+def template_windows(text: Column, *sizes: int | Column, begins: bytes | None = None) -> Column:
+    """Every window of as many words as one of ``sizes`` says, as (at, plain, loose, slots).
+
+    A single word is a window only where it is the whole text. ``slots`` are
+    those of the window's first two words. Given ``begins``, with a 1 for each
+    slot that matters, the other windows are left out.
 
     ``plain`` is the hash of the words in lower case, so text in capitals or in
     title case reads like any other. In ``loose`` names may be exchanged, also
@@ -91,19 +122,22 @@ def template_windows(words: Column, *sizes: int | Column) -> Column:
             no_names = F.array_remove(F.slice(by["kind"], at, size), 1)
             telling = (2 * F.size(no_names) > size) & (4 * F.size(F.array_remove(no_names, 2)) > size)
             loose = F.when(telling, F.xxhash64(F.slice(by["loose"], at, size)))
-            return _record(at=at - 1, plain=F.xxhash64(F.slice(by["plain"], at, size)), loose=loose)
+            slots = {} if begins else {"slots": F.array(_pair_slot(by["plain"], at), _pair_slot(by["loose"], at))}
+            return _record(at=at - 1, plain=F.xxhash64(F.slice(by["plain"], at, size)), loose=loose, **slots)
 
-        return F.when((n_words >= size) & ((size > 1) | (n_words == 1)), F.transform(F.sequence(F.lit(1), F.greatest(n_words - size + 1, F.lit(1))), one))
+        def matters(at: Column) -> Column:
+            marked = [F.substring(F.lit(begins), _pair_slot(by[kind], at) + 1, F.lit(1)) == F.lit(b"\x01") for kind in ("plain", "loose")]
+            return marked[0] | marked[1]
+
+        places = F.sequence(F.lit(1), F.greatest(n_words - size + 1, F.lit(1)))
+        places = F.filter(places, matters) if begins else places
+        return F.when((n_words >= size) & ((size > 1) | (n_words == 1)), F.transform(places, one))
 
     def all_windows(by: Column) -> Column:
         found = [windows(by, size if isinstance(size, Column) else F.lit(size)) for size in sizes]
         return found[0] if len(found) == 1 else F.flatten(F.array_compact(F.array(*found)))
 
-    def columns(each: Column) -> Column:
-        loose = F.transform(each, lambda w: F.when(w["kind"] == 0, w["plain"]).otherwise(F.lit(0)))
-        return _record(plain=each["plain"], kind=each["kind"], loose=loose)
-
-    return F.when(F.size(words) > 0, _let(_let(canonical(words), columns), all_windows))
+    return _let(canonical(text), all_windows)
 
 
 def _hashes() -> Column:
@@ -124,16 +158,21 @@ def contaminated(
     and a single word only a document of that word. Null and empty texts match
     nothing.
     """
-    asked = items.select(F.col(item).alias("item"), words_of(item_text).alias("item_words")).filter(F.size("item_words") > 0)
-    asked = checkpointed(asked.withColumn("spots", template_windows(F.col("item_words"), F.least(F.size("item_words"), F.lit(window)))))
+    asked = items.select(F.col(item).alias("item"), F.col(item_text).alias("text"), words_of(item_text).alias("item_words")).filter(F.size("item_words") > 0)
+    asked = checkpointed(asked.withColumn("spots", template_windows(F.col("text"), F.least(F.size("item_words"), F.lit(window)))).drop("text"))
     sizes = _record(words=F.least(F.size("item_words"), F.lit(window)), all=F.size("spots"), loose=F.size(F.filter("spots", lambda s: s["loose"].isNotNull())))
-    wanted = asked.select("item", sizes.alias("windows"), F.inline("spots"))
+    wanted = asked.select("item", sizes.alias("windows"), F.inline("spots")).drop("slots")
     wanted = wanted.select("item", "windows", _record(at=F.col("at"), loose=F.col("loose").isNotNull()).alias("item_at"), _hashes())
     n_wanted, lengths = wanted.agg(F.count("*"), F.collect_set("windows.words")).first()
     if n_wanted <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    texts = documents.select(F.col(key).alias("doc"), words_of(text).alias("words"))
-    held = texts.select("doc", F.inline(template_windows(F.col("words"), *sorted(lengths or [window])))).select("doc", F.col("at").alias("doc_at"), _hashes())
+    # Most windows of a document begin with words that begin no item's window; only the others are hashed whole.
+    begins = bytearray(PAIR_SLOTS)
+    for (slot,) in asked.select(F.explode(F.flatten("spots.slots"))).distinct().collect():
+        begins[slot] = 1
+    texts = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    held = texts.select("doc", F.inline(template_windows(F.col("text"), *sorted(lengths or [window]), begins=bytes(begins))))
+    held = held.select("doc", F.col("at").alias("doc_at"), _hashes())
     # One row for each place where an item lies over a document.
     placed = (
         held.join(wanted, "hash")
@@ -141,8 +180,10 @@ def contaminated(
         .agg(F.collect_set("item_at").alias("at"))
     )
     placed = checkpointed(placed)
+    if (placed.agg(F.sum(F.size("at"))).first()[0] or 0) <= BROADCAST_WINDOWS:
+        placed = F.broadcast(placed)
     # Values are compared in the few documents that matched.
-    matched = texts.join(placed, "doc").join(asked.select(F.col("item").alias("asked"), "item_words"), F.col("item") == F.col("asked"))
+    matched = texts.join(placed, "doc").withColumn("words", words_of("text")).join(asked.select(F.col("item").alias("asked"), "item_words"), F.col("item") == F.col("asked"))
 
     def value(words: Column, at: Column) -> Column:
         return F.btrim(F.lower(F.get(words, at)), F.lit(_MARKS))

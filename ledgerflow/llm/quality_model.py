@@ -198,17 +198,23 @@ def features_column(text: Column | str) -> Column:
     return F.pandas_udf(compute, "array<double>")(text)
 
 
-def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", settings: Settings = Settings()) -> AdditiveModel:
-    """Fit the model on labelled texts; rows whose label is null are left out.
+def sampled(labels: DataFrame, key: str, label: str, settings: Settings = Settings()) -> DataFrame:
+    """At most about ``settings.max_rows`` labelled rows, drawn by a hash of the key."""
+    rows = labels.filter(F.col(label).isNotNull())
+    share = settings.max_rows / max(1, rows.count())
+    return rows if share >= 1 else rows.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+
 
-    At most about ``settings.max_rows`` rows are read, drawn by a hash of the key.
+def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", settings: Settings = Settings()) -> AdditiveModel:
+    """Fit the model on the texts that ``labels`` has a label for.
+
+    The rows to learn from are drawn before any text is read; see :func:`sampled`.
     """
-    rows = labelled.filter(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
-    share = settings.max_rows / max(1, rows.count())
-    if share < 1:
-        rows = rows.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    marks = sampled(labels, key, label, settings).select(F.col(key).alias("key"), F.col(label).alias("label"))
+    # Bounded by the size of the sample.
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(marks), "key")
     # The key alone orders the rows, so that every run trains on the same sequence.
-    found = rows.select("key", "label", features_column("text").alias("features")).toPandas().sort_values("key")
+    found = texts.select("key", "label", features_column("text").alias("features")).toPandas().sort_values("key")
     x = np.array(found["features"].tolist(), np.float64).reshape(-1, len(FEATURES))
     return fit(x, found["label"].to_numpy(np.float64), settings)
 

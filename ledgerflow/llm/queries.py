@@ -52,9 +52,7 @@ def held_out(key: str) -> Column:
 
 def trained_quality_model(documents: DataFrame, labels: DataFrame) -> quality_model.AdditiveModel:
     """Fit on the labelled documents that are not held out."""
-    marks = labels.select(F.col("doc_id").alias("marked"), F.col("quality").alias("mark")).filter(~held_out("marked"))
-    rows = documents.join(marks, F.col("doc_id") == F.col("marked")).select("doc_id", "text", "mark")
-    return quality_model.train(rows, label="mark")
+    return quality_model.train(documents, labels.filter(~held_out("doc_id")))
 
 
 def text_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

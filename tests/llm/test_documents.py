@@ -214,8 +214,8 @@ def test_quality_scores_of_labelled_documents(spark):
     good = [(i, f"The report of day {i} says that the harvest in valley {i * 7} was better than in the year before.", 1) for i in range(80)]
     poor = [(100 + i, f"$$$ BUY {i} ### NOW *** {i * 3} %%% " * 5, 0) for i in range(80)]
     df = spark.createDataFrame([*good, *poor, (900, None, 1), (901, "", None)], "doc_id long, text string, quality int")
-    model = quality_model.train(df.filter("doc_id % 4 <> 2"))
+    model = quality_model.train(df, df.filter("doc_id % 4 <> 2"))
     scores = {r.doc_id: r.s for r in df.select("doc_id", quality_model.score_column(df, model).alias("s")).collect()}
     assert all((scores[i] > 0.5) == bool(label) for i, _, label in [*good, *poor] if i % 4 == 2)
     assert scores[900] == scores[901]
-    assert quality_model.train(df.limit(0)).score(np.zeros((1, len(quality_model.FEATURES))))[0] == pytest.approx(0.5)
+    assert quality_model.train(df, df.limit(0)).score(np.zeros((1, len(quality_model.FEATURES))))[0] == pytest.approx(0.5)
