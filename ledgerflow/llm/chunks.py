@@ -1,9 +1,9 @@
 """Per-chunk results for text that tokenises independently between white space.
 
 Natural text repeats its words, so a tokeniser that never looks across white
-space needs to see each distinct chunk once. :class:`ChunkResults` keeps what
-it gave for recent chunks, within a bound, and asks for the missing ones in
-batches.
+space, nor from a letter to the marks after it, needs to see each distinct word
+once. :class:`ChunkResults` keeps what it gave for recent chunks, within a
+bound, and asks for the missing ones in batches.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pathlib import Path
 
 #: Characters of text whose chunks are held at a time.
 GROUP_CHARS = 2_000_000
+#: Marks that are looked up apart from the word they close.
+CLOSING = ".,;:!?)%&$*#"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -49,7 +51,7 @@ class Known(dict):
 class ChunkResults:
     """Results of ``compute`` by chunk, forgotten when chunks of more than ``limit`` characters are held."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 5_000_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 10_000_000):
         self.compute, self.limit = compute, limit
         self.known, self.size = Known(), 0
 
@@ -66,10 +68,17 @@ class ChunkResults:
             if len(known.missed) > before:
                 waiting[i] = chunks
         if waiting:
-            missing = list(set(known.missed))
+            missing = set(known.missed)
             known.missed.clear()
-            known.update(zip(missing, self.compute(missing), strict=True))
-            self.size += sum(map(len, missing))
+            parts = {}
+            for chunk in missing:
+                word = chunk.rstrip(CLOSING)
+                if word and word != chunk and word[-1].lower().isalpha():  # not İ, whose dot becomes a mark
+                    parts[chunk] = word, chunk[len(word) :]
+            asked = list({part for pair in parts.values() for part in pair}.union(missing - parts.keys()) - known.keys())
+            known.update(zip(asked, self.compute(asked), strict=True))
+            known.update({chunk: known[word] + known[marks] for chunk, (word, marks) in parts.items()})
+            self.size += sum(map(len, missing)) + sum(map(len, asked))
             for i, chunks in waiting.items():
                 found[i] = list(map(known.__getitem__, chunks))
         return found
