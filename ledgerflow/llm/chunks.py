@@ -51,7 +51,7 @@ class Known(dict):
 class ChunkResults:
     """Results of ``compute`` by chunk, forgotten when chunks of more than ``limit`` characters are held."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 10_000_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 25_000_000):
         self.compute, self.limit = compute, limit
         self.known, self.size = Known(), 0
 
