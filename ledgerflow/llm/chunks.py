@@ -39,13 +39,14 @@ def text_groups(texts: Iterable[str | None], limit: int = GROUP_CHARS) -> Iterat
 
 
 class Known(dict):
-    """Results by chunk; looking up an unknown one notes it in ``missed``."""
+    """Results by chunk; looking up an unknown one gives the chunk itself, noted in ``missed``."""
 
     def __init__(self):
         self.missed: list[str] = []
 
-    def __missing__(self, chunk: str) -> None:
+    def __missing__(self, chunk: str) -> str:
         self.missed.append(chunk)
+        return chunk
 
 
 class ChunkResults:
@@ -61,12 +62,12 @@ class ChunkResults:
             self.known, self.size = Known(), 0
         known = self.known
         known[""] = empty
-        found, waiting = [], {}
+        found, waiting = [], []
         for i, text in enumerate(texts):
-            chunks, before = text.replace("\n", " ").split(" "), len(known.missed)
-            found.append(list(map(known.__getitem__, chunks)))
+            before = len(known.missed)
+            found.append(list(map(known.__getitem__, text.replace("\n", " ").split(" "))))
             if len(known.missed) > before:
-                waiting[i] = chunks
+                waiting.append(i)
         if waiting:
             missing = set(known.missed)
             known.missed.clear()
@@ -79,6 +80,6 @@ class ChunkResults:
             known.update(zip(asked, self.compute(asked), strict=True))
             known.update({chunk: known[word] + known[marks] for chunk, (word, marks) in parts.items()})
             self.size += sum(map(len, missing)) + sum(map(len, asked))
-            for i, chunks in waiting.items():
-                found[i] = list(map(known.__getitem__, chunks))
+            for i in waiting:
+                found[i] = [known[result] if result.__class__ is str else result for result in found[i]]
         return found
