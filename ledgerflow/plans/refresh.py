@@ -48,9 +48,9 @@ AT_RISK = Slicers(date(2024, 7, 1), date(2025, 12, 31), statuses=("Open", "Overd
 
 
 def with_models(spark: SparkSession, landing: str, as_of, inputs: modeling.Inputs) -> None:
-    """Train the models unless an earlier training saved any."""
+    """Train the models of which none is saved yet."""
     saved = modeling.model_store(spark, landing, as_of).latest()
-    if not any(saved.current_path(name) for name in modeling.MODELS):
+    if not all(saved.current_path(name) for name in modeling.MODELS):
         modeling.run_training(spark, landing, as_of, inputs=inputs)
 
 
