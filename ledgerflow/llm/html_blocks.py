@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -24,6 +25,7 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 #: What a paragraph or an item cannot reach out of.
 SCOPES = frozenset("article aside body blockquote div dl footer form header main nav ol section table tbody td th ul".split())
 _WORD = re.compile(r"[a-z]+")
+_CUT_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
 @dataclass
@@ -50,6 +52,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block("#page", -1)]
         self.open: list[tuple[str, int]] = [("#page", 0)]
+        self.open_tags: Counter[str] = Counter()
         self.run = _Run()
         self.links = self.hidden = 0
 
@@ -61,6 +64,14 @@ class _Builder(HTMLParser):
         self.run = _Run()
         self.links = 0
 
+    def _end_from(self, i: int) -> None:
+        self.open_tags.subtract(tag for tag, _ in self.open[i:])
+        del self.open[i:]
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section in square brackets is a comment up to the next ``>``, whatever it holds."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.hidden:
             self.hidden += tag == self.hidden_tag
@@ -77,9 +88,9 @@ class _Builder(HTMLParser):
             return
         self._end_run()
         ends = SIBLINGS.get(tag, {"p"} if tag in SCOPES or tag[:1] == "h" else set())
-        for i in range(len(self.open) - 1, 0, -1):
+        for i in range(len(self.open) - 1, 0, -1) if any(self.open_tags[end] for end in ends) else ():
             if self.open[i][0] in ends:
-                del self.open[i:]
+                self._end_from(i)
                 break
             if self.open[i][0] in SCOPES and self.open[i][0] not in ("td", "th"):
                 break
@@ -94,6 +105,7 @@ class _Builder(HTMLParser):
                 wanted = value == "yes"
         self.blocks.append(Block(tag, self.open[-1][1], names, wanted=wanted))
         self.open.append((tag, len(self.blocks) - 1))
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag not in SELF_CLOSING:
@@ -106,10 +118,12 @@ class _Builder(HTMLParser):
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
+        if not self.open_tags[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 self._end_run()
-                del self.open[i:]
+                self._end_from(i)
                 break
 
     def handle_data(self, data: str) -> None:
@@ -123,10 +137,13 @@ def page_blocks(html: str | None) -> list[Block]:
     """Blocks in page order, parents first. The first block is the page itself.
 
     Broken markup is read as browsers mostly do: an unclosed paragraph ends at
-    the next block, and an end tag without a start is ignored.
+    the next block, an end tag without a start is ignored, and so is a tag or
+    comment that the end of the page cuts off.
     """
     builder = _Builder()
     builder.feed(html or "")
+    if _CUT_MARKUP.match(builder.rawdata):
+        builder.rawdata = ""
     builder.close()
     builder._end_run()
     blocks = builder.blocks

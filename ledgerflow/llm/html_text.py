@@ -29,8 +29,9 @@ def block_features(block: Block, parent: Block | None) -> list[str]:
     links = "many" if density > 0.5 else "some" if density > 0.2 else "few"
     if not block.tag:
         size = "long" if block.chars > 100 else "short"
-        return ["text", f"text {links} links", f"{size} text", f"text in {parent.tag}"]
-    return ["block", f"<{block.tag}>", f"{links} links", *(f"named {name}" for name in dict.fromkeys(block.names))]
+        return ["text", f"{size} text {links} links", f"{size} text", f"text in {parent.tag}"]
+    plain = "much" if block.chars - block.link_chars > 200 else "little"
+    return ["block", f"<{block.tag}>", f"{links} links", f"{plain} plain text", *(f"named {name}" for name in dict.fromkeys(block.names))]
 
 
 def edge_features(block: Block) -> list[str]:

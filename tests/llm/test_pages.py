@@ -78,3 +78,51 @@ def test_hidden_elements_without_an_end_tag_hide_nothing_else():
     page = """<html><head><meta charset=utf-8><title>Name</title><style>p {}</style><body><p>One <svg class="icon"/> two</p>
     <p>As <math><msup><mi>x</mi><mn>2</mn></msup><annotation encoding="tex">x^2</annotation></math> grows</p><svg><svg/><text>no</text></svg><p>End"""
     assert [b.text for b in page_blocks(page) if b.text] == ["One two", "As x2 grows", "End"]
+
+
+def test_malformed_markup_never_fails_a_page():
+    """Pages made up for the test: odd sections, markup cut off at the end, and a text that only looks like markup."""
+    pages = {
+        "<p>One<![foo[bar]]><p>Two": ["One", "Two"],
+        "<p>One<![CDATA[x]]> two<![if !IE]>": ["One two"],
+        "<p>One<![": ["One"],
+        "<p>One</p><p>Two<a href='/cut": ["One", "Two"],
+        "<p>One<!-- cut": ["One"],
+        "<p>One</": ["One"],
+        "<p>1 < 2 &amp": ["1 < 2 &"],
+    }
+    for page, texts in pages.items():
+        assert [b.text for b in page_blocks(page) if b.text] == texts, page
+
+
+def test_stray_end_tags_cost_nothing():
+    page = "<div>" * 50_000 + "<p>Deep" + "</section>" * 50_000
+    assert [b.text for b in page_blocks(page) if b.text] == ["Deep"]
+
+
+STORY = "The river rose by two metres overnight, and three roads in the valley stayed closed until the afternoon. "
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (
+            "<div id=wrap><ul class='nav-menu'><li><a href=/>Start</a><li><a href=/b>Blog</a></ul><div class='hentry'><h2 class='entry-title'>Flood</h2>"
+            f"<div class='entry-summary'><p>{STORY}</p><p>{STORY}</p></div></div><div class='widget'><h4>Popular</h4><ul><li><a href=/c>Other</a></ul></div></div>",
+            ["Flood", STORY.strip(), STORY.strip()],
+        ),
+        (
+            f"<dialog open><p>This site sets cookies.</p><button>OK</button></dialog><main><article><h1>Flood</h1><p>{STORY}</p>"
+            f"<figure><img src=x><figcaption>The old bridge</figcaption></figure><p>{STORY}</p></article></main><footer>Imprint</footer>",
+            ["Flood", STORY.strip(), "The old bridge", STORY.strip()],
+        ),
+        (
+            f"<table><tr><td><a href=/>Start</a><br><a href=/b>Maps</a></td><td><h1>Flood</h1><p>{STORY}</p><p>{STORY}</p></td></tr></table>",
+            ["Flood", STORY.strip(), STORY.strip()],
+        ),
+        (f"<h1>Flood</h1><p>{STORY}</p><p>{STORY}</p>", ["Flood", STORY.strip(), STORY.strip()]),
+    ],
+    ids=["blog theme", "dialog and caption", "table layout", "bare blocks"],
+)
+def test_main_text_of_layouts_made_up_for_the_test(weights, page, expected):
+    assert html_text.main_text(page, weights).split("\n\n") == expected
