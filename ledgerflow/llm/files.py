@@ -19,15 +19,29 @@ from ..sources.store import work_root
 
 
 def new_folder(spark: SparkSession, kind: str) -> str:
-    """Name of a folder for one run below the session's shared folder."""
-    return f"{work_root(spark)}/{kind}-{uuid.uuid4().hex}"
+    """Full address of a folder for one run below the session's shared folder.
+
+    A shared folder without a scheme is on the cluster's default file system,
+    which tasks cannot tell from a local one by its path.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work_root(spark))
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{system.makeQualified(root).toString()}/{kind}-{uuid.uuid4().hex}"
+
+
+def _opened(name: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path in it; Spark writes some schemes in its own way."""
+    scheme, _, path = name.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{path}" if scheme in ("s3a", "s3n") else name)
 
 
 @contextmanager
 def new_file(folder: str, suffix: str):
     """An open file of a fresh name in ``folder``; yields its address and the stream."""
     name = f"{folder}/{uuid.uuid4().hex}{suffix}"
-    system, path = fs.FileSystem.from_uri(name)
+    system, path = _opened(name)
     system.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with system.open_output_stream(path, compression=None) as out:
         yield name, out
@@ -35,5 +49,5 @@ def new_file(folder: str, suffix: str):
 
 def open_file(name: str):
     """A written file for reading at any position."""
-    system, path = fs.FileSystem.from_uri(name)
+    system, path = _opened(name)
     return system.open_input_file(path)

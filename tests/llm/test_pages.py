@@ -6,7 +6,7 @@ import hashlib
 import pytest
 
 from ledgerflow.llm import html_text, warc
-from ledgerflow.llm.files import new_folder
+from ledgerflow.llm.files import new_file, new_folder, open_file
 from ledgerflow.llm.html_blocks import page_blocks
 from ledgerflow.llm.labelled_pages import labelled_pages
 
@@ -126,3 +126,13 @@ STORY = "The river rose by two metres overnight, and three roads in the valley s
 )
 def test_main_text_of_layouts_made_up_for_the_test(weights, page, expected):
     assert html_text.main_text(page, weights).split("\n\n") == expected
+
+
+def test_folders_for_files_name_their_file_system(spark):
+    folder = new_folder(spark, "any")
+    assert folder.startswith("file:/")
+    with new_file(folder, ".txt") as (name, out):
+        out.write(b"made up")
+    with open_file(name) as stream:
+        assert stream.read() == b"made up"
+    assert spark.read.text(name).first()[0] == "made up"
