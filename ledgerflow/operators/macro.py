@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.macro import INDICATORS
@@ -34,6 +34,17 @@ def latest_macro(macro: DataFrame) -> DataFrame:
     return macro.agg(*cols)
 
 
+def known_by_month(macro: DataFrame, column: str) -> DataFrame:
+    """One indicator for every ``month`` of all four-digit years, whatever the ledger's size.
+
+    A month without a value takes that of the latest month before it that has one.
+    """
+    first, last = (F.lit(day).cast("date") for day in ("0001-01-01", "9999-12-01"))
+    months = macro.sparkSession.range(1).select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
+    known = months.join(F.broadcast(macro.select(F.col("indicator_date").alias("month"), column)), "month", "left")
+    return known.select("month", F.last(column, ignorenulls=True).over(Window.orderBy("month")).alias(column))
+
+
 def macro_scenarios(latest: DataFrame) -> DataFrame:
     """Base, Stress and Upside conditions shocked from the latest ones (three rows)."""
     parts = [

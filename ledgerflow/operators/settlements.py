@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import month_start
-from .macro import MACRO_DEFAULTS
+from .macro import MACRO_DEFAULTS, known_by_month
 
 SUM_MONEY = "decimal(28,2)"
 
@@ -154,12 +154,8 @@ def rate_calendar(macro: DataFrame) -> DataFrame:
     is fixed. The rates of any run of days add up from two of its rows,
     however long the run.
     """
-    first, last = (F.lit(day).cast("date") for day in ("0001-01-01", "9999-12-01"))
-    months = macro.sparkSession.range(1).select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
-    rated = months.join(F.broadcast(macro.select(F.col("indicator_date").alias("month"), "bank_rate")), "month", "left")
     by_month = Window.orderBy("month")
-    known = F.last("bank_rate", ignorenulls=True).over(by_month)
-    rates = rated.select("month", F.coalesce(known, F.lit(MACRO_DEFAULTS["bank_rate"])).cast("decimal(5,4)").alias("rate"))
+    rates = known_by_month(macro, "bank_rate").select("month", F.coalesce("bank_rate", F.lit(MACRO_DEFAULTS["bank_rate"])).cast("decimal(5,4)").alias("rate"))
     earlier = F.sum(F.col("rate") * F.day(F.last_day("month"))).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
     return rates.select("month", "rate", F.coalesce(earlier, F.lit(0)).cast("decimal(18,4)").alias("rates_before"))
 

@@ -22,6 +22,14 @@ from ..functions.rules import invoice_status
 from ..sources.landing import current_versions, local_date
 
 MONEY = "decimal(18,2)"
+SUM_MONEY = "decimal(28,2)"
+
+#: Landed fields that are staged only where they were read: the field, its value and the staged column.
+OPTIONAL = {
+    "Line": ("Line", "lines"),
+    "CurrencyRef": ("CurrencyRef.value", "currency"),
+    "UnappliedAmt": ("UnappliedAmt", "unapplied"),
+}
 
 INVOICE_COLUMNS = [
     "invoice_id",
@@ -63,12 +71,12 @@ class Staged:
 
 def _needed(records: DataFrame, entity: str) -> DataFrame:
     """Only the landed fields staging reads, so the version pick shuffles no more."""
-    lines = ["Line"] if "Line" in records.columns else []
+    optional = [c for c in OPTIONAL if c in records.columns]
     if entity == "invoice":
         return records.select(
             "Id", "SyncToken", "TxnDate", "DueDate",
             F.struct(F.col("CustomerRef.value").alias("value")).alias("CustomerRef"),
-            "TotalAmt", "Balance", *lines,
+            "TotalAmt", "Balance", *optional,
         )
     if entity == "customer":
         return records.select(
@@ -81,7 +89,7 @@ def _needed(records: DataFrame, entity: str) -> DataFrame:
         F.struct(F.col("CustomerRef.value").alias("value")).alias("CustomerRef"),
         "TotalAmt",
         F.struct(F.col("PaymentMethodRef.name").alias("name")).alias("PaymentMethodRef"),
-        *lines,
+        *optional,
     )
 
 
@@ -110,21 +118,20 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
     )
 
 
-def _lines(current: DataFrame) -> list[Column]:
-    """The record's lines, where they were read."""
-    return [F.col("Line").alias("lines")] if "Line" in current.columns else []
+def _optional(current: DataFrame) -> list[Column]:
+    return [F.col(value).alias(name) for field, (value, name) in OPTIONAL.items() if field in current.columns]
 
 
 def _split(typed: DataFrame, key_out: str, columns: list[str]) -> Staged:
-    rows = typed.filter(F.size("_reasons") == 0).select(*columns, *(c for c in typed.columns if c == "lines"))
+    rows = typed.filter(F.size("_reasons") == 0).select(*columns, *(name for _, name in OPTIONAL.values() if name in typed.columns))
     quarantine = typed.filter(F.size("_reasons") > 0).select(
         F.col(key_out), F.explode("_reasons").alias("reason")
     )
     return Staged(rows, quarantine)
 
 
-def invoice_fields(current: DataFrame, as_of) -> DataFrame:
-    """Typed invoice columns and failed checks of current invoice records."""
+def invoice_fields(current: DataFrame, as_of, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed invoice columns and failed checks of current invoice records; ``carry`` names further columns to keep."""
     balance_raw = F.col("Balance")
     typed = current.select(
         F.col("Id").alias("invoice_id"),
@@ -136,7 +143,8 @@ def invoice_fields(current: DataFrame, as_of) -> DataFrame:
         F.col("TotalAmt").alias("_total_raw"),
         balance_raw.alias("_balance_raw"),
         F.col("DueDate").alias("_due_raw"),
-        *_lines(current),
+        *_optional(current),
+        *carry,
     )
     checks = [
         ("missing_invoice_date", F.col("invoice_date").isNull()),
@@ -205,7 +213,7 @@ def payment_fields(current: DataFrame) -> DataFrame:
         _money(F.col("TotalAmt")).alias("amount"),
         F.col("PaymentMethodRef.name").alias("payment_method"),
         F.col("TotalAmt").alias("_total_raw"),
-        *_lines(current),
+        *_optional(current),
     )
     checks = [
         ("bad_payment_date", F.col("payment_date").isNull()),

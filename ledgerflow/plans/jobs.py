@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
-from ..operators import accounts, macro, settlements, staging
+from ..operators import accounts, macro, settlements, staging, versions
 from ..sources.landing import utc_date
 from ..sources.macro import rate_observations
 from ..sources.store import TableStore, work_root
 from ..streaming import cash as cash_stream
 from ..streaming import invoices as invoice_stream
+from ..streaming.record_log import RecordLog
 from .ledger import Ledger
 
 log = logging.getLogger(__name__)
@@ -128,6 +129,14 @@ def stage_payment_links(spark: SparkSession, landing: str, store: TableStore | N
     return store.read("stg_payment_links") if store.exists("stg_payment_links") else links
 
 
+def keep_invoice_history(spark: SparkSession, landing: str, store: TableStore | None = None) -> DataFrame:
+    """Add the records that landed since the last run to the log, and read every version's time in force from it."""
+    log_of_invoices = RecordLog(store or warehouse(spark, landing, "record_log"), "invoice_records")
+    log_of_invoices.append(Ledger(spark, landing).records("invoice"))
+    held = log_of_invoices.read()
+    return versions.invoice_history(Ledger(spark, landing).records("invoice") if held is None else held)
+
+
 def save_rejected(spark: SparkSession, landing: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
     """Replace the quarantine tables by what staging rejects now, and list it.
 

@@ -83,6 +83,17 @@ class Ledger:
         """Staged payments and the ``lines`` of their current records."""
         return staging.stage_payments(landing.read_records(self.spark, self.root, "payment", lines=True), self.loaded_at).rows
 
+    @property
+    def invoices_with_currency(self) -> DataFrame:
+        """Staged invoices and the ``currency`` of their current records."""
+        records = landing.read_records(self.spark, self.root, "invoice", also=("CurrencyRef",))
+        return staging.stage_invoices(records, self.as_of, self.loaded_at).rows
+
+    @property
+    def payments_with_credit(self) -> DataFrame:
+        """Staged payments and the ``unapplied`` part of their current records."""
+        return staging.stage_payments(landing.read_records(self.spark, self.root, "payment", also=("UnappliedAmt",)), self.loaded_at).rows
+
     @property
     def invoices(self) -> DataFrame:
         stored = self._stored("stg_invoices")

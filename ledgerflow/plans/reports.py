@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from datetime import date
 
-from ..operators import accounts, calendar, features, history, insights, macro, marts, measures, periods, quality, risk, settlements, staging
+from ..operators import (
+    accounts, calendar, companies, currency, features, history, insights, macro, marts, measures,
+    periods, quality, risk, settlements, staging, statements, versions,
+)
 from ..sources.macro import rate_observations
 from ..sources.landing import RECORD_TABLES, records_path
 from ..sources.store import TableStore
@@ -440,3 +443,33 @@ def late_payment_cost(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, stage
     rates = macro.merge_keep_existing(led.macro, macro.latest_rate_per_month(rate_observations(led.rate_payloads)))
     settled = settlements.days_to_pay(led.invoices, invoice_payment_links(spark, root), carry=("amount",))
     return settlements.late_payment_cost(led.invoices, settled, rates, led.as_of)
+
+
+# -- versions, statements and companies ------------------------------------
+
+
+def revenue_restatements(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How each month's revenue changed after it was first reported."""
+    return versions.revenue_restatements(versions.invoice_history(Ledger(spark, root).records("invoice")), as_of)
+
+
+def customer_statements(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    led = Ledger(spark, root, as_of, staged=staged)
+    return statements.customer_statements(led.customers, led.invoices, led.payments, led.as_of)
+
+
+def credit_applied_to_invoices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    """Money paid on account, matched to the customer's open invoices."""
+    led = Ledger(spark, root, as_of, staged=staged)
+    return statements.apply_credit(led.payments_with_credit, led.invoices)
+
+
+def ledger_in_cad(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    led = Ledger(spark, root, as_of)
+    return currency.restated_in_cad(led.invoices_with_currency, led.macro, led.as_of)
+
+
+def companies_by_customer(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, staged: TableStore | None = None) -> DataFrame:
+    """Each customer's company, found by shared names and emails, and what the company owes."""
+    led = Ledger(spark, root, as_of, staged=staged)
+    return companies.customer_groups(led.customers, marts.customer_balances(led.customers, led.invoices))

@@ -8,6 +8,7 @@ every query builds on live in ``staged_ledger.sql`` as a ``WITH`` prelude;
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -24,7 +25,10 @@ def reference_query(name: str) -> str:
         return body
     prelude = _text(PRELUDE).strip()
     if body[:4].upper() == "WITH":
-        return prelude + ",\n" + body[4:].lstrip()
+        own = body[4:].lstrip()
+        if own[:9].upper() == "RECURSIVE":
+            prelude, own = re.sub(r"(?m)^WITH$", "WITH RECURSIVE", prelude, count=1), own[9:].lstrip()
+        return prelude + ",\n" + own
     return prelude + "\n" + body
 
 

@@ -196,4 +196,25 @@ payment_links AS (
     FROM link_lines l, unnest(l.invoice_ids) AS i(invoice_id), stg_payments s
     WHERE s.payment_id = l.payment_id
     GROUP BY l.payment_id, i.invoice_id, s.payment_date
+),
+landed_versions AS (
+    SELECT Id, coalesce(try_cast(SyncToken AS BIGINT), -1) AS version, min(extracted_at) AS in_force_from,
+           any_value(struct_pack(c := CustomerRef.value, d := TxnDate, due := DueDate, a := TotalAmt, b := Balance)) AS r
+    FROM invoice_records GROUP BY ALL
+),
+version_periods AS (
+    SELECT Id AS invoice_id, version, in_force_from,
+           min(in_force_from) OVER (PARTITION BY Id ORDER BY version DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS in_force_to,
+           coalesce(r.c, '') AS customer_id,
+           CAST(try_strptime(r.d, '%Y-%m-%d') AS DATE) AS invoice_date, CAST(try_strptime(r.due, '%Y-%m-%d') AS DATE) AS due_date, r.due AS due_raw,
+           try_cast(r.a AS DECIMAL(18,2)) AS amount, coalesce(try_cast(r.b AS DECIMAL(18,2)), 0) AS balance, r.b AS balance_raw
+    FROM landed_versions
+),
+version_rows AS (
+    SELECT invoice_id, version, in_force_from, in_force_to, customer_id, invoice_date, due_date, amount, balance
+    FROM version_periods
+    WHERE (in_force_to IS NULL OR in_force_to > in_force_from)
+      AND invoice_date IS NOT NULL AND (due_raw IS NULL OR due_date IS NOT NULL) AND amount IS NOT NULL
+      AND length(invoice_id) <= 50 AND length(customer_id) <= 50
+      AND (balance_raw IS NULL OR try_cast(balance_raw AS DECIMAL(18,2)) IS NOT NULL)
 )

@@ -74,6 +74,9 @@ LINE_TYPES = {
     "payment": "array<struct<Amount: double, LinkedTxn: array<struct<TxnId: string, TxnType: string>>>>",
 }
 
+#: Other fields that only some jobs read.
+OTHER_TYPES = {"CurrencyRef": "struct<value: string>", "UnappliedAmt": "double"}
+
 SCHEMAS = {
     "customer": CUSTOMER_SCHEMA,
     "invoice": INVOICE_SCHEMA,
@@ -91,11 +94,13 @@ def records_path(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/{RECORD_TABLES[entity]}.parquet"
 
 
-def read_records(spark: SparkSession, root: str, entity: str, lines: bool = False) -> DataFrame:
-    """All landed rows of one entity ('customer', 'invoice' or 'payment'), with their ``Line`` lists if asked for."""
+def read_records(spark: SparkSession, root: str, entity: str, lines: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
+    """All landed rows of one entity ('customer', 'invoice' or 'payment'), with their ``Line`` lists or other fields if asked for."""
     schema = T.StructType([*SCHEMAS[entity].fields])
     if lines:
         schema.add("Line", T.DataType.fromDDL(LINE_TYPES[entity]))
+    for name in also:
+        schema.add(name, T.DataType.fromDDL(OTHER_TYPES[name]))
     return spark.read.schema(schema).parquet(records_path(root, entity))
 
 
