@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.contracts import CONTRACTS, with_failures
 from ..sources.store import TableStore, folder_fingerprint, path_exists, read_text, work_root, write_text_atomic
 
 MODEL_INPUTS = ["invoice_records", "customer_records", "payment_records", "macro_monthly"]
@@ -111,12 +112,15 @@ class ModelStore:
         return self.spark.createDataFrame([], METADATA_SCHEMA)
 
     def upsert_metadata(self, row: dict) -> None:
-        """Replace the model's metadata row whole (metrics rounded to 4 places)."""
-        full = {f.name: row.get(f.name) for f in METADATA_SCHEMA.fields}
+        """Replace the model's metadata row whole (metrics rounded to 4 places); it is dated now unless it says when."""
+        full = {"trained_at": datetime.now()} | {f.name: row.get(f.name) for f in METADATA_SCHEMA.fields if f.name in row or f.name != "trained_at"}
         for k in ("accuracy", "auc_roc"):
             if full[k] is not None:
                 full[k] = round(float(full[k]), 4)
         new = self.spark.createDataFrame([full], METADATA_SCHEMA)
+        failed = with_failures(new, CONTRACTS["ml_model_metadata"]).first()["_failed"]
+        if failed:
+            raise ValueError(f"metadata of {full['model_name']!r} breaks its contract: {', '.join(failed)}")
         old = self.metadata()
         merged = old.join(new.select("model_name"), "model_name", "left_anti").unionByName(new)
         self.tables.replace("ml_model_metadata", merged)

@@ -30,6 +30,7 @@ from ..sources.store import TableStore, work_root
 from ..operators import features, insights, macro, marts, risk
 from ..operators.features import ANOMALY_FEATURES, CLASSIFIER_FEATURES
 from .ledger import Ledger
+from .outputs import write_checked
 
 log = logging.getLogger(__name__)
 
@@ -578,8 +579,8 @@ def run_scoring(
 
     The job loads the models that were saved last and trains none. A missing
     classifier fails it before anything is written. A missing forecaster or
-    detector, or any empty output, keeps the old table and reports 0 rows. The
-    tables switch together. They are written to ``output``, by default the
+    detector, or any empty output, keeps the old table and reports 0 rows. Rows
+    that break a table's contract are quarantined. The tables switch together. They are written to ``output``, by default the
     model store's own tables.
     """
     start = time.monotonic()
@@ -587,12 +588,13 @@ def run_scoring(
     saved_classifier(store)
     inputs = inputs or Inputs(Ledger(spark, root, as_of)).derived_once()
     at = F.lit(scored_at or datetime.now().astimezone())
-    counts = (output or store.tables).replace_many(
+    counts = write_checked(
+        output or store.tables,
         {
             "ml_invoice_predictions": predictions(inputs, store).withColumn("scored_at", at),
             "ml_revenue_forecast": outlook(inputs.ledger, store).withColumn("generated_at", at),
             "ml_anomaly_flags": anomaly_flags(inputs, store).withColumn("flagged_at", at),
-        }
+        },
     )
     log.info("scoring finished in %.1fs: %s", time.monotonic() - start, counts)
     return spark.createDataFrame(list(counts.items()), "table_name string, rows_written bigint")
