@@ -83,6 +83,37 @@ def assemble(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="vec").transform(kept)
 
 
+def _trees(params: BoostingParams) -> GBTClassifier:
+    return GBTClassifier(
+        featuresCol="vec",
+        labelCol="label",
+        maxIter=params.trees,
+        maxDepth=params.depth,
+        stepSize=params.learning_rate,
+        subsamplingRate=params.row_sample,
+        featureSubsetStrategy=str(params.feature_sample),
+        seed=params.seed,
+        # Depth-4 trees gain nothing from cached node ids; boosting lineage
+        # is still cut at the shared checkpoint folder every 25 trees.
+        checkpointInterval=25,
+        cacheNodeIds=False,
+    )
+
+
+def as_vectors(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=columns, outputCol="vec").transform(rows)
+
+
+def boosted_trees(assembled: DataFrame, rows: int, params: BoostingParams = BoostingParams()) -> GBTClassificationModel:
+    """Trees fitted on all given rows, with no hold-out share."""
+    work_root(assembled.sparkSession)
+    data = sized_for_boosting(assembled.select("vec", F.col("label").cast("double").alias("label")), rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _trees(params).fit(data)
+    finally:
+        data.unpersist()
+
+
 def fit_overdue_classifier(labelled: DataFrame, params: BoostingParams = BoostingParams(), test: float = 0.2) -> TrainedClassifier:
     """Split, fit on the training share and measure on the hold-out share.
 
@@ -98,21 +129,7 @@ def fit_overdue_classifier(labelled: DataFrame, params: BoostingParams = Boostin
             log.warning("only %d labelled rows; the classifier is not trained", n_train + n_test)
             return TrainedClassifier(None, None, None, n_train, n_test)
         work_root(labelled.sparkSession)  # lineage checkpoints need the shared folder
-        gbt = GBTClassifier(
-            featuresCol="vec",
-            labelCol="label",
-            maxIter=params.trees,
-            maxDepth=params.depth,
-            stepSize=params.learning_rate,
-            subsamplingRate=params.row_sample,
-            featureSubsetStrategy=str(params.feature_sample),
-            seed=params.seed,
-            # Depth-4 trees gain nothing from cached node ids; boosting lineage
-            # is still cut at the shared checkpoint folder every 25 trees.
-            checkpointInterval=25,
-            cacheNodeIds=False,
-        )
-        model = gbt.fit(data.filter(~F.col("is_test")).withColumn("label", F.col("label").cast("double")))
+        model = _trees(params).fit(data.filter(~F.col("is_test")).withColumn("label", F.col("label").cast("double")))
         auc, acc = holdout_metrics(model, data.filter(F.col("is_test")))
         if auc is not None and auc < AUC_WARNING:
             log.warning("hold-out AUC %.4f is below %.2f", auc, AUC_WARNING)

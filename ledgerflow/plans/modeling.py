@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from ..models import isolation as iso
 from ..models.shapley import feature_contributions, load_trees
 from ..models.store import ModelStore, latest_registry
 from ..sources.store import TableStore, work_root
-from ..operators import features, insights, macro, marts, risk
+from ..operators import features, insights, macro, marts, risk, settlements
 from ..operators.features import ANOMALY_FEATURES, CLASSIFIER_FEATURES
 from .ledger import Ledger
 from .outputs import write_checked
@@ -598,3 +598,59 @@ def run_scoring(
     )
     log.info("scoring finished in %.1fs: %s", time.monotonic() - start, counts)
     return spark.createDataFrame(list(counts.items()), "table_name string, rows_written bigint")
+
+
+# -- how well past models would have done ----------------------------------
+
+HISTORY_FEATURES = {
+    "prior_invoice_count": 0,
+    "prior_settled_count": 0,
+    "prior_avg_days_to_pay": 0,
+    "prior_late_share": 0,
+    "days_since_last_payment": 999,
+}
+PAST_FEATURES = ["amount", "payment_terms_days", "invoice_month", "invoice_quarter", "bank_rate", "cpi", "sector_index", *HISTORY_FEATURES]
+BACKTEST_SCHEMA = "quarter_start date, training_rows bigint, test_rows bigint, late_share double, auc_roc double, accuracy double"
+
+
+def known_outcomes(ledger: Ledger) -> DataFrame:
+    """Invoices whose lateness is known, with features that were known on the invoice date.
+
+    Label 1 means settled after the due date, or overdue now.
+    """
+    settled = settlements.days_to_pay(ledger.invoices, settlements.payment_links(ledger.payments_with_lines))
+    history = settlements.history_at_invoice(ledger.invoices, settled, ledger.payments)
+    history = history.select("invoice_id", *[F.coalesce(c, F.lit(v)).cast("double").alias(c) for c, v in HISTORY_FEATURES.items()])
+    base = Inputs(ledger).features.select(
+        "invoice_id", "invoice_date", "due_date", "status", *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in PAST_FEATURES if c not in HISTORY_FEATURES]
+    )
+    late = F.when((F.col("days_late") > 0) | (F.col("status") == "Overdue"), 1).when(F.col("days_late") <= 0, 0)
+    rows = base.join(settled.select("invoice_id", "days_late"), "invoice_id", "left").withColumn("label", late)
+    return rows.filter("label IS NOT NULL").join(history, "invoice_id").select("invoice_id", "invoice_date", "due_date", "label", *PAST_FEATURES)
+
+
+def backtest_classifier(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, quarters: int = 4, params: clf.BoostingParams = clf.BoostingParams()
+) -> DataFrame:
+    """Overdue prediction in past quarters, each by a model trained on invoices due before the quarter.
+
+    The quarters end with the last one that ended at least a quarter before
+    ``as_of``, so that their invoices had time to be paid.
+    """
+    ledger = Ledger(spark, root, as_of).stage_once("invoices", "payments")
+    rows = known_outcomes(ledger).checkpoint()
+    day = ledger.as_of + timedelta(days=1)
+    index = day.year * 4 + (day.month - 1) // 3 - 1 - quarters
+    found = []
+    for i in range(index, index + quarters):
+        start, end = (date(q // 4, q % 4 * 3 + 1, 1) for q in (i, i + 1))
+        known = rows.filter((F.col("invoice_date") < F.lit(start)) & (F.col("due_date") < F.lit(start)))
+        asked = rows.filter((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
+        training_rows = known.count()
+        test_rows, late_share = asked.agg(F.count(F.lit(1)), F.avg("label")).first()
+        auc = accuracy = None
+        if training_rows >= clf.MIN_TRAINING_ROWS and test_rows:
+            model = clf.boosted_trees(clf.as_vectors(known, PAST_FEATURES), training_rows, params)
+            auc, accuracy = clf.holdout_metrics(model, clf.as_vectors(asked, PAST_FEATURES))
+        found.append((start, training_rows, test_rows, late_share, *(None if m is None else round(m, 4) for m in (auc, accuracy))))
+    return spark.createDataFrame(found, BACKTEST_SCHEMA)

@@ -19,11 +19,16 @@ def _text(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
+def staged_ledger() -> str:
+    """The staging rules as a ``WITH`` list that further queries can go on from."""
+    return _text(PRELUDE).strip()
+
+
 def reference_query(name: str) -> str:
     body = _text(name).strip()
     if body.startswith("--standalone"):
         return body
-    prelude = _text(PRELUDE).strip()
+    prelude = staged_ledger()
     if body[:4].upper() == "WITH":
         own = body[4:].lstrip()
         if own[:9].upper() == "RECURSIVE":
