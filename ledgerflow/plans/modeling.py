@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
@@ -641,8 +642,8 @@ def backtest_classifier(
     rows = known_outcomes(ledger).checkpoint()
     day = ledger.as_of + timedelta(days=1)
     index = day.year * 4 + (day.month - 1) // 3 - 1 - quarters
-    found = []
-    for i in range(index, index + quarters):
+
+    def outcome(i: int) -> tuple:
         start, end = (date(q // 4, q % 4 * 3 + 1, 1) for q in (i, i + 1))
         known = rows.filter((F.col("invoice_date") < F.lit(start)) & (F.col("due_date") < F.lit(start)))
         asked = rows.filter((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
@@ -652,5 +653,9 @@ def backtest_classifier(
         if training_rows >= clf.MIN_TRAINING_ROWS and test_rows:
             model = clf.boosted_trees(clf.as_vectors(known, PAST_FEATURES), training_rows, params)
             auc, accuracy = clf.holdout_metrics(model, clf.as_vectors(asked, PAST_FEATURES))
-        found.append((start, training_rows, test_rows, late_share, *(None if m is None else round(m, 4) for m in (auc, accuracy))))
+        return start, training_rows, test_rows, late_share, *(None if m is None else round(m, 4) for m in (auc, accuracy))
+
+    # Boosting runs many short jobs, so the quarters share the cluster.
+    with ThreadPoolExecutor(quarters) as pool:
+        found = list(pool.map(outcome, range(index, index + quarters)))
     return spark.createDataFrame(found, BACKTEST_SCHEMA)
