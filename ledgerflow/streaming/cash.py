@@ -1,10 +1,10 @@
 """Streaming cash monitor: payments per payment day and method, kept current.
 
 Payment records stream in landing order and may be late, repeated or
-superseded. Each micro-batch first folds into the current-version state (see
-:class:`CurrentState`); then only the (payment day, method) groups touched
-by the batch, under their old or new values, are recomputed from the new
-state and swapped into the aggregate table. A superseded version therefore
+superseded. Micro-batches fold into the current-version state (see
+:class:`CurrentState`), several at a time when they are small beside it; then
+only the (payment day, method) groups touched by them, under their old or new
+values, are recomputed from the new state and swapped into the aggregate table. A superseded version therefore
 drops out of its old group (its amount is retracted) and counts in its new
 one. The aggregate version is committed in the same commit file as the
 state, and the stream's checkpoint plus the batch-id tag make restarts
@@ -45,7 +45,7 @@ def _null_safe(a: str, b: str):
     return cond
 
 
-def stream_daily_cash(spark: SparkSession, landing: str, store: TableStore, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_daily_cash(spark: SparkSession, landing: str, store: TableStore, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     state = CurrentState(spark, store, "payment_stream_current")
 
     def derive(old_state, new_state, changed_ids, commit) -> dict:
@@ -68,7 +68,7 @@ def stream_daily_cash(spark: SparkSession, landing: str, store: TableStore, chec
         return {"cash_version": store.stage("daily_cash", cash)}
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch, batch_id, derive)
+        state.append(batch, batch_id, derive)
 
     source = read_record_stream(spark, landing, "payment", max_files_per_trigger)
     query = (
@@ -78,6 +78,7 @@ def stream_daily_cash(spark: SparkSession, landing: str, store: TableStore, chec
         .start()
     )
     query.awaitTermination()
+    state.fold_waiting(derive)
     commit = state.last_commit()
     if not commit.get("cash_version"):
         return spark.createDataFrame([], CASH_SCHEMA)

@@ -8,6 +8,10 @@ or older rows can never roll a record back, and replaying a batch changes
 nothing. Each merge writes a new table version and then switches a commit
 file naming that version and the batch it covers, in one atomic rename, so a
 stop at any point leaves either the old state or the new one.
+
+A merge rewrites the whole state. Streams of many small batches therefore
+:meth:`~CurrentState.append` them: a batch is written once beside the state, and
+the waiting batches are folded in together when they outnumber it.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ class CurrentState:
 
     def read(self) -> DataFrame | None:
         commit = self.last_commit()
-        if not commit:
+        if not commit.get("version"):
             return None
         return self.spark.read.parquet(f"{self.store.root}/{self.name}/{commit['version']}")
 
@@ -56,6 +60,32 @@ class CurrentState:
             return self.read()
         return self._fold(landed, tag, commit, derive)
 
+    def append(self, landed: DataFrame, tag, derive=None) -> None:
+        """Take in ``landed`` rows under ``tag``, and fold them in once as many rows wait as the state holds.
+
+        The state at least doubles its intake from one fold to the next, so all
+        folds together rewrite a small multiple of the landed rows, however
+        many batches bring them. :meth:`fold_waiting` brings the state up to date.
+        """
+        commit = self.last_commit()
+        if commit and tag <= commit["tag"]:
+            return
+        part = self.store.stage(self.name, landed)
+        waiting = commit.get("waiting", []) + [part]
+        rows = commit.get("waiting_rows", 0) + self._parts([part]).count()
+        write_text_atomic(self.spark, self._commit_path, json.dumps({**commit, "tag": tag, "waiting": waiting, "waiting_rows": rows}))
+        if rows >= commit.get("rows", 0):
+            self.fold_waiting(derive)
+
+    def fold_waiting(self, derive=None) -> None:
+        """Fold all appended batches that still wait into the state."""
+        commit = self.last_commit()
+        if commit.get("waiting"):
+            self._fold(self._parts(commit["waiting"]), commit["tag"], commit, derive)
+
+    def _parts(self, versions: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.store.root}/{self.name}/{v}" for v in versions])
+
     def merge_late(self, landed: DataFrame) -> None:
         """Fold in rows of batches that are already committed, if the state lacks their versions."""
         commit, state = self.last_commit(), self.read()
@@ -79,9 +109,7 @@ class CurrentState:
                 *[F.when(take_new, F.col(f"_i.{c}")).otherwise(F.col(f"_o.{c}")).alias(c) for c in cols]
             )
         version = self.store.stage(self.name, merged)
-        extras = {}
-        if derive is not None:
-            new_state = self.spark.read.parquet(f"{self.store.root}/{self.name}/{version}")
-            extras = derive(state, new_state, incoming.select("Id"), commit)
-        write_text_atomic(self.spark, self._commit_path, json.dumps({"tag": tag, "version": version, **extras}))
+        new_state = self._parts([version])
+        extras = {} if derive is None else derive(state, new_state, incoming.select("Id"), commit)
+        write_text_atomic(self.spark, self._commit_path, json.dumps({"tag": tag, "version": version, "rows": new_state.count(), **extras}))
         return self.read()

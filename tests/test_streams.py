@@ -85,3 +85,14 @@ def test_superseded_payment_leaves_its_old_group(spark, tmp_path):
         ("2024-01-01", "Cheque", 50.0, 1),
         ("2024-01-05", "Credit Card", 100.0, 1),
     ]
+
+
+def test_many_small_batches_rewrite_the_state_only_a_few_times(spark, tmp_path):
+    landing = _land_in_parts(spark, "payment", "payment_records", str(tmp_path / "landing"), parts=9)
+    cols = ["payment_date", "payment_method", "total_received", "payment_count"]
+    want = _rows(daily_cash(staging.stage_payments(read_records(spark, landing, "payment")).rows), cols)
+    store = TableStore(spark, str(tmp_path / "store"))
+    got = stream_daily_cash(spark, landing, store, str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    assert _rows(got, cols) == want
+    assert len(os.listdir(tmp_path / "ckpt" / "commits")) >= 9
+    assert len(os.listdir(tmp_path / "store" / "daily_cash")) <= 5  # one version per rewrite of the state
