@@ -7,7 +7,7 @@ Two jobs share one merge (:class:`CurrentState`):
   it has merged. A later run resumes there, and first takes in records that
   landed since with an older time;
 - :func:`stream_invoice_changes` reads the records as a Structured Streaming
-  source and merges every micro-batch in ``foreachBatch`` with its batch id
+  source and takes in every micro-batch in ``foreachBatch`` with its batch id
   as the commit tag; the stream checkpoint and the tag make restarts exactly
   once. No watermark is set: late rows are never dropped, and the state is
   one row per invoice, like the staged table itself.
@@ -90,13 +90,13 @@ def incremental_invoice_upsert(
     return staged_from_current(current.drop("_v"), as_of)
 
 
-def stream_invoice_changes(spark: SparkSession, landing: str, store: TableStore, checkpoint: str, as_of, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_invoice_changes(spark: SparkSession, landing: str, store: TableStore, checkpoint: str, as_of, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the invoice stream until all landed files are processed; return the staged rows."""
     state = CurrentState(spark, store, "invoice_stream_current")
     source = read_record_stream(spark, landing, "invoice", max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch, batch_id)
+        state.append(batch, batch_id)
 
     query = (
         source.writeStream.foreachBatch(upsert)
@@ -105,6 +105,7 @@ def stream_invoice_changes(spark: SparkSession, landing: str, store: TableStore,
         .start()
     )
     query.awaitTermination()
+    state.fold_waiting()
     current = state.read()
     if current is None:
         return spark.createDataFrame([], "invoice_id string, customer_id string, invoice_date date, due_date date, amount decimal(18,2), balance decimal(18,2), status string")

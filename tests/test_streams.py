@@ -96,3 +96,11 @@ def test_many_small_batches_rewrite_the_state_only_a_few_times(spark, tmp_path):
     assert _rows(got, cols) == want
     assert len(os.listdir(tmp_path / "ckpt" / "commits")) >= 9
     assert len(os.listdir(tmp_path / "store" / "daily_cash")) <= 5  # one version per rewrite of the state
+
+
+def test_small_files_are_streamed_together(spark, tmp_path):
+    landing = _land_in_parts(spark, "invoice", "invoice_records", str(tmp_path / "landing"))
+    want = _rows(staging.stage_invoices(read_records(spark, landing, "invoice"), AS_OF).rows, STAGED)
+    got = stream_invoice_changes(spark, landing, TableStore(spark, str(tmp_path / "store")), str(tmp_path / "ckpt"), AS_OF)
+    assert _rows(got, STAGED) == want
+    assert [f for f in os.listdir(tmp_path / "ckpt" / "commits") if not f.startswith(".")] == ["0"]
