@@ -81,3 +81,19 @@ def test_boosting_on_monthly_sums_equals_boosting_on_all_rows(spark):
     assert model.importances == pytest.approx((gains / gains.sum()).tolist(), abs=0.01)  # equal splits may change places
     assert fc.fit_macro_adjustment(frame.limit(3)) == (None, 3)
     assert fc.fit_macro_adjustment(frame.filter(F.lit(False))) == (None, 0)
+
+
+def test_forecasts_of_the_same_months_are_made_where_the_models_are(spark):
+    # Made-up revenue: two customers, and one without an id.
+    rows = [(c, month(i), float(scale * (100 + 3 * i + i % 5))) for c, scale in (("A", 1), ("B", 7), (None, 2)) for i in range(30)]
+    params = fc.fit_trend_models(spark.createDataFrame(rows, "customer_id string, ds date, y double"), ("customer_id",))
+    together = fc.predict_trend(params, fc.next_months(date(2020, 6, 30)), ("customer_id",))
+    joined = fc.predict_trend(params, params.select("customer_id", fc.months_after(date(2020, 6, 30)).alias("ds")), ("customer_id",))
+
+    def by_key(df):
+        return sorted(map(tuple, df.collect()), key=lambda r: (r[0] or "", r[1]))
+
+    assert len(by_key(together)) == 36
+    assert by_key(together) == by_key(joined)
+    plan = together._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInPandas") == 1 and "Join" not in plan
