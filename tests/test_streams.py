@@ -1,12 +1,12 @@
 """Streaming jobs over records landing in several files, with a restart."""
 
 import os
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import staging
-from ledgerflow.sources.landing import read_records
+from ledgerflow.sources.landing import INVOICE_SCHEMA, PAYMENT_SCHEMA, read_records
 from ledgerflow.sources.store import TableStore
 from ledgerflow.streaming.cash import daily_cash, stream_daily_cash
 from ledgerflow.streaming.invoices import STAGED, stream_invoice_changes
@@ -58,10 +58,6 @@ def test_cash_stream_retracts_superseded_versions(spark, tmp_path):
 
 
 def test_superseded_payment_leaves_its_old_group(spark, tmp_path):
-    from datetime import datetime, timezone
-
-    from ledgerflow.sources.landing import PAYMENT_SCHEMA
-
     meta = ("2024-01-01T09:00:00-07:00", "2024-01-01T09:00:00-07:00")
 
     def pay(pid, sync, day, amount, method, landed):
@@ -87,20 +83,44 @@ def test_superseded_payment_leaves_its_old_group(spark, tmp_path):
     ]
 
 
+META = ("2024-01-01T09:00:00-07:00", "2024-01-01T09:00:00-07:00")
+
+
+def _land_files(spark, table, schema, files, target):
+    """Write each list of made-up records as one more landed file."""
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(target, f"{table}.parquet"))
+    return target
+
+
+def _batches(checkpoint):
+    return len([f for f in os.listdir(os.path.join(checkpoint, "commits")) if not f.startswith(".")])
+
+
 def test_many_small_batches_rewrite_the_state_only_a_few_times(spark, tmp_path):
-    landing = _land_in_parts(spark, "payment", "payment_records", str(tmp_path / "landing"), parts=9)
-    cols = ["payment_date", "payment_method", "total_received", "payment_count"]
-    want = _rows(daily_cash(staging.stage_payments(read_records(spark, landing, "payment")).rows), cols)
-    store = TableStore(spark, str(tmp_path / "store"))
-    got = stream_daily_cash(spark, landing, store, str(tmp_path / "ckpt"), max_files_per_trigger=1)
-    assert _rows(got, cols) == want
-    assert len(os.listdir(tmp_path / "ckpt" / "commits")) >= 9
-    assert len(os.listdir(tmp_path / "store" / "daily_cash")) <= 5  # one version per rewrite of the state
+    def pay(i, sync="0", day=1):
+        return (f"P{i}", sync, META, f"2024-01-0{day}", ("C1", None), 10.0, (None, "Cheque"), datetime(2024, 1, 9, tzinfo=timezone.utc))
+
+    # The last file moves the first payment to another day.
+    files = [[pay(i)] for i in range(8)] + [[pay(8), pay(0, "1", 5)]]
+    landing = _land_files(spark, "payment_records", PAYMENT_SCHEMA, files, str(tmp_path / "landing"))
+    store, ckpt = TableStore(spark, str(tmp_path / "store")), str(tmp_path / "ckpt")
+    got = stream_daily_cash(spark, landing, store, ckpt, max_files_per_trigger=1)
+    assert [(str(r[0]), float(r[1]), r[2]) for r in _rows(got, ["payment_date", "total_received", "payment_count"])] == [
+        ("2024-01-01", 80.0, 8),
+        ("2024-01-05", 10.0, 1),
+    ]
+    assert _batches(ckpt) == 9
+    assert len(os.listdir(tmp_path / "store" / "daily_cash")) <= 5  # one version for each rewrite of the state
 
 
 def test_small_files_are_streamed_together(spark, tmp_path):
-    landing = _land_in_parts(spark, "invoice", "invoice_records", str(tmp_path / "landing"))
-    want = _rows(staging.stage_invoices(read_records(spark, landing, "invoice"), AS_OF).rows, STAGED)
-    got = stream_invoice_changes(spark, landing, TableStore(spark, str(tmp_path / "store")), str(tmp_path / "ckpt"), AS_OF)
-    assert _rows(got, STAGED) == want
-    assert [f for f in os.listdir(tmp_path / "ckpt" / "commits") if not f.startswith(".")] == ["0"]
+    def invoice(i):
+        landed = datetime(2024, 1, 9, tzinfo=timezone.utc)
+        return (f"I{i}", "0", META, "2024-01-01", "2024-01-31", ("C1", None), 10.0, 0.0, landed)
+
+    landing = _land_files(spark, "invoice_records", INVOICE_SCHEMA, [[invoice(i)] for i in range(4)], str(tmp_path / "landing"))
+    ckpt = str(tmp_path / "ckpt")
+    got = stream_invoice_changes(spark, landing, TableStore(spark, str(tmp_path / "store")), ckpt, AS_OF)
+    assert [r[0] for r in _rows(got, ["invoice_id"])] == ["I0", "I1", "I2", "I3"]
+    assert _batches(ckpt) == 1
