@@ -80,30 +80,34 @@ def unreconciled(invoices: DataFrame, links: DataFrame) -> DataFrame:
 def service_revenue(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, quantity and invoices per month and service, from the sales lines of known customers' invoices.
 
-    ``invoices`` has ``lines``. Lines are summed per customer before unknown
-    customers are dropped, so a customer with many invoices is a few rows by
-    the time of the join.
+    ``invoices`` has one row per invoice, with its ``lines``. Lines are summed
+    per customer before unknown customers are dropped, so a customer with many
+    invoices is a few rows by the time of the join. An invoice counts at the
+    first of its lines for a service, which needs no grouping by invoice.
     """
-    line = invoices.select("invoice_id", "customer_id", month_start(F.col("invoice_date")).alias("month"), F.explode("lines").alias("line"))
-    item = F.col("line.SalesItemLineDetail.ItemRef")
-    sold = line.filter(F.col("line.DetailType") == "SalesItemLineDetail").select(
-        "invoice_id",
+
+    def service(line):
+        item = line["SalesItemLineDetail"]["ItemRef"]
+        return F.struct(item["value"].alias("item_id"), item["name"].alias("item_name"))
+
+    sales = F.filter("lines", lambda line: line["DetailType"] == "SalesItemLineDetail")
+    services = invoices.select("customer_id", month_start(F.col("invoice_date")).alias("month"), sales.alias("lines")).withColumn(
+        "services", F.transform("lines", service)
+    )
+    line = services.select("customer_id", "month", "services", F.posexplode("lines").alias("at", "line"))
+    sold = line.select(
         "customer_id",
         "month",
-        item["value"].alias("item_id"),
-        item["name"].alias("item_name"),
+        service(F.col("line")).alias("service"),
         F.coalesce(F.col("line.Amount").cast("decimal(18,2)"), F.lit(0)).alias("revenue"),
         F.coalesce(F.col("line.SalesItemLineDetail.Qty"), F.lit(0.0)).alias("quantity"),
-    )
-    service = ["month", "item_id", "item_name"]
-    sums = [F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")]
-    per_invoice = sold.groupBy("invoice_id", "customer_id", *service).agg(*sums)
-    per_customer = per_invoice.groupBy("customer_id", *service).agg(*sums, F.count(F.lit(1)).alias("invoices"))
-    return (
-        per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
-        .groupBy(*service)
-        .agg(F.sum("revenue").cast(SUM_MONEY).alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("invoices").alias("invoice_count"))
-    )
+        (F.array_position("services", service(F.col("line"))) == F.col("at") + 1).cast("long").alias("invoice_count"),
+    ).select("customer_id", "month", "service.*", "revenue", "quantity", "invoice_count")
+    keys = ["month", "item_id", "item_name"]
+    sums = [F.sum(c).alias(c) for c in ("revenue", "quantity", "invoice_count")]
+    per_customer = sold.groupBy("customer_id", *keys).agg(*sums)
+    known = per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return known.groupBy(*keys).agg(*sums).withColumn("revenue", F.col("revenue").cast(SUM_MONEY))
 
 
 def history_at_invoice(invoices: DataFrame, settled: DataFrame, payments: DataFrame) -> DataFrame:
