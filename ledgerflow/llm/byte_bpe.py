@@ -176,7 +176,7 @@ class _EncodedChunks(dict):
 class Encoder:
     """Whole texts to ids, packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_chunks: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_chunks: int = 300_000):
         self.chunks, self.max_chunks = _EncodedChunks(Transducer(ranks), pattern), max_chunks
 
     def encode(self, text: str | None) -> bytes:
@@ -215,6 +215,17 @@ def decode_packed(packed: bytes | None, spelling: dict[int, bytes]) -> str:
     return "".join([*parts, decoder.finish()])
 
 
+#: Texts whose ids are held at a time, however many arrive together.
+_PART_ROWS = 1_000
+
+
+def parts(batches: Iterable[pd.Series]) -> Iterator[pd.Series]:
+    """The same texts in the same order, at most 1,000 together."""
+    for texts in batches:
+        for start in range(0, len(texts), _PART_ROWS):
+            yield texts.iloc[start : start + _PART_ROWS]
+
+
 def encode_column(spark: SparkSession, text: Column | str, ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Packed token ids of every text, as binary (four bytes an id); null and empty texts have no ids.
 
@@ -229,7 +240,7 @@ def encode_column(spark: SparkSession, text: Column | str, ranks_file: bytes, pa
             kept[pattern] = Encoder(read_ranks(kept["file"]), pattern)
         gc.disable()  # the tables hold many tuples and no cycles; looking for some takes a third of the time
         try:
-            for texts in batches:
+            for texts in parts(batches):
                 yield pd.Series([kept[pattern].encode(t) for t in texts], dtype=object)
         finally:
             gc.enable()
@@ -249,10 +260,9 @@ def round_trip_column(spark: SparkSession, text: Column | str, ranks_file: bytes
         encoder = kept[pattern]
         gc.disable()  # as in encode_column
         try:
-            for texts in batches:
-                for start in range(0, len(texts), 1_000):
-                    packed = [encoder.encode(t) for t in texts.iloc[start : start + 1_000]]
-                    yield pd.DataFrame({"ids": packed, "text": [decode_packed(p, encoder.chunks.transducer.spelling) for p in packed]})
+            for texts in parts(batches):
+                packed = [encoder.encode(t) for t in texts]
+                yield pd.DataFrame({"ids": packed, "text": [decode_packed(p, encoder.chunks.transducer.spelling) for p in packed]})
         finally:
             gc.enable()
 

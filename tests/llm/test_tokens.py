@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ def test_byte_bpe_equals_the_library_and_decodes_back(spark, texts):
     assert {r.doc_id: (r.both.ids, r.both.text) for r in both} == {i: (r.packed, r.back) for i, r in found.items()}
 
 
+def test_large_batches_are_encoded_in_parts():
+    texts = pd.Series([str(i) for i in range(2_500)])
+    found = list(byte_bpe.parts([texts, texts[:0], texts[:3]]))
+    assert [len(p) for p in found] == [1_000, 1_000, 500, 3]
+    assert pd.concat(found).tolist() == [*texts, *texts[:3]]
+
+
 def test_few_states_give_the_same_ids():
     ranks = byte_bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
     small, large = byte_bpe.Transducer(ranks, max_states=5), byte_bpe.Transducer(ranks)
