@@ -37,3 +37,9 @@ def test_margins_equal_the_plain_method(spark, width):
     model = boosting.fit(rows, width, 3, boosting.RESTART + 2, 2, 0.3, 1.0, 1.0, 42)
     found = {r.i: r.m for r in rows.select("i", model.margin(F.col("features")).alias("m")).collect()}
     assert [found[i] for i in range(600)] == pytest.approx(margin.tolist(), abs=1e-9)
+
+
+def test_cached_rows_hold_codes_label_and_margin_only():
+    block = (0, 0), np.zeros((4, 10), np.uint8), np.ones(10, np.int8)
+    _, *kept = boosting._advanced(block, [])
+    assert sum(a.nbytes for a in kept) == 10 * (4 + 1 + 8)
