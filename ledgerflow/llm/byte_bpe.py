@@ -36,6 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: U+001F as white space; the pattern does not.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
+#: Marks that end a word in every place; an apostrophe may begin a piece with letters.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
     """Token bytes to id, from the lines of a rank file: base64 token, space, rank."""
@@ -69,6 +72,7 @@ class Transducer:
                 node = following
             self.token_at[node] = rank
         self._pairs: dict[int, bool] = {}
+        self._halves: dict[int, tuple[int, int] | None] = {}
         self._restart((self.START, ((self.ROOT, ()),)))
 
     def _restart(self, state: tuple) -> int:
@@ -85,23 +89,61 @@ class Transducer:
             self._states.append(state)
         return number
 
-    def _merged(self, data: bytes) -> list[int]:
-        """Merge by rank, one pair at a time: the definition, for the short strings of a pair test."""
+    def _merged(self, data: bytes, until: int = 1) -> list[int]:
+        """Merge by rank, one pair at a time, to this many parts: the definition, for short strings."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > until:
             rank, i = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
             if rank == 1 << 60:
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
+    def _split(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes this one, or a single byte twice.
+
+        None unless both, and all that they are made of, rank before it.
+        """
+        if token not in self._halves:
+            halves = self._merged(self.spelling[token], 2)
+            if halves != [token]:
+                made = len(halves) == 2 and max(halves) < token and all(map(self._split, halves))
+                self._halves[token] = tuple(halves) if made else None
+            else:
+                self._halves[token] = token, token
+        return self._halves[token]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge reaches over the border of two tokens.
+
+        Their merges are taken back, latest first. At each point the parts at
+        the border must not form a token that would have been merged earlier.
+        """
+        ranks, spelling = self.ranks, self.spelling
+        latest = 1 << 60
+        while True:
+            if ranks.get(spelling[left] + spelling[right], latest) < latest:
+                return False
+            inner_left, inner_right = self._split(left)[1], self._split(right)[0]
+            if inner_left == left and inner_right == right:
+                return True
+            # Of merges of one rank, the left one comes first.
+            if inner_right == right or (inner_left != left and left > right):
+                latest, left = left, inner_left
+            else:
+                latest, right = right + 1, inner_right
+
     def _may_follow(self, left: int, right: int) -> bool:
         known = self._pairs.get(left << 32 | right)
         if known is None:
             if len(self._pairs) > self.max_states:
                 self._pairs.clear()
-            tokens = [right] if left == self.START else [left, right]
-            known = self._pairs[left << 32 | right] = self._merged(b"".join([self.spelling[t] for t in tokens])) == tokens
+            if self._split(right) and (left == self.START or self._split(left)):
+                known = left == self.START or self._stay_apart(left, right)
+            else:
+                tokens = [right] if left == self.START else [left, right]
+                known = self._merged(b"".join([self.spelling[t] for t in tokens])) == tokens
+            self._pairs[left << 32 | right] = known
         return known
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
@@ -162,12 +204,13 @@ class _EncodedChunks(dict):
         self.transducer, self.find = transducer, regex.compile(pattern).findall
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(chunk) > 2 and chunk[-1] in ".,;:!?" and chunk[1:-1].isalpha() and chunk[0] == " ":
-            # A word and its mark never share a token; the word alone is likely known.
-            packed = self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
-            return packed
-        ids = [i for piece in self.find(chunk) for i in self.transducer.encode(piece.encode())]
-        packed = pack(f"<{len(ids)}I", *ids)
+        word = chunk.rstrip(_MARKS)
+        if len(word) < len(chunk) and word[-1:].isalpha():
+            # A word and the marks behind it never share a token; the word alone is likely known.
+            packed = self[word] + self[chunk[len(word) :]]
+        else:
+            ids = [i for piece in self.find(chunk) for i in self.transducer.encode(piece.encode())]
+            packed = pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= 64:
             self[chunk] = packed
         return packed

@@ -60,6 +60,31 @@ def test_few_states_give_the_same_ids():
         assert small.encode(text.encode()) == large.encode(text.encode())
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
+    encoder, seen = byte_bpe.Encoder(byte_bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))), []
+    plain = encoder.chunks.transducer.encode
+    monkeypatch.setattr(encoder.chunks.transducer, "encode", lambda piece: seen.append(piece) or plain(piece))
+    encoder.encode("a zqword zqword*** zqword%. zqword, zqword'.")
+    assert seen.count(b" zqword") == 2  # alone, and before the apostrophe
+
+
+@pytest.mark.parametrize("order", ["as made", "shuffled"])
+def test_neighbours_are_those_that_plain_merging_gives_back(order):
+    rnd = random.Random(3)
+    tokens = [b"a", b"b", b"c"]
+    while len(tokens) < 40:
+        token = rnd.choice(tokens) + rnd.choice(tokens)
+        if len(token) < 9 and token not in tokens:
+            tokens.append(token)
+    if order == "shuffled":
+        tokens[3:] = rnd.sample(tokens[3:], 37)
+    machine = byte_bpe.Transducer({token: rank for rank, token in enumerate(tokens)})
+    for left in range(40):
+        for right in range(40):
+            if machine._merged(tokens[left]) == [left]:
+                assert machine._may_follow(left, right) == (machine._merged(tokens[left] + tokens[right]) == [left, right])
+
+
 def test_stream_decoder_holds_back_open_characters():
     decoder = byte_bpe.StreamDecoder({0: "é".encode()[:1], 1: "é".encode()[1:], 2: b"x"})
     assert [decoder.feed([0]), decoder.feed([1, 2]), decoder.feed([0]), decoder.finish()] == ["", "éx", "", "�"]
