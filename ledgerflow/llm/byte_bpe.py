@@ -11,6 +11,11 @@ made only when a text first leads to them.
 Two neighbouring tokens may stand side by side if and only if merging their
 joined bytes gives the two back, so a state needs no more than the last token
 to judge the next one.
+
+Before it is made deterministic, the machine has a state for each last token,
+and an arc for each token that may follow. One path reads any given bytes.
+Short strings are mostly new words, for which new states would cost more than
+they save: they take this path directly, and long ones the deterministic form.
 """
 
 from __future__ import annotations
@@ -45,6 +50,10 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
+#: Longest string, in bytes, that is read token by token.
+_SHORT = 64
+
+
 class Transducer:
     """Encodes byte strings by merge ranks; states are built on first use.
 
@@ -71,6 +80,11 @@ class Transducer:
                     self.token_at.append(None)
                 node = following
             self.token_at[node] = rank
+        #: Length of the longest token that begins with these four bytes.
+        self._longest: dict[bytes, int] = {}
+        for token in ranks:
+            if len(token) > 3:
+                self._longest[token[:4]] = max(len(token), self._longest.get(token[:4], 0))
         self._pairs: dict[int, bool] = {}
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._restart((self.START, ((self.ROOT, ()),)))
@@ -176,10 +190,44 @@ class Transducer:
         result = self._next[state << 8 | byte] = (self._number((before, tuple(still))), emitted)
         return result
 
+    def _path(self, piece: bytes) -> list[int]:
+        """The one sequence of tokens that spells these bytes and in which all neighbours may follow each other.
+
+        Longer tokens are tried first. A place that leads nowhere is given up
+        for good, since only one sequence leads to it.
+        """
+        ranks, pairs, end = self.ranks, self._pairs, len(piece)
+        start, before = 0, self.START
+        path, places, given_up = [], [], set()
+        stop = min(end, self._longest.get(piece[:4], 3))
+        while start < end:
+            while stop > start:
+                token = ranks.get(piece[start:stop])
+                if token is not None and stop not in given_up:
+                    follows = pairs.get(before << 32 | token)
+                    if follows or (follows is None and self._may_follow(before, token)):
+                        break
+                stop -= 1
+            else:
+                if not path:
+                    raise ValueError("the vocabulary lacks single bytes")
+                given_up.add(start)
+                path.pop()
+                stop, start = start - 1, places.pop()
+                before = path[-1] if path else self.START
+                continue
+            path.append(token)
+            places.append(start)
+            start, before = stop, token
+            stop = min(end, start + self._longest.get(piece[start : start + 4], 3))
+        return path
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        if len(piece) <= _SHORT:
+            return self._path(piece)
         out: list[int] = []
         state, known = 0, self._next
         for byte in piece:

@@ -60,6 +60,16 @@ def test_few_states_give_the_same_ids():
         assert small.encode(text.encode()) == large.encode(text.encode())
 
 
+def test_new_words_need_no_new_states_and_get_the_same_ids(monkeypatch):
+    ranks, rnd = byte_bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken")), random.Random(8)
+    words = ["".join(rnd.choice("aaeehinorstußé'! ") for _ in range(rnd.randint(1, 30))).encode() for _ in range(3_000)]
+    machine = byte_bpe.Transducer(ranks)
+    found = [machine.encode(w) for w in words]
+    assert len(machine._states) == 1
+    monkeypatch.setattr(byte_bpe, "_SHORT", 0)
+    assert [machine.encode(w) for w in words] == found
+
+
 def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
     encoder, seen = byte_bpe.Encoder(byte_bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))), []
     plain = encoder.chunks.transducer.encode
