@@ -110,3 +110,19 @@ def test_short_series_are_listed(spark):
         "country string, ds date, y double",
     )
     assert [tuple(r) for r in fc.short_series(series, ("country",)).collect()] == [("CA", 3)]
+
+
+def test_path_lengths_equal_a_walk_from_node_to_node():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(300, 3)).round(1)
+    names = ("feature", "threshold", "left", "right", "size")
+    forest = [{k: np.array(v) for k, v in zip(names, iso.grow_tree(x[:rows], rng, 6), strict=True)} for rows in (1, 40, 256)]
+
+    def length(row, tree):
+        node, depth = 0, 0
+        while tree["feature"][node] >= 0:
+            left = row[tree["feature"][node]] < tree["threshold"][node]
+            node, depth = tree["left" if left else "right"][node], depth + 1
+        return depth + float(iso.average_path(tree["size"][node]))
+
+    assert iso.path_lengths(x, forest).tolist() == pytest.approx([sum(length(row, t) for t in forest) / 3 for row in x])
